@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import filters, periods, reports
+from .operators import explore, filters, growth, kpis, periods, reports
 from .sources.tables import read_orders
 
 
@@ -111,3 +111,88 @@ def rep_rank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mom_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.mom_growth(_orders(spark, data_dir))
+
+
+# --- exploration ----------------------------------------------------------------
+
+
+def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.category_share(_orders(spark, data_dir))
+
+
+def dimension_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.dimension_summaries(_orders(spark, data_dir))
+
+
+def status_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.status_value_counts(_orders(spark, data_dir))
+
+
+def quarter_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.quarter_year_pivot(_orders(spark, data_dir), years=(2022, 2023, 2024))
+
+
+def channel_category_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.channel_category_pivot(_orders(spark, data_dir))
+
+
+def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.box_stats(_orders(spark, data_dir))
+
+
+def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.box_outliers(_orders(spark, data_dir))
+
+
+def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.approx_box_stats(_orders(spark, data_dir))
+
+
+def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.approx_distinct_orders(_orders(spark, data_dir))
+
+
+# --- growth and leaders -------------------------------------------------------
+
+
+def rep_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.rep_leaderboard(_orders(spark, data_dir))
+
+
+def yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.yearly_growth(_orders(spark, data_dir))
+
+
+def growth_vs_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.growth_vs_base(_orders(spark, data_dir))
+
+
+def percent_of_leader(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.percent_of_leader(_orders(spark, data_dir))
+
+
+def monthly_minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.monthly_minmax_scale(_orders(spark, data_dir))
+
+
+def top_performers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.top_performers(_orders(spark, data_dir))
+
+
+def metric_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.metric_leaders(_orders(spark, data_dir))
+
+
+# --- headline rows --------------------------------------------------------------
+
+
+def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.dataset_profile(_orders(spark, data_dir))
+
+
+def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.executive_kpis(_orders(spark, data_dir))
+
+
+def formatted_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.formatted_kpis(_orders(spark, data_dir))
