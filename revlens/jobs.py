@@ -10,8 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import explore, filters, growth, kpis, periods, reports
-from .sources.tables import read_orders
+from .operators import dimensions, explore, filters, growth, kpis, periods, quality, reports
+from .sources.tables import (
+    read_channel_terms,
+    read_orders,
+    read_product_catalog,
+    read_rep_roster,
+    read_territories,
+)
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,3 +202,51 @@ def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formatted_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.formatted_kpis(_orders(spark, data_dir))
+
+
+# --- dimensions -------------------------------------------------------------------
+
+
+def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimensions.calendar_dimension(_orders(spark, data_dir))
+
+
+def region_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimensions.region_dimension(_orders(spark, data_dir))
+
+
+def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimensions.product_dimension(_orders(spark, data_dir))
+
+
+def rep_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimensions.rep_dimension(_orders(spark, data_dir))
+
+
+def orders_with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimensions.orders_with_calendar(_orders(spark, data_dir))
+
+
+# --- data quality -----------------------------------------------------------------
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.constraint_violations(_orders(spark, data_dir))
+
+
+def financial_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.financial_consistency_check(_orders(spark, data_dir))
+
+
+def domain_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.domain_conformance(
+        _orders(spark, data_dir),
+        read_territories(spark, data_dir),
+        read_product_catalog(spark, data_dir),
+        read_channel_terms(spark, data_dir),
+        read_rep_roster(spark, data_dir),
+    )
+
+
+def deduplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.deduplicate_orders(_orders(spark, data_dir))
