@@ -10,7 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import dimensions, explore, filters, growth, kpis, periods, quality, reports
+from .operators import (
+    dimensions,
+    explore,
+    filters,
+    growth,
+    kpis,
+    measures,
+    periods,
+    quality,
+    reports,
+    time_measures,
+)
 from .sources.tables import (
     read_channel_terms,
     read_orders,
@@ -250,3 +261,62 @@ def domain_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.deduplicate_orders(_orders(spark, data_dir))
+
+
+# --- measures -------------------------------------------------------------------------
+
+
+def core_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.core_measures(_orders(spark, data_dir), by=("region",))
+
+
+def dimension_revenue_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.dimension_revenue_ranks(_orders(spark, data_dir))
+
+
+def revenue_share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.revenue_share_of_total(_orders(spark, data_dir), by=("category",))
+
+
+def profit_margin_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.profit_margin_band(_orders(spark, data_dir), by=("product",))
+
+
+def risk_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.risk_measures(_orders(spark, data_dir), by=("region",))
+
+
+def discount_vs_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.discount_vs_target(_orders(spark, data_dir), target_pct=10, by=("channel",))
+
+
+def measure_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's rep page as data: every default measure per (region, sales_rep)."""
+    return measures.measure_table(_orders(spark, data_dir), by=("region", "sales_rep"))
+
+
+def rep_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.rep_scorecard(_orders(spark, data_dir))
+
+
+# --- time measures --------------------------------------------------------------------
+
+
+def revenue_prior_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return time_measures.revenue_prior_year(_orders(spark, data_dir), grain="month")
+
+
+def revenue_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return time_measures.revenue_yoy_growth(_orders(spark, data_dir), grain="month")
+
+
+def revenue_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return time_measures.revenue_to_date(_orders(spark, data_dir), grain="month")
+
+
+def running_total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return time_measures.running_total_revenue(_orders(spark, data_dir), grain="month")
+
+
+def rolling_3m_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return time_measures.rolling_3m_revenue(_orders(spark, data_dir), grain="month")
