@@ -8,6 +8,8 @@ folder (see :mod:`revlens.session`) and return what they wrote, read back.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import (
@@ -22,8 +24,12 @@ from .operators import (
     reports,
     time_measures,
 )
+from .plans import dashboard, exports, refresh, tables
+from .session import run_id, work_path
+from .sources import feed, generate
 from .sources.tables import (
     read_channel_terms,
+    read_feed,
     read_orders,
     read_product_catalog,
     read_rep_roster,
@@ -35,6 +41,16 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_orders(spark, data_dir)
 
 
+def _dataset_key(data_dir: str) -> str:
+    """A short stable name for an input folder, so outputs of different inputs never mix."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def output_dir(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Where a job writes its output for a given input folder (under the shared folder)."""
+    return work_path(spark, job, _dataset_key(data_dir))
+
+
 # --- filters and row fields -------------------------------------------------
 
 
@@ -320,3 +336,80 @@ def running_total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_3m_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_measures.rolling_3m_revenue(_orders(spark, data_dir), grain="month")
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return filters.preview_rows(_orders(spark, data_dir), n=500)
+
+
+# --- loading and writing the order table --------------------------------------------
+
+
+def generate_order_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """5,000 synthetic orders (seed 42) drawn from the domain tables, written as a headed CSV folder."""
+    return generate.generate_order_data(
+        read_product_catalog(spark, data_dir),
+        read_channel_terms(spark, data_dir),
+        read_territories(spark, data_dir),
+        read_rep_roster(spark, data_dir),
+        path=output_dir(spark, data_dir, "generated_orders"),
+        n=5000,
+        seed=42,
+    )
+
+
+def load_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type every valid feed line and quarantine the rest; returns the typed rows written."""
+    path = output_dir(spark, data_dir, "order_feed_load")
+    feed.write_outcomes(feed.parse_feed(read_feed(spark, data_dir)), path)
+    return feed.read_accepted(spark, path)
+
+
+def feed_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_load_report(read_feed(spark, data_dir))
+
+
+def refresh_orders_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed's drops into the order table kept under the shared folder."""
+    return refresh.refresh_orders_from_feed(
+        _orders(spark, data_dir), read_feed(spark, data_dir), output_dir(spark, data_dir, "order_refresh")
+    )
+
+
+def replace_orders_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the named table ``orders_<key>`` with the loaded orders and read it back by name."""
+    name = f"orders_{_dataset_key(data_dir)}"
+    return tables.replace_orders_table(_orders(spark, data_dir), name, work_path(spark, "tables"))
+
+
+def write_partitioned_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.write_partitioned_orders(
+        _orders(spark, data_dir), output_dir(spark, data_dir, "orders_by_status_year")
+    )
+
+
+# --- report runs -----------------------------------------------------------------------
+
+
+def export_query_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.export_query_catalog(_orders(spark, data_dir), output_dir(spark, data_dir, "query_catalog"))
+
+
+def export_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.export_report_tables(_orders(spark, data_dir), output_dir(spark, data_dir, "report_tables"))
+
+
+def export_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.export_chart_data(_orders(spark, data_dir), output_dir(spark, data_dir, "chart_data"))
+
+
+def build_dimension_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.build_dimension_tables(_orders(spark, data_dir), output_dir(spark, data_dir, "dimensions"))
+
+
+def sql_analysis_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.sql_analysis_suite(_orders(spark, data_dir), output_dir(spark, data_dir, "sql_suite"))
+
+
+def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.dashboard_snapshot(_orders(spark, data_dir))

@@ -106,23 +106,26 @@ SELECT status, count(*) AS count FROM order_facts WHERE status IS NOT NULL GROUP
 """
 
 
-def quarter_year_pivot(orders: DataFrame, years: Sequence[int] = (2022, 2023, 2024)) -> DataFrame:
+def quarter_year_pivot(orders: DataFrame, years: Sequence[int] | None = (2022, 2023, 2024)) -> DataFrame:
     """Completed revenue in millions, one row per quarter and one column per year.
 
-    The year list fixes the output columns, which saves the extra job Spark
-    would run to discover pivot values. A missing cell is NULL.
+    A given year list fixes the output columns and saves the extra job Spark
+    runs to discover pivot values; ``None`` takes every year present. Rows of
+    other years or undated rows are ignored; a missing cell is NULL.
     """
-    years = [int(y) for y in years]
-    lo = F.make_date(F.lit(min(years)), F.lit(1), F.lit(1))
-    hi = F.make_date(F.lit(max(years) + 1), F.lit(1), F.lit(1))
-    dated = completed_orders(orders).filter((F.col("order_date") >= lo) & (F.col("order_date") < hi))
-    pivoted = (
-        dated.withColumn("year", year_text("order_date"))
-        .groupBy(F.quarter("order_date").cast("int").alias("quarter"))
-        .pivot("year", [str(y) for y in years])
-        .agg(F.sum("net_revenue"))
+    dated = completed_orders(orders).filter(F.col("order_date").isNotNull())
+    if years is not None:
+        years = [int(y) for y in years]
+        lo = F.make_date(F.lit(min(years)), F.lit(1), F.lit(1))
+        hi = F.make_date(F.lit(max(years) + 1), F.lit(1), F.lit(1))
+        dated = dated.filter((F.col("order_date") >= lo) & (F.col("order_date") < hi))
+    grouped = dated.withColumn("year", year_text("order_date")).groupBy(
+        F.quarter("order_date").cast("int").alias("quarter")
     )
-    cells = [(F.col(f"`{y}`").cast("double") / F.lit(1e6)).alias(str(y)) for y in years]
+    pivoted = (grouped.pivot("year", [str(y) for y in years]) if years is not None else grouped.pivot("year")).agg(
+        F.sum("net_revenue")
+    )
+    cells = [(F.col(f"`{c}`").cast("double") / F.lit(1e6)).alias(c) for c in pivoted.columns if c != "quarter"]
     return pivoted.select("quarter", *cells).orderBy("quarter")
 
 

@@ -7,6 +7,7 @@ conditions are pushed to the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..functions.predicates import Filters, is_at_risk, is_completed, slice_condition
 
@@ -47,3 +48,20 @@ WHERE year(order_date) IN (2023, 2024)
   AND region IN ('Boreal', 'Orient')
   AND channel IN ('Web', 'Field')
 """
+
+
+def preview_rows(orders: DataFrame, n: int = 500) -> DataFrame:
+    """The first ``n`` rows by order_id, then loaded_at, then status (NULLs last), unchanged.
+
+    Sort-and-limit plans as a top-k: each partition keeps its first n rows and
+    only those are merged, so the table is never fully sorted.
+    """
+    return orders.orderBy(
+        F.asc_nulls_last("order_id"), F.asc_nulls_last("loaded_at"), F.asc_nulls_last("status")
+    ).limit(n)
+
+
+PREVIEW_ROWS_SQL = """
+SELECT * FROM order_facts ORDER BY order_id ASC NULLS LAST, loaded_at ASC NULLS LAST, status ASC NULLS LAST
+LIMIT 500
+"""
