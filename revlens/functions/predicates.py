@@ -60,17 +60,19 @@ def field_condition(field: str, values: Sequence) -> Column | None:
 def slice_condition(filters: Filters | None, exclude: Iterable[str] = ()) -> Column:
     """Conjunction of the slicer lists, leaving out the fields in ``exclude``.
 
-    A NULL value matches no list, so the result is never NULL.
+    A NULL value matches no list: in a filter the condition is NULL and the
+    row is dropped. The bare comparisons stay pushable to the Parquet scan;
+    wrap the result in ``coalesce(.., false)`` where a value is needed.
     """
     skip = set(exclude)
-    cond = F.lit(True)
+    cond = None
     for field, values in (filters or {}).items():
         if field in skip:
             continue
         part = field_condition(field, values)
         if part is not None:
-            cond = cond & F.coalesce(part, F.lit(False))
-    return cond
+            cond = part if cond is None else cond & part
+    return cond if cond is not None else F.lit(True)
 
 
 def has_filter(filters: Filters | None, field: str) -> bool:

@@ -46,9 +46,7 @@ def category_share(orders: DataFrame) -> DataFrame:
         money_sum("net_revenue").alias("revenue")
     )
     total = F.sum("revenue").over(Window.partitionBy())
-    return per_category.withColumn(
-        "share_pct", round_div_double(F.col("revenue") * 100, total, 1)
-    ).orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("category"))
+    return per_category.withColumn("share_pct", round_div_double(F.col("revenue") * 100, total, 1))
 
 
 CATEGORY_SHARE_SQL = f"""
@@ -97,7 +95,6 @@ def status_value_counts(orders: DataFrame) -> DataFrame:
         orders.filter(F.col("status").isNotNull())
         .groupBy("status")
         .agg(F.count(F.lit(1)).alias("count"))
-        .orderBy(F.desc("count"), "status")
     )
 
 
@@ -126,7 +123,7 @@ def quarter_year_pivot(orders: DataFrame, years: Sequence[int] | None = (2022, 2
         F.sum("net_revenue")
     )
     cells = [(F.col(f"`{c}`").cast("double") / F.lit(1e6)).alias(c) for c in pivoted.columns if c != "quarter"]
-    return pivoted.select("quarter", *cells).orderBy("quarter")
+    return pivoted.select("quarter", *cells)
 
 
 def _quarter_year_sql(years: Sequence[int]) -> str:

@@ -9,17 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.predicates import Filters, is_at_risk, is_completed, slice_condition
+from ..functions.predicates import Filters, slice_condition
+from ..schema import AT_RISK_STATUSES, COMPLETED
 
 
 def completed_orders(orders: DataFrame) -> DataFrame:
-    """Rows whose status is exactly ``"Completed"``; repeated rows stay repeated."""
-    return orders.filter(is_completed())
+    """Rows whose status is exactly ``"Completed"``; repeated rows stay repeated.
+
+    A plain equality (NULL drops out of a filter anyway) so Spark pushes it
+    to the Parquet scan.
+    """
+    return orders.filter(F.col("status") == COMPLETED)
 
 
 def at_risk_orders(orders: DataFrame) -> DataFrame:
     """Rows whose status is exactly Pending, Cancelled or Returned."""
-    return orders.filter(is_at_risk())
+    return orders.filter(F.col("status").isin(AT_RISK_STATUSES))
 
 
 def slice_orders(orders: DataFrame, filters: Filters | None = None, **lists) -> DataFrame:

@@ -36,7 +36,7 @@ def rep_leaderboard(orders: DataFrame) -> DataFrame:
     label = label.otherwise(F.concat(F.lit(" #"), F.col("position").cast("string")))
     return ranked.select(
         "position", label.alias("rank_label"), "sales_rep", "orders", "revenue", "profit"
-    ).orderBy("position")
+    )
 
 
 REP_LEADERBOARD_SQL = f"""
@@ -83,7 +83,6 @@ def yearly_growth(orders: DataFrame) -> DataFrame:
             "profit",
             round_div_double((F.col("revenue") - F.col("prior")) * 100, F.col("prior"), 1).alias("yoy_pct"),
         )
-        .orderBy("year")
     )
 
 
@@ -114,7 +113,6 @@ def growth_vs_base(orders: DataFrame, base_year: int | None = None) -> DataFrame
                 (F.col("revenue") - F.col("base_revenue")) * 100, F.col("base_revenue"), 1
             ).alias("growth_pct"),
         )
-        .orderBy("year")
     )
 
 
@@ -166,7 +164,7 @@ def monthly_minmax_scale(orders: DataFrame) -> DataFrame:
     hi = F.max("revenue").over(everything)
     return monthly.withColumn(
         "scaled", round_div_double(F.col("revenue") - lo, hi - lo, 4)
-    ).orderBy("month")
+    )
 
 
 MONTHLY_MINMAX_SCALE_SQL = f"""

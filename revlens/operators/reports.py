@@ -44,7 +44,6 @@ def yearly_summary(orders: DataFrame) -> DataFrame:
             money_sum("profit").alias("total_profit"),
             mean("profit_margin", 2, 100).alias("avg_margin_pct"),
         )
-        .orderBy("year")
     )
 
 
@@ -68,7 +67,6 @@ def monthly_trend(orders: DataFrame) -> DataFrame:
             money_sum("profit").alias("profit"),
             mean("profit_margin", 2, 100).alias("avg_margin_pct"),
         )
-        .orderBy("month")
     )
 
 
@@ -94,7 +92,7 @@ def _quarterly(orders: DataFrame) -> DataFrame:
 
 def quarterly_revenue(orders: DataFrame) -> DataFrame:
     """Completed revenue and profit per year (text) and quarter (int)."""
-    return _quarterly(orders).orderBy("year", "quarter")
+    return _quarterly(orders)
 
 
 QUARTERLY_REVENUE_SQL = """
@@ -133,7 +131,7 @@ def quarterly_yoy(orders: DataFrame) -> DataFrame:
         round_div_double(
             (F.col("revenue") - F.col("prev_year_revenue")) * 100, F.col("prev_year_revenue"), 2
         ).alias("yoy_growth_pct"),
-    ).orderBy("year", "quarter")
+    )
 
 
 QUARTERLY_YOY_SQL = f"""
@@ -158,9 +156,7 @@ def region_revenue_share(orders: DataFrame) -> DataFrame:
         )
     )
     total = F.sum("revenue").over(_all_rows())
-    return per_region.withColumn(
-        "revenue_share_pct", round_div_double(F.col("revenue") * 100, total, 2)
-    ).orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("region"))
+    return per_region.withColumn("revenue_share_pct", round_div_double(F.col("revenue") * 100, total, 2))
 
 
 REGION_REVENUE_SHARE_SQL = f"""
@@ -220,7 +216,6 @@ def category_breakdown(orders: DataFrame) -> DataFrame:
             money_sum("profit").alias("profit"),
             mean("profit_margin", 2, 100).alias("avg_margin_pct"),
         )
-        .orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("category"))
     )
 
 
@@ -247,7 +242,6 @@ def rep_performance(orders: DataFrame) -> DataFrame:
             F.min("order_date").alias("first_sale"),
             F.max("order_date").alias("last_sale"),
         )
-        .orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("sales_rep"))
     )
 
 
@@ -272,7 +266,6 @@ def rep_quarterly_trend(orders: DataFrame) -> DataFrame:
             F.quarter("order_date").cast("int").alias("quarter"),
         )
         .agg(_rows().alias("orders"), money_sum("net_revenue").alias("revenue"))
-        .orderBy("sales_rep", "year", "quarter")
     )
 
 
@@ -297,7 +290,6 @@ def channel_performance(orders: DataFrame) -> DataFrame:
             mean("profit_margin", 2, 100).alias("avg_margin_pct"),
             round_div(F.sum("net_revenue"), _rows(), 2).alias("avg_order_value"),
         )
-        .orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("channel"))
     )
 
 
@@ -318,7 +310,6 @@ def channel_category_crosstab(orders: DataFrame) -> DataFrame:
         completed_orders(orders)
         .groupBy("channel", "category")
         .agg(_rows().alias("orders"), money_sum("net_revenue").alias("revenue"))
-        .orderBy(F.asc_nulls_last("channel"), F.desc_nulls_last("revenue"), F.asc_nulls_last("category"))
     )
 
 
@@ -339,7 +330,7 @@ def status_funnel(orders: DataFrame) -> DataFrame:
         "order_count",
         round_div_double(F.col("order_count") * 100, total, 2).alias("pct_of_total"),
         "revenue_value",
-    ).orderBy(F.desc("order_count"), F.asc_nulls_last("status"))
+    )
 
 
 STATUS_FUNNEL_SQL = f"""
@@ -364,7 +355,6 @@ def shipping_by_channel(orders: DataFrame) -> DataFrame:
             F.max("days_to_ship").cast("int").alias("max_days"),
             _rows().alias("total_orders"),
         )
-        .orderBy(F.asc_nulls_last("avg_days_to_ship"), F.asc_nulls_last("channel"))
     )
 
 
@@ -423,6 +413,15 @@ def discount_tier(discount: str = "discount"):
     )
 
 
+def discount_tier_rank(tier):
+    """Position of a tier label in discount order, for presenting tiers."""
+    labels = [TIER_NONE, TIER_LOW, TIER_MID, TIER_HIGH, TIER_TOP]
+    rank = F.when(tier == labels[0], 0)
+    for i, label in enumerate(labels[1:], start=1):
+        rank = rank.when(tier == label, i)
+    return rank
+
+
 def discount_tier_impact(orders: DataFrame) -> DataFrame:
     """Completed orders, mean margin and revenue per discount tier, tiers in discount order."""
     return (
@@ -432,10 +431,7 @@ def discount_tier_impact(orders: DataFrame) -> DataFrame:
             _rows().alias("orders"),
             mean("profit_margin", 2, 100).alias("avg_margin_pct"),
             money_sum("net_revenue").alias("total_revenue"),
-            F.min("discount").alias("_first_discount"),
         )
-        .orderBy(F.asc_nulls_last("_first_discount"), "discount_tier")
-        .drop("_first_discount")
     )
 
 
@@ -469,7 +465,7 @@ def cumulative_monthly_revenue(orders: DataFrame) -> DataFrame:
     )
     return monthly.withColumn(
         "cumulative_revenue", F.sum("monthly_revenue").over(running).cast(MONEY_TOTAL)
-    ).orderBy("month")
+    )
 
 
 CUMULATIVE_MONTHLY_REVENUE_SQL = """
@@ -491,9 +487,7 @@ def rep_rank_by_year(orders: DataFrame) -> DataFrame:
         .agg(money_sum("net_revenue").alias("revenue"))
     )
     by_year = Window.partitionBy("year").orderBy(F.desc_nulls_last("revenue"))
-    return per_rep.withColumn("rank_in_year", F.dense_rank().over(by_year).cast("int")).orderBy(
-        "year", "rank_in_year", "sales_rep"
-    )
+    return per_rep.withColumn("rank_in_year", F.dense_rank().over(by_year).cast("int"))
 
 
 REP_RANK_BY_YEAR_SQL = """
@@ -518,7 +512,7 @@ def mom_growth(orders: DataFrame) -> DataFrame:
         round_div_double(
             (F.col("revenue") - F.col("prev_month_revenue")) * 100, F.col("prev_month_revenue"), 2
         ),
-    ).orderBy("month")
+    )
 
 
 MOM_GROWTH_SQL = f"""
@@ -537,7 +531,7 @@ SQL_SUITE = {
     "Q2": monthly_trend,
     "Q3": quarterly_yoy,
     "Q4": region_revenue_share,
-    "Q5": lambda orders: top_products(orders, k=10),
+    "Q5": top_products,
     "Q6": category_breakdown,
     "Q7": rep_performance,
     "Q8": rep_quarterly_trend,
@@ -545,7 +539,7 @@ SQL_SUITE = {
     "Q10": channel_category_crosstab,
     "Q11": status_funnel,
     "Q12": shipping_by_channel,
-    "Q13": lambda orders: high_value_orders(orders, threshold=50000, k=25),
+    "Q13": high_value_orders,
     "Q14": discount_tier_impact,
     "Q15": cumulative_monthly_revenue,
     "Q16": rep_rank_by_year,

@@ -124,8 +124,7 @@ class DailySeries:
         return periods.join(running, keys, "left")
 
     def finish(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
-        out = df.filter(_output_period_filter(self.filters)).select(*self.by, "period_start", *columns)
-        return out.orderBy(*self.by, "period_start")
+        return df.filter(_output_period_filter(self.filters)).select(*self.by, "period_start", *columns)
 
 
 def revenue_prior_year(orders: DataFrame, grain: str = "month", by=None, filters: Filters | None = None,

@@ -19,21 +19,64 @@ from ..sources.csv import write_csv
 
 Writer = Callable[[DataFrame, str], None]
 
+# Presentation order of each written result: (column, descending). Results are
+# sets keyed by their group columns; the order is applied only inside the one
+# written file, which needs no range-partitioning pass over the data.
+ORDER = {
+    "yearly_summary": [("year", False)],
+    "monthly_trend": [("month", False)],
+    "quarterly_revenue": [("year", False), ("quarter", False)],
+    "quarterly_yoy": [("year", False), ("quarter", False)],
+    "region_revenue_share": [("revenue", True), ("region", False)],
+    "top_products": [("revenue", True), ("product", False), ("category", False)],
+    "category_breakdown": [("revenue", True), ("category", False)],
+    "rep_performance": [("total_revenue", True), ("sales_rep", False)],
+    "rep_quarterly_trend": [("sales_rep", False), ("year", False), ("quarter", False)],
+    "channel_performance": [("revenue", True), ("channel", False)],
+    "channel_category_crosstab": [("channel", False), ("revenue", True), ("category", False)],
+    "status_funnel": [("order_count", True), ("status", False)],
+    "shipping_by_channel": [("avg_days_to_ship", False), ("channel", False)],
+    "high_value_orders": [("net_revenue", True), ("order_id", False), ("status", False)],
+    "discount_tier_impact": [("discount_tier_order", False)],
+    "cumulative_monthly_revenue": [("month", False)],
+    "rep_rank_by_year": [("year", False), ("rank_in_year", False), ("sales_rep", False)],
+    "mom_growth": [("month", False)],
+    "category_share": [("revenue", True), ("category", False)],
+    "status_value_counts": [("count", True), ("status", False)],
+    "quarter_year_pivot": [("quarter", False)],
+    "rep_leaderboard": [("position", False)],
+    "dimension_summary": [("revenue", True), ("member", False)],
+    "yearly_summary_member": [("member", False)],
+    "preview_rows": [("order_id", False), ("loaded_at", False), ("status", False)],
+}
+
+
+def ordered(df: DataFrame, report: str | None) -> DataFrame:
+    """``df`` in one partition, sorted by the presentation order of ``report``."""
+    one = df.coalesce(1)
+    spec = ORDER.get(report or "")
+    if not spec:
+        return one
+    if report == "discount_tier_impact":
+        return one.sortWithinPartitions(reports.discount_tier_rank(F.col("discount_tier")))
+    cols = [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last() for c, desc in spec if c in df.columns]
+    return one.sortWithinPartitions(*cols)
+
 
 def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_counted(df: DataFrame, path: str, writer: Writer) -> int:
-    """Write ``df`` with ``writer`` and return the number of rows written."""
+def write_counted(df: DataFrame, path: str, writer: Writer, report: str | None = None) -> int:
+    """Write ``df`` as one file in presentation order and return the number of rows written."""
     obs = Observation()
-    writer(df.coalesce(1).observe(obs, F.count(F.lit(1)).alias("rows")), path)
+    writer(ordered(df, report).observe(obs, F.count(F.lit(1)).alias("rows")), path)
     return int(obs.get["rows"])
 
 
 def write_all(
     spark: SparkSession,
-    results: Iterable[tuple[str, DataFrame]],
+    results: Iterable[tuple[str, DataFrame] | tuple[str, DataFrame, str]],
     out_dir: str,
     writer: Writer = write_parquet,
     key: str = "name",
@@ -42,9 +85,9 @@ def write_all(
     """Write each named result to ``out_dir/<name>``; return (key, row_count) per result."""
     counts = []
     root = out_dir.rstrip("/")
-    for name, df in results:
+    for name, df, *report in results:
         path = f"{root}/{name}"
-        counts.append((name, write_counted(df, path, writer)))
+        counts.append((name, write_counted(df, path, writer, report[0] if report else name)))
         if register_views:
             spark.read.parquet(path).createOrReplaceTempView(name)
     return spark.createDataFrame(counts, f"{key} string, row_count bigint")
@@ -54,22 +97,25 @@ def query_catalog(orders: DataFrame) -> list[tuple[str, DataFrame]]:
     """The ten named report queries in their exported shapes."""
     funnel = reports.status_funnel(orders)
     return [
-        ("01_revenue_by_year", reports.yearly_summary(orders)),
-        ("02_revenue_by_region", reports.region_revenue_share(orders).drop("revenue_share_pct")),
-        ("03_revenue_by_category", reports.category_breakdown(orders)),
+        ("01_revenue_by_year", reports.yearly_summary(orders), "yearly_summary"),
+        ("02_revenue_by_region", reports.region_revenue_share(orders).drop("revenue_share_pct"), "region_revenue_share"),
+        ("03_revenue_by_category", reports.category_breakdown(orders), "category_breakdown"),
         (
             "04_top10_products",
             reports.top_products(orders, k=10).select("product", "category", "orders", "revenue", "profit"),
+            "top_products",
         ),
-        ("05_sales_rep_performance", reports.rep_performance(orders).drop("first_sale", "last_sale")),
-        ("06_monthly_trend", reports.monthly_trend(orders).drop("avg_margin_pct")),
-        ("07_channel_analysis", reports.channel_performance(orders).drop("profit", "avg_order_value")),
+        ("05_sales_rep_performance", reports.rep_performance(orders).drop("first_sale", "last_sale"), "rep_performance"),
+        ("06_monthly_trend", reports.monthly_trend(orders).drop("avg_margin_pct"), "monthly_trend"),
+        ("07_channel_analysis", reports.channel_performance(orders).drop("profit", "avg_order_value"),
+         "channel_performance"),
         (
             "08_order_status_summary",
             funnel.select("status", F.col("order_count").alias("count"), F.col("revenue_value").alias("revenue_at_risk")),
+            "status_value_counts",
         ),
-        ("09_quarterly_growth", reports.quarterly_revenue(orders)),
-        ("10_high_value_orders", _high_value_raw(orders)),
+        ("09_quarterly_growth", reports.quarterly_revenue(orders), "quarterly_revenue"),
+        ("10_high_value_orders", _high_value_raw(orders), "high_value_orders"),
     ]
 
 
@@ -99,12 +145,12 @@ def report_sections(orders: DataFrame) -> list[tuple[str, DataFrame]]:
 
     return [
         ("kpis", kpis.executive_kpis(orders)),
-        ("year", section("year")),
-        ("region", section("region")),
-        ("preview", filters.preview_rows(orders, 500)),
-        ("category", section("category")),
-        ("leaderboard", growth.rep_leaderboard(orders)),
-        ("channel", section("channel")),
+        ("year", section("year"), "yearly_summary_member"),
+        ("region", section("region"), "dimension_summary"),
+        ("preview", filters.preview_rows(orders, 500), "preview_rows"),
+        ("category", section("category"), "dimension_summary"),
+        ("leaderboard", growth.rep_leaderboard(orders), "rep_leaderboard"),
+        ("channel", section("channel"), "dimension_summary"),
     ]
 
 
@@ -117,15 +163,15 @@ def chart_data(orders: DataFrame) -> list[tuple[str, DataFrame]]:
     """The data behind the eight exploration charts (the margin box plot gives two tables)."""
     summaries = explore.dimension_summaries(orders, ("region", "sales_rep")).cache()
     return [
-        ("monthly_trend", reports.monthly_trend(orders)),
-        ("region_summary", summaries.filter(F.col("dimension") == "region").drop("dimension")),
-        ("category_share", explore.category_share(orders)),
-        ("rep_summary", summaries.filter(F.col("dimension") == "sales_rep").drop("dimension")),
+        ("monthly_trend", reports.monthly_trend(orders), "monthly_trend"),
+        ("region_summary", summaries.filter(F.col("dimension") == "region").drop("dimension"), "dimension_summary"),
+        ("category_share", explore.category_share(orders), "category_share"),
+        ("rep_summary", summaries.filter(F.col("dimension") == "sales_rep").drop("dimension"), "dimension_summary"),
         ("margin_box", explore.box_stats(orders)),
         ("margin_outliers", explore.box_outliers(orders)),
-        ("quarter_year", explore.quarter_year_pivot(orders, years=None)),
+        ("quarter_year", explore.quarter_year_pivot(orders, years=None), "quarter_year_pivot"),
         ("channel_category", explore.channel_category_pivot(orders)),
-        ("status_counts", explore.status_value_counts(orders)),
+        ("status_counts", explore.status_value_counts(orders), "status_value_counts"),
     ]
 
 
@@ -147,5 +193,5 @@ def build_dimension_tables(orders: DataFrame, out_dir: str) -> DataFrame:
 
 def sql_analysis_suite(orders: DataFrame, out_dir: str) -> DataFrame:
     """Run Q1..Q17, keep each result as a named table (a view over its written folder); (name, row_count)."""
-    results = [(name, fn(orders)) for name, fn in reports.SQL_SUITE.items()]
+    results = [(name, fn(orders), fn.__name__) for name, fn in reports.SQL_SUITE.items()]
     return write_all(orders.sparkSession, results, out_dir, register_views=True)
