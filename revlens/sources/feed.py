@@ -25,8 +25,6 @@ from pyspark.sql import types as T
 from ..schema import ORDER_COLUMNS, ORDER_FIELDS
 
 MISSING_TOKENS = ["", "NULL", "N/A"]
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-WHOLE_NUMBER = r"^-?[0-9]+$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 ORDER_ID = r"^(?i)ord-[0-9]+$"
 
@@ -44,22 +42,22 @@ def cleaned(name: str) -> Column:
     return F.when(t.isin(MISSING_TOKENS), F.lit(None).cast("string")).otherwise(t)
 
 
+def decimal_pattern(precision: int, scale: int) -> str:
+    """A plain decimal with at most ``precision - scale`` integer digits (after
+    leading zeros) and at most ``scale`` decimals, as one anchored pattern."""
+    whole = f"-?0*[0-9]{{1,{precision - scale}}}"
+    return f"^{whole}$" if scale == 0 else f"^{whole}(\\.[0-9]{{1,{scale}}})?$"
+
+
 def _fits_decimal(text: Column, precision: int, scale: int) -> Column:
-    """A plain decimal with at most ``scale`` decimals and ``precision - scale`` integer digits."""
-    int_digits = F.regexp_extract(text, r"^-?0*([0-9]*)", 1)
-    frac_digits = F.regexp_extract(text, r"\.([0-9]+)$", 1)
-    return (
-        text.rlike(PLAIN_DECIMAL)
-        & (F.length(int_digits) <= precision - scale)
-        & (F.length(frac_digits) <= scale)
-    )
+    """A plain decimal that fits decimal(precision, scale) exactly."""
+    return text.rlike(decimal_pattern(precision, scale))
 
 
 def _fits_int(text: Column) -> Column:
     """A whole number within the 32-bit integer range."""
-    digits = F.regexp_extract(text, r"^-?0*([0-9]*)", 1)
-    wide = F.when(text.rlike(WHOLE_NUMBER) & (F.length(digits) <= 10), text.try_cast(T.DecimalType(10, 0)))
-    return wide.isNotNull() & (wide >= -(2**31)) & (wide <= 2**31 - 1)
+    wide = F.when(text.rlike(decimal_pattern(10, 0)), text.try_cast(T.DecimalType(10, 0)))
+    return F.coalesce((wide >= -(2**31)) & (wide <= 2**31 - 1), F.lit(False))
 
 
 def _strict_date(text: Column) -> Column:
@@ -72,61 +70,74 @@ def parse_feed(feed: DataFrame) -> DataFrame:
 
     Output columns: the 19 typed order fields, file_name, line_no, loaded_at,
     ``reason`` and ``raw_<field>`` for each order field.
-    """
-    text = {name: cleaned(name) for name in ORDER_COLUMNS}
-    typed: dict[str, Column] = {}
-    problems: list[Column] = []
 
-    def problem(cond: Column, reason: str) -> None:
-        problems.append(F.when(F.coalesce(cond, F.lit(True)), F.lit(reason)))
+    Three narrow projections: cleaned text, then typed values with one
+    validity flag per field, then the reason list. Each cleaned field and each
+    flag is computed once per row and reused, rather than re-derived inside
+    every rule that mentions it.
+    """
+    meta = ["file_name", "line_no", "loaded_at"]
+    raw = [F.col(name).alias(RAW_PREFIX + name) for name in ORDER_COLUMNS]
+    text = feed.select(*meta, *raw, *[cleaned(name).alias(f"t_{name}") for name in ORDER_COLUMNS])
 
-    oid = text["order_id"]
-    problem(~oid.rlike(ORDER_ID), "order_id is not ORD- followed by digits")
-    typed["order_id"] = F.upper(oid)
+    def t(name: str) -> Column:
+        return F.col(f"t_{name}")
 
+    typed_cols: list[Column] = []
+    flags: list[Column] = []
+    typed_cols.append(F.upper(t("order_id")).alias("order_id"))
+    flags.append(F.coalesce(t("order_id").rlike(ORDER_ID), F.lit(False)).alias("ok_order_id"))
     for name in ("order_date", "ship_date"):
-        parsed = _strict_date(text[name])
-        if name == "order_date":
-            problem(parsed.isNull(), "order_date is not a real YYYY-MM-DD date")
-        else:
-            problem(text[name].isNotNull() & parsed.isNull(), "ship_date is not a real YYYY-MM-DD date")
-        typed[name] = parsed
-
+        typed_cols.append(_strict_date(t(name)).alias(name))
     for name in ("region", "country", "sales_rep", "category", "product", "channel", "status"):
-        typed[name] = text[name]
-        if name in REQUIRED_TEXT:
-            problem(text[name].isNull(), f"{name} is missing")
-
-    q = text["quantity"]
-    problem(~_fits_int(q), "quantity is not a whole number")
-    typed["quantity"] = F.when(_fits_int(q), q.try_cast("int"))
-    problem(_fits_int(q) & (q.try_cast("int") < 1), "quantity is below 1")
-
-    days = text["days_to_ship"]
-    problem(days.isNotNull() & ~_fits_int(days), "days_to_ship is not a whole number")
-    typed["days_to_ship"] = F.when(_fits_int(days), days.try_cast("int"))
-
+        typed_cols.append(t(name).alias(name))
+    for name in ("quantity", "days_to_ship"):
+        fits = _fits_int(t(name))
+        flags.append(fits.alias(f"ok_{name}"))
+        typed_cols.append(F.when(fits, t(name).try_cast("int")).alias(name))
     for name in ("unit_price", "discount", "gross_revenue", "net_revenue", "cogs", "profit", "profit_margin"):
         dtype = FIELD_TYPES[name]
-        value = text[name]
-        fits = _fits_decimal(value, dtype.precision, dtype.scale)
-        if name == "unit_price":
-            problem(~fits, "unit_price is not a plain decimal within decimal(12,2)")
-            problem(fits & value.startswith("-") & (value.try_cast(dtype) != 0), "unit_price is negative")
-        else:
-            problem(value.isNotNull() & ~fits,
-                    f"{name} is not a plain decimal within decimal({dtype.precision},{dtype.scale})")
-        typed[name] = F.when(fits, value.try_cast(dtype))
-    typed["discount"] = F.coalesce(typed["discount"], F.lit(0).cast(FIELD_TYPES["discount"]))
-
-    reason = F.concat_ws("; ", F.array_compact(F.array(*problems)))
-    return feed.select(
-        *[typed[name].cast(FIELD_TYPES[name]).alias(name) for name in ORDER_COLUMNS],
-        "file_name",
-        "line_no",
-        "loaded_at",
-        F.when(reason != "", reason).alias("reason"),
-        *[F.col(name).alias(RAW_PREFIX + name) for name in ORDER_COLUMNS],
+        fits = _fits_decimal(t(name), dtype.precision, dtype.scale)
+        flags.append(F.coalesce(fits, F.lit(False)).alias(f"ok_{name}"))
+        typed_cols.append(F.when(fits, t(name).try_cast(dtype)).alias(name))
+    typed = text.select(*meta, *[F.col(RAW_PREFIX + n) for n in ORDER_COLUMNS], *[t(n) for n in ORDER_COLUMNS],
+                        *typed_cols, *flags)
+
+    def ok(name: str) -> Column:
+        return F.col(f"ok_{name}")
+
+    def present(name: str) -> Column:
+        return t(name).isNotNull()
+
+    rules: list[tuple[Column, str]] = [
+        (~ok("order_id"), "order_id is not ORD- followed by digits"),
+        (F.col("order_date").isNull(), "order_date is not a real YYYY-MM-DD date"),
+        (present("ship_date") & F.col("ship_date").isNull(), "ship_date is not a real YYYY-MM-DD date"),
+    ]
+    rules += [(~present(name), f"{name} is missing") for name in REQUIRED_TEXT]
+    rules += [
+        (~ok("quantity"), "quantity is not a whole number"),
+        (ok("quantity") & (F.col("quantity") < 1), "quantity is below 1"),
+        (present("days_to_ship") & ~ok("days_to_ship"), "days_to_ship is not a whole number"),
+        (~ok("unit_price"), "unit_price is not a plain decimal within decimal(12,2)"),
+        (ok("unit_price") & (F.col("unit_price") < 0), "unit_price is negative"),
+    ]
+    for name in ("discount", "gross_revenue", "net_revenue", "cogs", "profit", "profit_margin"):
+        dtype = FIELD_TYPES[name]
+        rules.append((present(name) & ~ok(name), f"{name} is not a plain decimal within decimal({dtype.precision},{dtype.scale})"))
+    # Each rule becomes one boolean column; the reason text is then assembled
+    # once (concat_ws skips the NULLs of rules that hold).
+    flagged = typed.select(
+        "*", *[F.coalesce(cond, F.lit(True)).alias(f"_rule{i}") for i, (cond, _) in enumerate(rules)]
+    )
+    text_of_reason = F.concat_ws("; ", *[F.when(F.col(f"_rule{i}"), F.lit(r)) for i, (_, r) in enumerate(rules)])
+    explained = flagged.select("*", text_of_reason.alias("_reason"))
+    discount = F.coalesce(F.col("discount"), F.lit(0).cast(FIELD_TYPES["discount"]))
+    return explained.select(
+        *[(discount if name == "discount" else F.col(name)).cast(FIELD_TYPES[name]).alias(name) for name in ORDER_COLUMNS],
+        *meta,
+        F.when(F.col("_reason") != "", F.col("_reason")).alias("reason"),
+        *[F.col(RAW_PREFIX + name) for name in ORDER_COLUMNS],
     )
 
 
