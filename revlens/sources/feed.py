@@ -202,3 +202,59 @@ def feed_load_report(feed: DataFrame) -> DataFrame:
         F.min("line_no").alias("first_line"),
         F.max("line_no").alias("last_line"),
     )
+
+
+def _duck_clean(name: str) -> str:
+    return f"CASE WHEN trim({name}) IN ('', 'NULL', 'N/A') THEN NULL ELSE trim({name}) END AS {name}"
+
+
+def _duck_decimal_ok(name: str, precision: int, scale: int) -> str:
+    frac = "" if scale == 0 else f"(\\.[0-9]{{1,{scale}}})?"
+    return f"coalesce(regexp_full_match({name}, '-?0*[0-9]{{1,{precision - scale}}}{frac}'), false)"
+
+
+def _duck_int_ok(name: str) -> str:
+    return (f"coalesce({_duck_decimal_ok(name, 10, 0)} AND TRY_CAST({name} AS DECIMAL(10,0)) "
+            f"BETWEEN -2147483648 AND 2147483647, false)")
+
+
+def _duck_date_ok(name: str) -> str:
+    return (f"coalesce(regexp_full_match({name}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"AND try_strptime({name}, '%Y-%m-%d') IS NOT NULL, false)")
+
+
+_MONEY_FIELDS = ["gross_revenue", "net_revenue", "cogs", "profit"]
+
+# DuckDB statement of the feed rules over order_feed: cleaned text and a validity flag per line.
+FEED_CHECKED_SQL = f"""
+SELECT *, (
+    coalesce(regexp_full_match(order_id, '(?i)ord-[0-9]+'), false)
+    AND {_duck_date_ok('order_date')}
+    AND (ship_date IS NULL OR {_duck_date_ok('ship_date')})
+    AND region IS NOT NULL AND sales_rep IS NOT NULL AND category IS NOT NULL
+    AND product IS NOT NULL AND channel IS NOT NULL AND status IS NOT NULL
+    AND {_duck_int_ok('quantity')} AND TRY_CAST(quantity AS INTEGER) >= 1
+    AND (days_to_ship IS NULL OR {_duck_int_ok('days_to_ship')})
+    AND {_duck_decimal_ok('unit_price', 12, 2)} AND TRY_CAST(unit_price AS DECIMAL(12,2)) >= 0
+    AND (discount IS NULL OR {_duck_decimal_ok('discount', 4, 3)})
+    AND {' AND '.join(f"({m} IS NULL OR {_duck_decimal_ok(m, 18, 2)})" for m in _MONEY_FIELDS)}
+    AND (profit_margin IS NULL OR {_duck_decimal_ok('profit_margin', 9, 4)})
+  ) AS valid
+FROM (SELECT file_name, line_no, loaded_at, {', '.join(_duck_clean(c) for c in ORDER_COLUMNS)} FROM order_feed)
+"""
+
+LOAD_ORDER_FEED_SQL = f"""
+SELECT upper(order_id) AS order_id, TRY_CAST(order_date AS DATE) AS order_date, TRY_CAST(ship_date AS DATE) AS ship_date,
+       region, country, sales_rep, category, product, channel, TRY_CAST(quantity AS INTEGER) AS quantity,
+       TRY_CAST(unit_price AS DECIMAL(12,2)) AS unit_price, TRY_CAST(coalesce(discount, '0') AS DECIMAL(4,3)) AS discount,
+       {', '.join(f"TRY_CAST({m} AS DECIMAL(18,2)) AS {m}" for m in _MONEY_FIELDS)},
+       TRY_CAST(profit_margin AS DECIMAL(9,4)) AS profit_margin, status, TRY_CAST(days_to_ship AS INTEGER) AS days_to_ship,
+       file_name, line_no, loaded_at
+FROM ({FEED_CHECKED_SQL}) WHERE valid
+"""
+
+FEED_LOAD_REPORT_SQL = f"""
+SELECT file_name, loaded_at, count(*) AS lines, count(*) FILTER (WHERE valid) AS valid_lines,
+       count(*) FILTER (WHERE NOT valid) AS invalid_lines, min(line_no) AS first_line, max(line_no) AS last_line
+FROM ({FEED_CHECKED_SQL}) GROUP BY file_name, loaded_at
+"""

@@ -189,3 +189,10 @@ def test_money_chain(spark):
 
 def test_order_schema_is_not_mutated():
     assert len(ORDER_SCHEMA.fields) == 20
+
+
+def test_feed_jobs_match_duckdb(spark, sf001):
+    from .oracle import compare
+
+    compare(jobs.load_order_feed(spark, sf001), feed.LOAD_ORDER_FEED_SQL, sf001)
+    compare(jobs.feed_load_report(spark, sf001), feed.FEED_LOAD_REPORT_SQL, sf001)
