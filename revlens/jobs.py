@@ -361,7 +361,7 @@ def generate_order_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type every valid feed line and quarantine the rest; returns the typed rows written."""
     path = output_dir(spark, data_dir, "order_feed_load")
-    feed.write_outcomes(feed.parse_feed(read_feed(spark, data_dir)), path)
+    feed.write_outcomes(feed.parse_feed(feed.spread(read_feed(spark, data_dir))), path)
     return feed.read_accepted(spark, path)
 
 
