@@ -25,7 +25,7 @@ from .operators import (
     time_measures,
 )
 from .plans import dashboard, exports, refresh, tables
-from .session import run_id, work_path
+from .session import work_path
 from .sources import feed, generate
 from .sources.tables import (
     read_channel_terms,
