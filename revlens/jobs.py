@@ -62,9 +62,9 @@ def at_risk_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.at_risk_orders(_orders(spark, data_dir))
 
 
-def slice_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An example slicer selection: two years, two regions, two channels."""
-    return filters.slice_orders(_orders(spark, data_dir), filters.SLICE_EXAMPLE)
+def slice_orders(spark: SparkSession, data_dir: str, selection: dict | None = None) -> DataFrame:
+    """Orders matching the slicer ``selection``; with no lists chosen every row is kept."""
+    return filters.slice_orders(_orders(spark, data_dir), selection)
 
 
 def order_periods(spark: SparkSession, data_dir: str) -> DataFrame:

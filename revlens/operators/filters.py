@@ -45,9 +45,12 @@ AT_RISK_ORDERS_SQL = (
     "SELECT * FROM order_facts WHERE status IN ('Pending', 'Cancelled', 'Returned')"
 )
 
-# Oracle for the example selection used by the registered slice job.
+# With no slicer lists every row is kept.
+SLICE_ORDERS_SQL = "SELECT * FROM order_facts"
+
+# An example selection and the rows it keeps.
 SLICE_EXAMPLE = {"years": [2023, 2024], "region": ["Boreal", "Orient"], "channel": ["Web", "Field"]}
-SLICE_ORDERS_SQL = """
+SLICE_EXAMPLE_SQL = """
 SELECT * FROM order_facts
 WHERE year(order_date) IN (2023, 2024)
   AND region IN ('Boreal', 'Orient')

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import duckdb_round_div_decimal as rdd
-from ..schema import MARGIN, MONEY, ORDER_TABLE_COLUMNS, REQUIRED_COLUMNS
-from .periods import expected_margin, expected_net
+from ..functions.numeric import round_div
+from ..schema import ORDER_TABLE_COLUMNS, REQUIRED_COLUMNS
 
 
 def constraint_violations(orders: DataFrame) -> DataFrame:
@@ -52,11 +52,16 @@ def financial_consistency_check(orders: DataFrame) -> DataFrame:
     q, price = F.col("quantity"), F.col("unit_price")
     gross, net, cogs = F.col("gross_revenue"), F.col("net_revenue"), F.col("cogs")
     profit, margin = F.col("profit"), F.col("profit_margin")
+    # Expected values keep their natural (wider) decimal types, so a dirty row
+    # whose recomputed figure does not fit the stored column is flagged rather
+    # than overflowing.
+    expected_net_wide = F.round(gross * (F.lit(1) - F.coalesce(F.col("discount"), F.lit(0))), 2)
+    expected_margin_wide = F.when(net == 0, F.lit(0)).otherwise(round_div(profit, net, 4))
     broken = {
-        "gross": gross != (q * price).cast(MONEY),
-        "net": net != expected_net(gross, F.col("discount")),
-        "profit": profit != (net - cogs).cast(MONEY),
-        "margin": margin != expected_margin(profit, net).cast(MARGIN),
+        "gross": gross != q * price,
+        "net": net != expected_net_wide,
+        "profit": profit != net - cogs,
+        "margin": margin != expected_margin_wide,
     }
     # A comparison with a NULL operand is NULL, which coalesces to "not broken".
     flags = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(rule)) for rule, cond in broken.items()])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 
@@ -33,6 +34,17 @@ def test_matches_duckdb(spark, sf001, name, sql):
     compare(getattr(jobs, name)(spark, sf001), sql, sf001)
 
 
+def test_slice_example_and_intersection(spark, sf001):
+    from revlens.sources.tables import read_orders
+
+    orders = read_orders(spark, sf001)
+    compare(filters.slice_orders(orders, filters.SLICE_EXAMPLE), filters.SLICE_EXAMPLE_SQL, sf001)
+    twice = filters.slice_orders(filters.slice_orders(orders, region=["Boreal", "Orient"]), region=["Orient", "Central"])
+    once = filters.slice_orders(orders, region=["Orient"])
+    assert twice.exceptAll(once).count() == 0 and once.exceptAll(twice).count() == 0
+    assert filters.slice_orders(orders, region=[]).count() == orders.count()
+
+
 def test_week_numbers(spark):
     cal = dimensions.calendar_dimension(start="2000-12-31", end="2000-12-31", spark=spark).collect()
     assert cal[0]["week_no"] == 54
@@ -49,3 +61,19 @@ def test_deduplicate_is_idempotent(spark, sf001):
     once = jobs.deduplicate_orders(spark, sf001)
     twice = quality.deduplicate_orders(once)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_money_check_flags_rows_that_overflow_their_columns(spark):
+    from revlens.schema import ORDER_SCHEMA
+
+    # Made-up dirty rows: a product that overflows decimal(18,2) and a margin far beyond decimal(9,4).
+    rows = [
+        ("ORD-1", None, None, "R", "C", "S", "K", "P", "Web", 2_000_000_000, Decimal("9999999999.99"), None,
+         Decimal("1.00"), Decimal("1.00"), Decimal("0.50"), Decimal("0.50"), Decimal("0.5000"), "Completed", 1,
+         dt.datetime(2025, 1, 1)),
+        ("ORD-2", None, None, "R", "C", "S", "K", "P", "Web", 1, Decimal("0.01"), Decimal("0"),
+         Decimal("0.01"), Decimal("0.01"), Decimal("-5000.00"), Decimal("5000.01"), Decimal("0.5000"), "Completed", 1,
+         dt.datetime(2025, 1, 1)),
+    ]
+    got = {(r["order_id"], r["rule"]) for r in quality.financial_consistency_check(spark.createDataFrame(rows, ORDER_SCHEMA)).collect()}
+    assert ("ORD-1", "gross") in got and ("ORD-2", "margin") in got
