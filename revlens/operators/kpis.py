@@ -9,6 +9,7 @@ from ..functions.numeric import duckdb_round_div as rd
 from ..functions.numeric import duckdb_round_div_decimal as rdd
 from ..functions.numeric import money_sum, round_div, round_div_double
 from ..functions.predicates import is_completed
+from ..functions.text import count_text, millions_text, money_text, percent_text
 from .growth import TOP_DIMENSIONS, _top_sql, top_performers
 
 
@@ -111,17 +112,12 @@ def formatted_kpis(orders: DataFrame) -> DataFrame:
     formatter's own rounding never applies.
     """
     totals = _completed_totals(orders)
-    millions = 1_000_000
-
-    def money_millions(c):
-        return F.concat(F.lit("$"), F.format_number(round_div(c, F.lit(millions), 1), 1), F.lit("M"))
-
     return totals.join(_top_row(orders), "_k").select(
-        money_millions(F.col("total_revenue")).alias("revenue_text"),
-        money_millions(F.col("total_profit")).alias("profit_text"),
-        F.concat(F.format_number(round_div("_margin_sum", "_margin_n", 1), 1), F.lit("%")).alias("margin_text"),
-        F.format_number(F.col("completed_orders"), 0).alias("orders_text"),
-        F.concat(F.lit("$"), F.format_number(round_div("_net_sum", "_net_n", 0), 0)).alias("aov_text"),
+        millions_text("total_revenue").alias("revenue_text"),
+        millions_text("total_profit").alias("profit_text"),
+        percent_text(round_div("_margin_sum", "_margin_n", 1)).alias("margin_text"),
+        count_text("completed_orders").alias("orders_text"),
+        money_text(round_div("_net_sum", "_net_n", 0)).alias("aov_text"),
         F.col("top_region"),
         F.col("top_sales_rep").alias("top_rep"),
     )

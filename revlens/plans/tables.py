@@ -19,7 +19,11 @@ from ..session import run_id
 
 
 def _ddl_columns() -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ORDER_SCHEMA.fields)
+    """Column list of the order table; an omitted discount defaults to 0 (an explicit NULL stays NULL)."""
+    return ", ".join(
+        f"`{f.name}` {f.dataType.simpleString()}" + (" DEFAULT 0" if f.name == "discount" else "")
+        for f in ORDER_SCHEMA.fields
+    )
 
 
 def typed_orders(orders: DataFrame) -> DataFrame:

@@ -43,3 +43,9 @@ def read_channel_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_rep_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rep_roster")
+
+
+def run_sql(spark: SparkSession, orders: DataFrame, sql: str, view_name: str = "order_facts") -> DataFrame:
+    """Run Spark SQL text against ``orders`` exposed as the temporary view ``view_name``."""
+    orders.createOrReplaceTempView(view_name)
+    return spark.sql(sql)
