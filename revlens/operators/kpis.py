@@ -10,7 +10,7 @@ from ..functions.numeric import duckdb_round_div_decimal as rdd
 from ..functions.numeric import money_sum, round_div, round_div_double
 from ..functions.predicates import is_completed
 from ..functions.text import count_text, millions_text, money_text, percent_text
-from .growth import TOP_DIMENSIONS, _top_sql, top_performers
+from .growth import TOP_DIMENSIONS, _top_sql
 
 
 def dataset_profile(orders: DataFrame) -> DataFrame:
@@ -35,44 +35,72 @@ FROM order_facts
 """
 
 
-def _completed_totals(orders: DataFrame) -> DataFrame:
-    """One row of record count, date range and completed totals."""
+_WHOLE = "_all"
+
+
+def kpi_row(orders: DataFrame) -> DataFrame:
+    """One row of record count, date range, completed totals and the best region, category and rep.
+
+    One scan: each order row is exploded into a whole-table pair plus one
+    (dimension, member) pair per top dimension, aggregated once (partially on
+    each partition), and the few grouped rows are folded into one row by a
+    final aggregate. The best member is the non-null member with the largest
+    completed revenue among members with completed rows; ties go to the
+    smallest text.
+    """
     done = is_completed()
+    pairs = F.explode(
+        F.array(
+            F.struct(F.lit(_WHOLE).alias("dimension"), F.lit(None).cast("string").alias("member")),
+            *[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("member")) for d in TOP_DIMENSIONS],
+        )
+    ).alias("p")
+    rows = orders.select(pairs, "status", "order_date", "net_revenue", "profit", "profit_margin")
     net = F.when(done, F.col("net_revenue"))
     margin = F.when(done, F.col("profit_margin"))
-    completed = F.count_if(done)
-    return orders.agg(
-        F.count(F.lit(1)).alias("total_records"),
-        completed.alias("completed_orders"),
+    grouped = rows.groupBy(F.col("p.dimension").alias("dimension"), F.col("p.member").alias("member")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(done).alias("completed"),
         F.min("order_date").alias("first_date"),
         F.max("order_date").alias("last_date"),
-        money_sum(net).alias("total_revenue"),
-        money_sum(F.when(done, F.col("profit"))).alias("total_profit"),
-        (F.sum(margin) * 100).alias("_margin_sum"),
-        F.count(margin).alias("_margin_n"),
-        F.sum(net).alias("_net_sum"),
-        F.count(net).alias("_net_n"),
-    ).withColumn("_k", F.lit(1))
-
-
-def _top_row(orders: DataFrame) -> DataFrame:
-    """The best region, category and rep as one row (columns top_<dimension>)."""
-    tops = top_performers(orders)
-    return tops.agg(
-        *[F.max(F.when(F.col("dimension") == d, F.col("member"))).alias(f"top_{d}") for d in TOP_DIMENSIONS]
-    ).withColumn("_k", F.lit(1))
+        money_sum(net).alias("revenue"),
+        money_sum(F.when(done, F.col("profit"))).alias("profit"),
+        (F.sum(margin) * 100).alias("margin_sum"),
+        F.count(margin).alias("margin_n"),
+        F.sum(net).alias("net_sum"),
+        F.count(net).alias("net_n"),
+    )
+    whole = F.col("dimension") == _WHOLE
+
+    def total(c: str):
+        return F.max(F.when(whole, F.col(c)))
+
+    def best(d: str):
+        eligible = (F.col("dimension") == d) & F.col("member").isNotNull() & (F.col("completed") > 0)
+        ordering = F.when(eligible, F.struct(F.col("revenue").isNull(), -F.col("revenue"), F.col("member")))
+        return F.min_by(F.when(eligible, F.col("member")), ordering)
+
+    return grouped.agg(
+        total("rows").alias("total_records"),
+        total("completed").alias("completed_orders"),
+        total("first_date").alias("first_date"),
+        total("last_date").alias("last_date"),
+        total("revenue").alias("total_revenue"),
+        total("profit").alias("total_profit"),
+        total("margin_sum").alias("_margin_sum"),
+        total("margin_n").alias("_margin_n"),
+        total("net_sum").alias("_net_sum"),
+        total("net_n").alias("_net_n"),
+        *[best(d).alias(f"top_{d}") for d in TOP_DIMENSIONS],
+    )
 
 
 def executive_kpis(orders: DataFrame) -> DataFrame:
     """Headline figures in one row: record count, date range, completed totals, margin,
-    order value and the top region, category and rep.
-
-    Both inputs are single-row aggregates, so the final join pairs one row with one row.
-    """
-    totals = _completed_totals(orders)
-    return totals.join(_top_row(orders), "_k").select(
-        "total_records",
-        "completed_orders",
+    order value and the top region, category and rep."""
+    return kpi_row(orders).select(
+        F.coalesce("total_records", F.lit(0)).cast("bigint").alias("total_records"),
+        F.coalesce("completed_orders", F.lit(0)).cast("bigint").alias("completed_orders"),
         "first_date",
         "last_date",
         "total_revenue",
@@ -111,12 +139,11 @@ def formatted_kpis(orders: DataFrame) -> DataFrame:
     Every figure is rounded exactly first and only then formatted, so the
     formatter's own rounding never applies.
     """
-    totals = _completed_totals(orders)
-    return totals.join(_top_row(orders), "_k").select(
+    return kpi_row(orders).select(
         millions_text("total_revenue").alias("revenue_text"),
         millions_text("total_profit").alias("profit_text"),
         percent_text(round_div("_margin_sum", "_margin_n", 1)).alias("margin_text"),
-        count_text("completed_orders").alias("orders_text"),
+        count_text(F.coalesce("completed_orders", F.lit(0))).alias("orders_text"),
         money_text(round_div("_net_sum", "_net_n", 0)).alias("aov_text"),
         F.col("top_region"),
         F.col("top_sales_rep").alias("top_rep"),
