@@ -56,7 +56,14 @@ def financial_consistency_check(orders: DataFrame) -> DataFrame:
     # whose recomputed figure does not fit the stored column is flagged rather
     # than overflowing.
     expected_net_wide = F.round(gross * (F.lit(1) - F.coalesce(F.col("discount"), F.lit(0))), 2)
-    expected_margin_wide = F.when(net == 0, F.lit(0)).otherwise(round_div(profit, net, 4))
+    # Spark's decimal quotient carries 20 fraction digits, so rounding it to 4
+    # is exact unless |net| reaches about 10^14; beyond that the integer formula is used.
+    quick = F.round(F.try_divide(profit, net), 4)
+    expected_margin_wide = (
+        F.when(net == 0, F.lit(0))
+        .when(F.abs(net) < F.lit(10**14), quick)
+        .otherwise(round_div(profit, net, 4))
+    )
     broken = {
         "gross": gross != q * price,
         "net": net != expected_net_wide,
