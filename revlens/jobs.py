@@ -412,4 +412,4 @@ def sql_analysis_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.dashboard_snapshot(_orders(spark, data_dir))
+    return dashboard.dashboard_snapshot(_orders(spark, data_dir), output_dir(spark, data_dir, "dashboard"))

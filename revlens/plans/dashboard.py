@@ -1,24 +1,59 @@
 """One refresh of every figure on the one-page dashboard, as a single long table.
 
-Each panel's result is reshaped to (panel, item, metric, value) rows and the
-panels are unioned, so one action computes the whole dashboard. Every panel
-is a small aggregate of the order table; numeric figures are doubles and
-labels (top members, rank labels) are carried in ``text``.
+The order table is scanned once into a cube of decomposable sums (row
+counts, revenue, profit, margin and discount sums and counts, date range)
+per (month, region, rep, category, channel, status). Its size is bounded by
+the number of dimension combinations present, not by the number of orders,
+so it is kept (written or cached) and every panel (KPIs, win rate, growth, monthly trend,
+status funnel, leaders, category shares, leaderboard, channels) is derived
+from it. Each panel is reshaped to (panel, item, metric, value, text) rows
+and the panels are unioned.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators import explore, growth, kpis, measures, reports
+from ..functions.dates import month_text
+from ..functions.numeric import money_sum, round_div, round_div_double
+from ..operators.growth import MEDALS
+from ..schema import AT_RISK_STATUSES, COMPLETED, MONEY_TOTAL
 
 SNAPSHOT_COLUMNS = ["panel", "item", "metric", "value", "text"]
+CUBE_KEYS = ["month_start", "region", "sales_rep", "category", "channel", "status"]
 
 
-def _long(df: DataFrame, panel: str, item: str | None, metrics: list[str], labels: list[str] = ()) -> DataFrame:
+def order_cube(orders: DataFrame) -> DataFrame:
+    """Decomposable sums per (month_start, region, sales_rep, category, channel, status)."""
+    return orders.groupBy(F.trunc("order_date", "month").alias("month_start"), *CUBE_KEYS[1:]).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("net_revenue").alias("net"),
+        F.count("net_revenue").alias("net_n"),
+        F.sum("profit").alias("profit"),
+        F.sum("profit_margin").alias("margin_sum"),
+        F.count("profit_margin").alias("margin_n"),
+        F.sum("discount").alias("discount_sum"),
+        F.count("discount").alias("discount_n"),
+        F.min("order_date").alias("first_date"),
+        F.max("order_date").alias("last_date"),
+    )
+
+
+def _done() -> Column:
+    return F.coalesce(F.col("status") == COMPLETED, F.lit(False))
+
+
+def _completed(c: str) -> Column:
+    return F.when(_done(), F.col(c))
+
+
+def _long(df: DataFrame, panel: str, item: Column | str | None, metrics: list[str], labels: list[str] = ()) -> DataFrame:
     """Unpivot ``metrics`` (numbers) and ``labels`` (text) of ``df`` into snapshot rows."""
-    item_col = F.col(item).cast("string") if item else F.lit(None).cast("string")
+    if item is None:
+        item_col = F.lit(None).cast("string")
+    else:
+        item_col = (F.col(item) if isinstance(item, str) else item).cast("string")
     parts = [
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"), F.lit(None).cast("string").alias("text"))
         for m in metrics
@@ -31,35 +66,155 @@ def _long(df: DataFrame, panel: str, item: str | None, metrics: list[str], label
     )
 
 
-def dashboard_snapshot(orders: DataFrame) -> DataFrame:
-    """Every dashboard figure: KPIs, win rate, growth, monthly trend, status funnel,
-    leaders, category shares, leaderboard, channels and yearly growth."""
-    panels = [
-        _long(
-            kpis.executive_kpis(orders),
-            "kpis",
-            None,
-            ["total_records", "completed_orders", "total_revenue", "total_profit", "avg_margin_pct", "avg_order_value"],
-            ["top_region", "top_category", "top_rep"],
-        ),
-        _long(measures.risk_measures(orders, by=()), "win_rate", None, ["win_rate_pct", "orders_at_risk", "revenue_at_risk"]),
-        _long(growth.growth_vs_base(orders), "growth_vs_base", "year", ["revenue", "growth_pct"]),
-        _long(reports.monthly_trend(orders), "monthly_trend", "month", ["orders", "revenue", "profit"]),
-        _long(growth.monthly_minmax_scale(orders), "monthly_scaled", "month", ["scaled"]),
-        _long(reports.status_funnel(orders), "status_funnel", "status", ["order_count", "pct_of_total", "revenue_value"]),
-        _long(
-            growth.percent_of_leader(orders).withColumn("item", F.concat_ws(":", "dimension", "member")),
-            "percent_of_leader",
-            "item",
-            ["revenue", "pct_of_leader"],
-        ),
-        _long(explore.category_share(orders), "category_share", "category", ["revenue", "share_pct"]),
-        _long(growth.rep_leaderboard(orders), "leaderboard", "sales_rep", ["position", "orders", "revenue", "profit"],
-              ["rank_label"]),
-        _long(reports.channel_performance(orders), "channels", "channel",
+def _by(cube: DataFrame, key: Column | str, name: str, completed_only: bool = True) -> DataFrame:
+    """Completed totals per member of one key."""
+    rows = cube.filter(_done()) if completed_only else cube
+    return rows.groupBy((F.col(key) if isinstance(key, str) else key).alias(name)).agg(
+        F.sum("rows").alias("orders"),
+        money_sum("net").alias("revenue"),
+        money_sum("profit").alias("profit"),
+        F.sum("margin_sum").alias("margin_sum"),
+        F.sum("margin_n").alias("margin_n"),
+        F.sum("discount_sum").alias("discount_sum"),
+        F.sum("discount_n").alias("discount_n"),
+    )
+
+
+def kpi_panel(cube: DataFrame) -> DataFrame:
+    totals = cube.agg(
+        F.sum("rows").alias("total_records"),
+        F.sum(F.when(_done(), F.col("rows"))).alias("completed_orders"),
+        money_sum(_completed("net")).alias("total_revenue"),
+        money_sum(_completed("profit")).alias("total_profit"),
+        round_div_double(F.sum(_completed("margin_sum")) * 100, F.sum(_completed("margin_n")), 1).alias("avg_margin_pct"),
+        round_div(F.sum(_completed("net")), F.sum(F.when(_done(), F.col("rows"))), 2).alias("avg_order_value"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+    )
+    return _long(totals, "kpis", None,
+                 ["total_records", "completed_orders", "total_revenue", "total_profit", "avg_margin_pct", "avg_order_value"],
+                 ["first_date", "last_date"])
+
+
+def top_panel(cube: DataFrame) -> DataFrame:
+    parts = []
+    for d in ("region", "category", "sales_rep"):
+        per = _by(cube, d, "member").filter(F.col("member").isNotNull())
+        ordering = F.struct(F.col("revenue").isNull(), -F.col("revenue"), F.col("member"))
+        best = per.agg(F.min_by(F.struct("member", "revenue"), ordering).alias("b")).select(
+            F.lit(d).alias("dimension"), F.col("b.member").alias("member"), F.col("b.revenue").alias("revenue")
+        )
+        parts.append(best)
+    tops = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return _long(tops, "top_performers", "dimension", ["revenue"], ["member"])
+
+
+def risk_panel(cube: DataFrame) -> DataFrame:
+    risk = F.coalesce(F.col("status").isin(AT_RISK_STATUSES), F.lit(False))
+    totals = cube.agg(
+        F.sum(F.when(risk, F.col("rows"))).alias("orders_at_risk"),
+        money_sum(F.when(risk, F.col("net"))).alias("revenue_at_risk"),
+        round_div_double(F.sum(F.when(_done(), F.col("rows"))) * 100, F.sum("rows"), 4).alias("win_rate_pct"),
+    )
+    return _long(totals, "win_rate", None, ["win_rate_pct", "orders_at_risk", "revenue_at_risk"])
+
+
+def _yearly(cube: DataFrame) -> DataFrame:
+    dated = cube.filter(F.col("month_start").isNotNull())
+    return _by(dated, F.date_format("month_start", "yyyy"), "year").withColumn("y", F.col("year").cast("int"))
+
+
+def growth_panels(cube: DataFrame) -> list[DataFrame]:
+    yearly = _yearly(cube)
+    everything = Window.partitionBy()
+    base = F.max(F.when(F.col("y") == F.min("y").over(everything), F.col("revenue"))).over(everything)
+    vs_base = yearly.withColumn("base", base).withColumn(
+        "growth_pct", round_div_double((F.col("revenue") - F.col("base")) * 100, F.col("base"), 1)
+    )
+    prior = F.sum("revenue").over(Window.orderBy("y").rangeBetween(-1, -1))
+    yoy = yearly.withColumn("prior", prior).withColumn(
+        "yoy_pct", round_div_double((F.col("revenue") - F.col("prior")) * 100, F.col("prior"), 1)
+    )
+    return [
+        _long(vs_base, "growth_vs_base", "year", ["revenue", "growth_pct"]),
+        _long(yoy, "yearly_growth", "year", ["orders", "revenue", "profit", "yoy_pct"]),
+    ]
+
+
+def monthly_panels(cube: DataFrame) -> list[DataFrame]:
+    monthly = _by(cube, month_text("month_start"), "month")
+    trend = _long(monthly, "monthly_trend", "month", ["orders", "revenue", "profit"])
+    dated = monthly.filter(F.col("month").isNotNull()).withColumn(
+        "revenue", F.coalesce("revenue", F.lit(0).cast(MONEY_TOTAL))
+    )
+    everything = Window.partitionBy()
+    lo, hi = F.min("revenue").over(everything), F.max("revenue").over(everything)
+    scaled = dated.withColumn("scaled", round_div_double(F.col("revenue") - lo, hi - lo, 4))
+    return [trend, _long(scaled, "monthly_scaled", "month", ["scaled"])]
+
+
+def status_panel(cube: DataFrame) -> DataFrame:
+    per = cube.groupBy("status").agg(F.sum("rows").alias("order_count"), money_sum("net").alias("revenue_value"))
+    per = per.withColumn(
+        "pct_of_total", round_div_double(F.col("order_count") * 100, F.sum("order_count").over(Window.partitionBy()), 2)
+    )
+    return _long(per, "status_funnel", "status", ["order_count", "pct_of_total", "revenue_value"])
+
+
+def leader_panels(cube: DataFrame) -> list[DataFrame]:
+    parts = []
+    for d, key in (("region", F.col("region")), ("sales_rep", F.col("sales_rep")),
+                   ("year", F.date_format("month_start", "yyyy"))):
+        per = _by(cube, key, "member").select(F.lit(d).alias("dimension"), "member", "revenue")
+        parts.append(per)
+    members = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    leader = F.max("revenue").over(Window.partitionBy("dimension"))
+    pct = members.withColumn("pct_of_leader", round_div_double(F.col("revenue") * 100, leader, 1))
+    item = F.concat_ws(":", "dimension", "member")
+
+    shares = _by(cube, "category", "category")
+    shares = shares.withColumn(
+        "share_pct", round_div_double(F.col("revenue") * 100, F.sum("revenue").over(Window.partitionBy()), 1)
+    )
+    reps = _by(cube, "sales_rep", "sales_rep")
+    position = F.row_number().over(Window.orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("sales_rep")))
+    reps = reps.withColumn("position", position)
+    label = F.when(F.col("position") == 1, MEDALS[1]).when(F.col("position") == 2, MEDALS[2])
+    label = label.when(F.col("position") == 3, MEDALS[3]).otherwise(F.concat(F.lit(" #"), F.col("position").cast("string")))
+    reps = reps.withColumn("rank_label", label)
+
+    channels = _by(cube, "channel", "channel").select(
+        "channel",
+        "orders",
+        "revenue",
+        round_div_double(F.col("discount_sum") * 100, F.col("discount_n"), 2).alias("avg_discount_pct"),
+        round_div_double(F.col("margin_sum") * 100, F.col("margin_n"), 2).alias("avg_margin_pct"),
+        round_div("revenue", "orders", 2).alias("avg_order_value"),
+    )
+    return [
+        _long(pct, "percent_of_leader", item, ["revenue", "pct_of_leader"]),
+        _long(shares, "category_share", "category", ["revenue", "share_pct"]),
+        _long(reps, "leaderboard", "sales_rep", ["position", "orders", "revenue", "profit"], ["rank_label"]),
+        _long(channels, "channels", "channel",
               ["orders", "revenue", "avg_discount_pct", "avg_margin_pct", "avg_order_value"]),
-        _long(growth.yearly_growth(orders), "yearly_growth", "year", ["orders", "revenue", "profit", "yoy_pct"]),
     ]
+
+
+def dashboard_snapshot(orders: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """Every dashboard figure from one scan of the order table (see the module notes).
+
+    With ``work_dir`` the cube is written there (replacing earlier output) and
+    read back, which cuts the lineage: a lost executor costs a re-read of the
+    small cube, not a rescan of the orders. Without it the cube is cached.
+    """
+    if work_dir:
+        path = f"{work_dir.rstrip('/')}/cube"
+        order_cube(orders).write.mode("overwrite").parquet(path)
+        cube = orders.sparkSession.read.parquet(path)
+    else:
+        cube = order_cube(orders).cache()
+    panels = [kpi_panel(cube), top_panel(cube), risk_panel(cube), *growth_panels(cube), *monthly_panels(cube),
+              status_panel(cube), *leader_panels(cube)]
     out = panels[0]
     for p in panels[1:]:
         out = out.unionByName(p)

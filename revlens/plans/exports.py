@@ -156,7 +156,17 @@ def report_sections(orders: DataFrame) -> list[tuple[str, DataFrame]]:
 
 def export_report_tables(orders: DataFrame, out_dir: str) -> DataFrame:
     """Write the report's seven sections as tables; (section, row_count)."""
-    return write_all(orders.sparkSession, report_sections(orders), out_dir, key="section")
+    sections = report_sections(orders)
+    counts = write_all(orders.sparkSession, sections, out_dir, key="section")
+    _release(sections)
+    return counts
+
+
+def _release(results) -> None:
+    """Unpersist the cached summary behind written sections once they are on disk."""
+    for _, df, *_ in results:
+        if df.is_cached:
+            df.unpersist()
 
 
 def chart_data(orders: DataFrame) -> list[tuple[str, DataFrame]]:
@@ -177,7 +187,10 @@ def chart_data(orders: DataFrame) -> list[tuple[str, DataFrame]]:
 
 def export_chart_data(orders: DataFrame, out_dir: str) -> DataFrame:
     """Write each chart's data as a table; (chart, row_count)."""
-    return write_all(orders.sparkSession, chart_data(orders), out_dir, key="chart")
+    charts = chart_data(orders)
+    counts = write_all(orders.sparkSession, charts, out_dir, key="chart")
+    _release(charts)
+    return counts
 
 
 def build_dimension_tables(orders: DataFrame, out_dir: str) -> DataFrame:
