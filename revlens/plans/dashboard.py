@@ -1,10 +1,12 @@
 """One refresh of every figure on the one-page dashboard, as a single long table.
 
-The order table is scanned once into a cube of decomposable sums (row
+The order table is scanned once into a rollup of decomposable sums (row
 counts, revenue, profit, margin and discount sums and counts, date range)
-per (month, region, rep, category, channel, status). Its size is bounded by
-the number of dimension combinations present, not by the number of orders,
-so it is kept (written or cached) and every panel (KPIs, win rate, growth, monthly trend,
+per (dimension, member, status) for the month, region, rep, category and
+channel dimensions. No panel needs two dimensions at once, so the rollup's
+size is the sum of the dimension cardinalities times the statuses (a few
+thousand rows), not their product and not the order count. It is kept
+(written or cached) and every panel (KPIs, win rate, growth, monthly trend,
 status funnel, leaders, category shares, leaderboard, channels) is derived
 from it. Each panel is reshaped to (panel, item, metric, value, text) rows
 and the panels are unioned.
@@ -21,15 +23,32 @@ from ..operators.growth import MEDALS
 from ..schema import AT_RISK_STATUSES, COMPLETED, MONEY_TOTAL
 
 SNAPSHOT_COLUMNS = ["panel", "item", "metric", "value", "text"]
-CUBE_KEYS = ["month_start", "region", "sales_rep", "category", "channel", "status"]
+ROLLUP_DIMENSIONS = ("month", "region", "sales_rep", "category", "channel")
 
 
-def order_cube(orders: DataFrame) -> DataFrame:
-    """Decomposable sums per (month_start, region, sales_rep, category, channel, status)."""
-    return orders.groupBy(F.trunc("order_date", "month").alias("month_start"), *CUBE_KEYS[1:]).agg(
+def order_rollup(orders: DataFrame) -> DataFrame:
+    """Decomposable sums per (dimension, member, status); ``month`` members are ``yyyy-MM`` text.
+
+    Each row is exploded into one pair per dimension before a single grouped
+    aggregation, which runs partially on each partition before the shuffle.
+    """
+    pairs = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(d).alias("dimension"),
+                    (month_text("order_date") if d == "month" else F.col(d).cast("string")).alias("member"),
+                )
+                for d in ROLLUP_DIMENSIONS
+            ]
+        )
+    ).alias("p")
+    rows = orders.select(
+        pairs, "status", "order_date", "net_revenue", "profit", "profit_margin", "discount"
+    )
+    return rows.groupBy(F.col("p.dimension").alias("dimension"), F.col("p.member").alias("member"), "status").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("net_revenue").alias("net"),
-        F.count("net_revenue").alias("net_n"),
         F.sum("profit").alias("profit"),
         F.sum("profit_margin").alias("margin_sum"),
         F.count("profit_margin").alias("margin_n"),
@@ -40,6 +59,11 @@ def order_cube(orders: DataFrame) -> DataFrame:
     )
 
 
+def _dimension(rollup: DataFrame, d: str) -> DataFrame:
+    """The rollup rows of one dimension; each order row is counted once per dimension."""
+    return rollup.filter(F.col("dimension") == d)
+
+
 def _done() -> Column:
     return F.coalesce(F.col("status") == COMPLETED, F.lit(False))
 
@@ -66,10 +90,10 @@ def _long(df: DataFrame, panel: str, item: Column | str | None, metrics: list[st
     )
 
 
-def _by(cube: DataFrame, key: Column | str, name: str, completed_only: bool = True) -> DataFrame:
-    """Completed totals per member of one key."""
-    rows = cube.filter(_done()) if completed_only else cube
-    return rows.groupBy((F.col(key) if isinstance(key, str) else key).alias(name)).agg(
+def _by(rollup: DataFrame, d: str, name: str, key: Column | None = None) -> DataFrame:
+    """Completed totals per member of dimension ``d`` (or per ``key`` of its members)."""
+    rows = _dimension(rollup, d).filter(_done())
+    return rows.groupBy((F.col("member") if key is None else key).alias(name)).agg(
         F.sum("rows").alias("orders"),
         money_sum("net").alias("revenue"),
         money_sum("profit").alias("profit"),
@@ -80,8 +104,8 @@ def _by(cube: DataFrame, key: Column | str, name: str, completed_only: bool = Tr
     )
 
 
-def kpi_panel(cube: DataFrame) -> DataFrame:
-    totals = cube.agg(
+def kpi_panel(rollup: DataFrame) -> DataFrame:
+    totals = _dimension(rollup, "month").agg(
         F.sum("rows").alias("total_records"),
         F.sum(F.when(_done(), F.col("rows"))).alias("completed_orders"),
         money_sum(_completed("net")).alias("total_revenue"),
@@ -96,10 +120,10 @@ def kpi_panel(cube: DataFrame) -> DataFrame:
                  ["first_date", "last_date"])
 
 
-def top_panel(cube: DataFrame) -> DataFrame:
+def top_panel(rollup: DataFrame) -> DataFrame:
     parts = []
     for d in ("region", "category", "sales_rep"):
-        per = _by(cube, d, "member").filter(F.col("member").isNotNull())
+        per = _by(rollup, d, "member").filter(F.col("member").isNotNull())
         ordering = F.struct(F.col("revenue").isNull(), -F.col("revenue"), F.col("member"))
         best = per.agg(F.min_by(F.struct("member", "revenue"), ordering).alias("b")).select(
             F.lit(d).alias("dimension"), F.col("b.member").alias("member"), F.col("b.revenue").alias("revenue")
@@ -109,9 +133,9 @@ def top_panel(cube: DataFrame) -> DataFrame:
     return _long(tops, "top_performers", "dimension", ["revenue"], ["member"])
 
 
-def risk_panel(cube: DataFrame) -> DataFrame:
+def risk_panel(rollup: DataFrame) -> DataFrame:
     risk = F.coalesce(F.col("status").isin(AT_RISK_STATUSES), F.lit(False))
-    totals = cube.agg(
+    totals = _dimension(rollup, "month").agg(
         F.sum(F.when(risk, F.col("rows"))).alias("orders_at_risk"),
         money_sum(F.when(risk, F.col("net"))).alias("revenue_at_risk"),
         round_div_double(F.sum(F.when(_done(), F.col("rows"))) * 100, F.sum("rows"), 4).alias("win_rate_pct"),
@@ -119,13 +143,17 @@ def risk_panel(cube: DataFrame) -> DataFrame:
     return _long(totals, "win_rate", None, ["win_rate_pct", "orders_at_risk", "revenue_at_risk"])
 
 
-def _yearly(cube: DataFrame) -> DataFrame:
-    dated = cube.filter(F.col("month_start").isNotNull())
-    return _by(dated, F.date_format("month_start", "yyyy"), "year").withColumn("y", F.col("year").cast("int"))
+def _year_of_month() -> Column:
+    return F.substring("member", 1, 4)
+
+
+def _yearly(rollup: DataFrame) -> DataFrame:
+    dated = rollup.filter(F.col("member").isNotNull())
+    return _by(dated, "month", "year", _year_of_month()).withColumn("y", F.col("year").cast("int"))
 
 
-def growth_panels(cube: DataFrame) -> list[DataFrame]:
-    yearly = _yearly(cube)
+def growth_panels(rollup: DataFrame) -> list[DataFrame]:
+    yearly = _yearly(rollup)
     everything = Window.partitionBy()
     base = F.max(F.when(F.col("y") == F.min("y").over(everything), F.col("revenue"))).over(everything)
     vs_base = yearly.withColumn("base", base).withColumn(
@@ -141,8 +169,8 @@ def growth_panels(cube: DataFrame) -> list[DataFrame]:
     ]
 
 
-def monthly_panels(cube: DataFrame) -> list[DataFrame]:
-    monthly = _by(cube, month_text("month_start"), "month")
+def monthly_panels(rollup: DataFrame) -> list[DataFrame]:
+    monthly = _by(rollup, "month", "month")
     trend = _long(monthly, "monthly_trend", "month", ["orders", "revenue", "profit"])
     dated = monthly.filter(F.col("month").isNotNull()).withColumn(
         "revenue", F.coalesce("revenue", F.lit(0).cast(MONEY_TOTAL))
@@ -153,37 +181,37 @@ def monthly_panels(cube: DataFrame) -> list[DataFrame]:
     return [trend, _long(scaled, "monthly_scaled", "month", ["scaled"])]
 
 
-def status_panel(cube: DataFrame) -> DataFrame:
-    per = cube.groupBy("status").agg(F.sum("rows").alias("order_count"), money_sum("net").alias("revenue_value"))
+def status_panel(rollup: DataFrame) -> DataFrame:
+    per = _dimension(rollup, "month").groupBy("status").agg(F.sum("rows").alias("order_count"), money_sum("net").alias("revenue_value"))
     per = per.withColumn(
         "pct_of_total", round_div_double(F.col("order_count") * 100, F.sum("order_count").over(Window.partitionBy()), 2)
     )
     return _long(per, "status_funnel", "status", ["order_count", "pct_of_total", "revenue_value"])
 
 
-def leader_panels(cube: DataFrame) -> list[DataFrame]:
+def leader_panels(rollup: DataFrame) -> list[DataFrame]:
     parts = []
-    for d, key in (("region", F.col("region")), ("sales_rep", F.col("sales_rep")),
-                   ("year", F.date_format("month_start", "yyyy"))):
-        per = _by(cube, key, "member").select(F.lit(d).alias("dimension"), "member", "revenue")
+    for d, source, key in (("region", "region", None), ("sales_rep", "sales_rep", None),
+                           ("year", "month", _year_of_month())):
+        per = _by(rollup, source, "member", key).select(F.lit(d).alias("dimension"), "member", "revenue")
         parts.append(per)
     members = parts[0].unionByName(parts[1]).unionByName(parts[2])
     leader = F.max("revenue").over(Window.partitionBy("dimension"))
     pct = members.withColumn("pct_of_leader", round_div_double(F.col("revenue") * 100, leader, 1))
     item = F.concat_ws(":", "dimension", "member")
 
-    shares = _by(cube, "category", "category")
+    shares = _by(rollup, "category", "category")
     shares = shares.withColumn(
         "share_pct", round_div_double(F.col("revenue") * 100, F.sum("revenue").over(Window.partitionBy()), 1)
     )
-    reps = _by(cube, "sales_rep", "sales_rep")
+    reps = _by(rollup, "sales_rep", "sales_rep")
     position = F.row_number().over(Window.orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("sales_rep")))
     reps = reps.withColumn("position", position)
     label = F.when(F.col("position") == 1, MEDALS[1]).when(F.col("position") == 2, MEDALS[2])
     label = label.when(F.col("position") == 3, MEDALS[3]).otherwise(F.concat(F.lit(" #"), F.col("position").cast("string")))
     reps = reps.withColumn("rank_label", label)
 
-    channels = _by(cube, "channel", "channel").select(
+    channels = _by(rollup, "channel", "channel").select(
         "channel",
         "orders",
         "revenue",
@@ -203,18 +231,18 @@ def leader_panels(cube: DataFrame) -> list[DataFrame]:
 def dashboard_snapshot(orders: DataFrame, work_dir: str | None = None) -> DataFrame:
     """Every dashboard figure from one scan of the order table (see the module notes).
 
-    With ``work_dir`` the cube is written there (replacing earlier output) and
-    read back, which cuts the lineage: a lost executor costs a re-read of the
-    small cube, not a rescan of the orders. Without it the cube is cached.
+    With ``work_dir`` the rollup is written there (replacing earlier output)
+    and read back, which cuts the lineage: a lost executor costs a re-read of
+    the small rollup, not a rescan of the orders. Without it the rollup is cached.
     """
     if work_dir:
-        path = f"{work_dir.rstrip('/')}/cube"
-        order_cube(orders).write.mode("overwrite").parquet(path)
-        cube = orders.sparkSession.read.parquet(path)
+        path = f"{work_dir.rstrip('/')}/rollup"
+        order_rollup(orders).coalesce(1).write.mode("overwrite").parquet(path)
+        rollup = orders.sparkSession.read.parquet(path)
     else:
-        cube = order_cube(orders).cache()
-    panels = [kpi_panel(cube), top_panel(cube), risk_panel(cube), *growth_panels(cube), *monthly_panels(cube),
-              status_panel(cube), *leader_panels(cube)]
+        rollup = order_rollup(orders).cache()
+    panels = [kpi_panel(rollup), top_panel(rollup), risk_panel(rollup), *growth_panels(rollup),
+              *monthly_panels(rollup), status_panel(rollup), *leader_panels(rollup)]
     out = panels[0]
     for p in panels[1:]:
         out = out.unionByName(p)
