@@ -73,10 +73,13 @@ def spread(df: DataFrame) -> DataFrame:
     round-robin repartition then costs one pass over the raw lines; when the
     input already has enough partitions, as with many files, nothing changes.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except NotImplementedError:
+        # Sessions without RDD access (Spark Connect) keep the scan's own layout.
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
