@@ -7,32 +7,48 @@ the greatest status text, then the greatest net revenue. The merge is a
 one at a time gives the same table as applying them all at once, and applying
 a drop twice changes nothing.
 
+The table is partitioned by order month, and a run rewrites only the months
+it touches: those of the incoming rows and those holding earlier rows of the
+same order ids (found by a semi-join on two columns of the table). Untouched
+months are never read in full or rewritten, so a daily drop costs in
+proportion to the months it reaches, not to the table.
+
 State lives under one folder:
 
-* ``table/v=<k>``      the merged order table, one folder per version;
-* ``quarantine/v=<k>`` invalid lines of the drops applied in version k;
+* ``table/``           the merged order table, one folder per order month;
+* ``staging/v=<k>``    the merged touched months of run k;
+* ``quarantine/v=<k>`` invalid lines of the drops applied in run k;
 * ``applied/``         one row per (file_name, loaded_at) load applied, with
-                       the version that applied it.
-
-A run picks the loads not yet in ``applied``, writes version k+1 (table and
-quarantine, each overwriting its own folder) and only then appends the loads
-to ``applied``. A run stopped before that last step leaves ``applied``
-unchanged, so the rerun recomputes and overwrites the same version k+1: the
-result is the same whether or not a stop happened.
+                       the run that applied it;
+* ``seeded/``          marks that the table was created from the seed rows.
+
+A run stages its months, installs them with a dynamic partition overwrite
+(only the staged months are replaced) and only then appends its loads to
+``applied``. A run stopped at any point leaves ``applied`` without its loads,
+so the rerun recomputes the same months from the table as it then is; the
+reduction is idempotent, so the result is the same as without the stop.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from ..functions.dates import month_text
 from ..operators.quality import latest_per_order
-from ..schema import ORDER_TABLE_COLUMNS
+from ..schema import ORDER_SCHEMA, ORDER_TABLE_COLUMNS
 from ..sources.feed import parse_feed, quarantine_rows, valid_rows
 
 TIE_ORDER = ["loaded_at", "line_no", "status", "net_revenue"]
 _STORED_COLUMNS = ORDER_TABLE_COLUMNS + ["line_no"]
+PARTITION = "order_month"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+STORED_SCHEMA = T.StructType(
+    ORDER_SCHEMA.fields
+    + [T.StructField("line_no", T.LongType()), T.StructField(PARTITION, T.StringType())]
+)
 
 
 def merge_candidates(current: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -41,6 +57,10 @@ def merge_candidates(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return latest_per_order(both, TIE_ORDER, _STORED_COLUMNS)
 
 
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.select(*_STORED_COLUMNS).withColumn(PARTITION, month_text("order_date"))
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -48,42 +68,98 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _write_months(rows: DataFrame, path: str, dynamic: bool) -> None:
+    # A rebalance lets adaptive execution split a month holding most rows across writers.
+    writer = rows.hint("rebalance", PARTITION).write.mode("overwrite").partitionBy(PARTITION)
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
+def _month_condition(months: list[str | None]) -> Column:
+    named = [m for m in months if m is not None]
+    cond = F.col(PARTITION).isin(named) if named else F.lit(False)
+    return cond | F.col(PARTITION).isNull() if None in months else cond
+
+
+class OrderTableState:
+    """The merged order table and its run log under ``state_dir``."""
+
+    def __init__(self, spark: SparkSession, state_dir: str):
+        self.spark = spark
+        self.root = state_dir.rstrip("/")
+        self.table_path = f"{self.root}/table"
+
+    def table(self) -> DataFrame:
+        return self.spark.read.schema(STORED_SCHEMA).parquet(self.table_path)
+
+    def applied(self) -> DataFrame | None:
+        return _read_or_none(self.spark, f"{self.root}/applied")
+
+    def last_run(self) -> int:
+        applied = self.applied()
+        # The run log holds one row per applied load: metadata, not data.
+        return 0 if applied is None else (applied.agg(F.max("version")).first()[0] or 0)
+
+    def seed(self, orders: DataFrame) -> None:
+        """Create the table from the seed rows once (a stopped seed is redone in full)."""
+        if _read_or_none(self.spark, f"{self.root}/seeded") is not None:
+            return
+        seed = orders.select(*ORDER_TABLE_COLUMNS).withColumn("line_no", F.lit(0).cast("bigint"))
+        _write_months(_with_month(latest_per_order(seed, TIE_ORDER, _STORED_COLUMNS)), self.table_path, dynamic=False)
+        self.spark.range(1).write.mode("overwrite").parquet(f"{self.root}/seeded")
+
+    def pending_loads(self, feed: DataFrame) -> DataFrame:
+        loads = feed.select("file_name", "loaded_at").distinct()
+        applied = self.applied()
+        if applied is not None:
+            loads = loads.join(applied.select("file_name", "loaded_at"), ["file_name", "loaded_at"], "left_anti")
+        return loads
+
+    def merge(self, feed: DataFrame, loads: DataFrame, run: int) -> None:
+        """Stage and install the touched months for ``loads``; does not record them as applied."""
+        pending = feed.join(loads, ["file_name", "loaded_at"], "left_semi")
+        parsed = parse_feed(pending)
+        quarantine_rows(parsed).write.mode("overwrite").parquet(f"{self.root}/quarantine/v={run}")
+        incoming = _with_month(valid_rows(parsed).withColumn("line_no", F.col("line_no").cast("bigint")))
+        current = self.table()
+        ids = incoming.select("order_id").distinct()
+        touched_rows = current.select("order_id", PARTITION).join(ids, "order_id", "left_semi").select(PARTITION)
+        # Touched months are partition keys (a few per drop): metadata for pruning, not data.
+        touched = [r[0] for r in incoming.select(PARTITION).union(touched_rows).distinct().collect()]
+        months = _month_condition(touched)
+        merged = merge_candidates(current.filter(months), incoming)
+        staging = f"{self.root}/staging/v={run}"
+        _write_months(_with_month(merged), staging, dynamic=False)
+        staged = self.spark.read.schema(STORED_SCHEMA).parquet(staging)
+        _write_months(staged, self.table_path, dynamic=True)
+        written = {r[0] for r in staged.select(PARTITION).distinct().collect()}
+        for month in set(touched) - written:
+            # A touched month whose orders all moved to other months is emptied.
+            folder = f"{self.table_path}/{PARTITION}={_NULL_PARTITION if month is None else month}"
+            self.spark.createDataFrame([], STORED_SCHEMA).drop(PARTITION).write.mode("overwrite").parquet(folder)
+
+    def record(self, loads: DataFrame, run: int) -> None:
+        loads.withColumn("version", F.lit(run)).write.mode("append").parquet(f"{self.root}/applied")
+
+
 def refresh_orders_from_feed(orders: DataFrame, feed: DataFrame, state_dir: str) -> DataFrame:
     """Apply every feed load not yet applied to the order table kept under ``state_dir``.
 
     ``orders`` seeds the table on the first run. Returns the current table
     (the order columns, one row per order_id).
     """
-    spark = orders.sparkSession
-    root = state_dir.rstrip("/")
-    applied = _read_or_none(spark, f"{root}/applied")
-    # The version log holds one row per applied load: metadata, not data.
-    version = 0 if applied is None else (applied.agg(F.max("version")).first()[0] or 0)
-
-    if version == 0:
-        current = orders.select(*ORDER_TABLE_COLUMNS).withColumn("line_no", F.lit(0).cast("bigint"))
-    else:
-        current = spark.read.parquet(f"{root}/table/v={version}")
-
-    loads = feed.select("file_name", "loaded_at").distinct()
-    if applied is not None:
-        loads = loads.join(applied.select("file_name", "loaded_at"), ["file_name", "loaded_at"], "left_anti")
-    pending = feed.join(loads, ["file_name", "loaded_at"], "left_semi")
-
-    if pending.isEmpty():
-        if version == 0:
-            return latest_per_order(current, TIE_ORDER, _STORED_COLUMNS).select(*ORDER_TABLE_COLUMNS)
-        return current.select(*ORDER_TABLE_COLUMNS)
-
-    nxt = version + 1
-    parsed = parse_feed(pending)
-    quarantine_rows(parsed).write.mode("overwrite").parquet(f"{root}/quarantine/v={nxt}")
-    merged = merge_candidates(current, valid_rows(parsed))
-    merged.write.mode("overwrite").parquet(f"{root}/table/v={nxt}")
-    loads.withColumn("version", F.lit(nxt)).write.mode("append").parquet(f"{root}/applied")
-    return spark.read.parquet(f"{root}/table/v={nxt}").select(*ORDER_TABLE_COLUMNS)
+    state = OrderTableState(orders.sparkSession, state_dir)
+    state.seed(orders)
+    loads = state.pending_loads(feed).cache()
+    if not loads.isEmpty():
+        run = state.last_run() + 1
+        state.merge(feed, loads, run)
+        state.record(loads, run)
+    loads.unpersist()
+    return state.table().select(*ORDER_TABLE_COLUMNS)
 
 
 def read_refresh_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Every quarantined feed line across applied versions."""
+    """Every quarantined feed line across applied runs."""
     return spark.read.parquet(f"{state_dir.rstrip('/')}/quarantine")

@@ -99,19 +99,41 @@ def test_refresh_is_idempotent_and_resumable(spark, sf001):
     early = all_feed.filter(F.col("loaded_at") < cut)
 
     one_shot = refresh.refresh_orders_from_feed(orders, all_feed, tempfile.mkdtemp(prefix="refresh-a-"))
-    state = tempfile.mkdtemp(prefix="refresh-b-")
-    refresh.refresh_orders_from_feed(orders, early, state)
-    # A stop after writing the next version but before recording it: the rerun redoes that version.
-    stopped = refresh.merge_candidates(spark.read.parquet(f"{state}/table/v=1"), feed.valid_rows(feed.parse_feed(all_feed)))
-    stopped.limit(10).write.mode("overwrite").parquet(f"{state}/table/v=2")
-    resumed = refresh.refresh_orders_from_feed(orders, all_feed, state)
-    again = refresh.refresh_orders_from_feed(orders, all_feed, state)
+    state_dir = tempfile.mkdtemp(prefix="refresh-b-")
+    refresh.refresh_orders_from_feed(orders, early, state_dir)
+    # A stop after installing the next run's months but before recording its loads.
+    state = refresh.OrderTableState(spark, state_dir)
+    pending = state.pending_loads(all_feed)
+    state.merge(all_feed, pending, state.last_run() + 1)
+    resumed = refresh.refresh_orders_from_feed(orders, all_feed, state_dir)
+    again = refresh.refresh_orders_from_feed(orders, all_feed, state_dir)
 
     assert one_shot.exceptAll(resumed).count() == 0 and resumed.exceptAll(one_shot).count() == 0
     assert again.exceptAll(resumed).count() == 0 and resumed.count() == again.count()
     assert resumed.select("order_id").distinct().count() == resumed.count()
     distinct_ids = orders.select("order_id").union(feed.valid_rows(feed.parse_feed(all_feed)).select("order_id"))
     assert resumed.count() == distinct_ids.distinct().count()
+    # The result equals reducing every candidate at once.
+    candidates = orders.select(*ORDER_COLUMNS, "loaded_at").withColumn("line_no", F.lit(0).cast("bigint")).unionByName(
+        feed.valid_rows(feed.parse_feed(all_feed)).drop("file_name"))
+    expected = refresh.merge_candidates(candidates.limit(0), candidates).select(*ORDER_COLUMNS, "loaded_at")
+    assert expected.exceptAll(resumed).count() == 0 and resumed.exceptAll(expected).count() == 0
+
+
+def test_refresh_moves_an_order_between_months(spark):
+    from revlens.schema import ORDER_SCHEMA
+
+    # Made-up rows: one order restated with a new order date in another month.
+    base = ("ORD-1", dt.date(2024, 1, 5), None, "R", "C", "S", "K", "P", "Web", 1, Decimal("1.00"), Decimal("0"),
+            Decimal("1.00"), Decimal("1.00"), Decimal("0.50"), Decimal("0.50"), Decimal("0.5000"), "Pending", 1,
+            dt.datetime(2024, 1, 6))
+    orders = spark.createDataFrame([base], ORDER_SCHEMA)
+    line = dict(GOOD, order_id="ORD-1", order_date="2024-03-01", status="Completed")
+    drop = spark.createDataFrame(
+        [("orders_20250102_src001.csv", 2, dt.datetime(2025, 1, 2, 8), *[line[c] for c in ORDER_COLUMNS])], FEED_SCHEMA)
+    state_dir = tempfile.mkdtemp(prefix="refresh-move-")
+    out = refresh.refresh_orders_from_feed(orders, drop, state_dir).collect()
+    assert [(r["order_id"], r["order_date"], r["status"]) for r in out] == [("ORD-1", dt.date(2024, 3, 1), "Completed")]
 
 
 def test_replace_table_keeps_rows_and_nulls(spark, sf0001):
