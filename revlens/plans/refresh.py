@@ -119,7 +119,9 @@ class OrderTableState:
     def merge(self, feed: DataFrame, loads: DataFrame, run: int) -> None:
         """Stage and install the touched months for ``loads``; does not record them as applied."""
         pending = feed.join(loads, ["file_name", "loaded_at"], "left_semi")
-        parsed = parse_feed(pending)
+        # The parsed drop feeds the quarantine, the touched months and the merge;
+        # it is sized by the drop, not the table, so it is kept for this run.
+        parsed = parse_feed(pending).persist()
         quarantine_rows(parsed).write.mode("overwrite").parquet(f"{self.root}/quarantine/v={run}")
         incoming = _with_month(valid_rows(parsed).withColumn("line_no", F.col("line_no").cast("bigint")))
         current = self.table()
@@ -138,6 +140,7 @@ class OrderTableState:
             # A touched month whose orders all moved to other months is emptied.
             folder = f"{self.table_path}/{PARTITION}={_NULL_PARTITION if month is None else month}"
             self.spark.createDataFrame([], STORED_SCHEMA).drop(PARTITION).write.mode("overwrite").parquet(folder)
+        parsed.unpersist()
 
     def record(self, loads: DataFrame, run: int) -> None:
         loads.withColumn("version", F.lit(run)).write.mode("append").parquet(f"{self.root}/applied")
