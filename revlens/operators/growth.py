@@ -21,6 +21,16 @@ from .filters import completed_orders
 MEDALS = {1: "🥇 #1", 2: "🥈 #2", 3: "🥉 #3"}
 
 
+def leaderboard_positions(per_rep: DataFrame) -> DataFrame:
+    """Unique positions 1..n by revenue (NULL last, ties by rep) and medal labels for per-rep totals."""
+    order = Window.orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("sales_rep"))
+    ranked = per_rep.withColumn("position", F.row_number().over(order).cast("int"))
+    label = F.when(F.col("position") == 1, MEDALS[1])
+    label = label.when(F.col("position") == 2, MEDALS[2]).when(F.col("position") == 3, MEDALS[3])
+    label = label.otherwise(F.concat(F.lit(" #"), F.col("position").cast("string")))
+    return ranked.select("position", label.alias("rank_label"), "sales_rep", "orders", "revenue", "profit")
+
+
 def rep_leaderboard(orders: DataFrame) -> DataFrame:
     """Reps by completed revenue with unique positions and medal labels."""
     per_rep = completed_orders(orders).groupBy("sales_rep").agg(
@@ -28,15 +38,7 @@ def rep_leaderboard(orders: DataFrame) -> DataFrame:
         money_sum("net_revenue").alias("revenue"),
         money_sum("profit").alias("profit"),
     )
-    order = Window.orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("sales_rep"))
-    position = F.row_number().over(order).cast("int")
-    ranked = per_rep.withColumn("position", position)
-    label = F.when(F.col("position") == 1, MEDALS[1])
-    label = label.when(F.col("position") == 2, MEDALS[2]).when(F.col("position") == 3, MEDALS[3])
-    label = label.otherwise(F.concat(F.lit(" #"), F.col("position").cast("string")))
-    return ranked.select(
-        "position", label.alias("rank_label"), "sales_rep", "orders", "revenue", "profit"
-    )
+    return leaderboard_positions(per_rep)
 
 
 REP_LEADERBOARD_SQL = f"""

@@ -1,11 +1,10 @@
 """One refresh of every figure on the one-page dashboard, as a single long table.
 
-The order table is scanned once into a rollup of decomposable sums (row
-counts, revenue, profit, margin and discount sums and counts, date range)
-per (dimension, member, status) for the month, region, rep, category and
-channel dimensions. No panel needs two dimensions at once, so the rollup's
-size is the sum of the dimension cardinalities times the statuses (a few
-thousand rows), not their product and not the order count. It is kept
+The order table is scanned once into the per-dimension rollup of
+:mod:`revlens.plans.rollup` (decomposable sums per dimension member and
+status). No panel needs two dimensions at once, so the rollup's size is the
+sum of the dimension cardinalities times the statuses (a few thousand rows),
+not their product and not the order count. It is kept
 (written or cached) and every panel (KPIs, win rate, growth, monthly trend,
 status funnel, leaders, category shares, leaderboard, channels) is derived
 from it. Each panel is reshaped to (panel, item, metric, value, text) rows
@@ -17,55 +16,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import month_text
 from ..functions.numeric import money_sum, round_div, round_div_double
 from ..operators.growth import MEDALS
-from ..schema import AT_RISK_STATUSES, COMPLETED, MONEY_TOTAL
+from ..schema import AT_RISK_STATUSES, MONEY_TOTAL
+from . import rollup as rollup_module
 
 SNAPSHOT_COLUMNS = ["panel", "item", "metric", "value", "text"]
-ROLLUP_DIMENSIONS = ("month", "region", "sales_rep", "category", "channel")
-
-
-def order_rollup(orders: DataFrame) -> DataFrame:
-    """Decomposable sums per (dimension, member, status); ``month`` members are ``yyyy-MM`` text.
-
-    Each row is exploded into one pair per dimension before a single grouped
-    aggregation, which runs partially on each partition before the shuffle.
-    """
-    pairs = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(d).alias("dimension"),
-                    (month_text("order_date") if d == "month" else F.col(d).cast("string")).alias("member"),
-                )
-                for d in ROLLUP_DIMENSIONS
-            ]
-        )
-    ).alias("p")
-    rows = orders.select(
-        pairs, "status", "order_date", "net_revenue", "profit", "profit_margin", "discount"
-    )
-    return rows.groupBy(F.col("p.dimension").alias("dimension"), F.col("p.member").alias("member"), "status").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("net_revenue").alias("net"),
-        F.sum("profit").alias("profit"),
-        F.sum("profit_margin").alias("margin_sum"),
-        F.count("profit_margin").alias("margin_n"),
-        F.sum("discount").alias("discount_sum"),
-        F.count("discount").alias("discount_n"),
-        F.min("order_date").alias("first_date"),
-        F.max("order_date").alias("last_date"),
-    )
-
-
-def _dimension(rollup: DataFrame, d: str) -> DataFrame:
-    """The rollup rows of one dimension; each order row is counted once per dimension."""
-    return rollup.filter(F.col("dimension") == d)
-
-
-def _done() -> Column:
-    return F.coalesce(F.col("status") == COMPLETED, F.lit(False))
+_done = rollup_module.is_done
+_dimension = rollup_module.dimension
+_by = rollup_module.by_member
+_year_of_month = rollup_module.year_of_month
 
 
 def _completed(c: str) -> Column:
@@ -90,20 +50,6 @@ def _long(df: DataFrame, panel: str, item: Column | str | None, metrics: list[st
     )
 
 
-def _by(rollup: DataFrame, d: str, name: str, key: Column | None = None) -> DataFrame:
-    """Completed totals per member of dimension ``d`` (or per ``key`` of its members)."""
-    rows = _dimension(rollup, d).filter(_done())
-    return rows.groupBy((F.col("member") if key is None else key).alias(name)).agg(
-        F.sum("rows").alias("orders"),
-        money_sum("net").alias("revenue"),
-        money_sum("profit").alias("profit"),
-        F.sum("margin_sum").alias("margin_sum"),
-        F.sum("margin_n").alias("margin_n"),
-        F.sum("discount_sum").alias("discount_sum"),
-        F.sum("discount_n").alias("discount_n"),
-    )
-
-
 def kpi_panel(rollup: DataFrame) -> DataFrame:
     totals = _dimension(rollup, "month").agg(
         F.sum("rows").alias("total_records"),
@@ -143,10 +89,6 @@ def risk_panel(rollup: DataFrame) -> DataFrame:
     return _long(totals, "win_rate", None, ["win_rate_pct", "orders_at_risk", "revenue_at_risk"])
 
 
-def _year_of_month() -> Column:
-    return F.substring("member", 1, 4)
-
-
 def _yearly(rollup: DataFrame) -> DataFrame:
     dated = rollup.filter(F.col("member").isNotNull())
     return _by(dated, "month", "year", _year_of_month()).withColumn("y", F.col("year").cast("int"))
@@ -235,12 +177,7 @@ def dashboard_snapshot(orders: DataFrame, work_dir: str | None = None) -> DataFr
     and read back, which cuts the lineage: a lost executor costs a re-read of
     the small rollup, not a rescan of the orders. Without it the rollup is cached.
     """
-    if work_dir:
-        path = f"{work_dir.rstrip('/')}/rollup"
-        order_rollup(orders).coalesce(1).write.mode("overwrite").parquet(path)
-        rollup = orders.sparkSession.read.parquet(path)
-    else:
-        rollup = order_rollup(orders).cache()
+    rollup = rollup_module.keep_rollup(orders, work_dir)
     panels = [kpi_panel(rollup), top_panel(rollup), risk_panel(rollup), *growth_panels(rollup),
               *monthly_panels(rollup), status_panel(rollup), *leader_panels(rollup)]
     out = panels[0]

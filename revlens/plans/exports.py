@@ -14,7 +14,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import dimensions, explore, filters, growth, kpis, reports
+from ..operators import dimensions, explore, filters, reports
+from . import rollup
 from ..sources.csv import write_csv
 
 Writer = Callable[[DataFrame, str], None]
@@ -134,63 +135,60 @@ def export_query_catalog(orders: DataFrame, out_dir: str) -> DataFrame:
     return write_all(orders.sparkSession, query_catalog(orders), out_dir, writer=write_csv)
 
 
-def report_sections(orders: DataFrame) -> list[tuple[str, DataFrame]]:
-    """The seven sections of the report workbook."""
-    summaries = explore.dimension_summaries(orders, ("year", "region", "category", "channel"))
-    # One scan feeds four sections; the summary is a few hundred rows at most.
-    summaries = summaries.cache()
+def report_sections(orders: DataFrame, work_dir: str | None = None) -> list[tuple]:
+    """The seven sections of the report workbook.
+
+    All but the preview come from one scan of the orders into the rollup of
+    :mod:`revlens.plans.rollup`; the preview is a top-k over the rows.
+    """
+    r = rollup.keep_rollup(orders, work_dir)
+    summaries = rollup.dimension_summaries(r, ("year", "region", "category", "channel"))
 
     def section(dim: str) -> DataFrame:
         return summaries.filter(F.col("dimension") == dim).drop("dimension")
 
     return [
-        ("kpis", kpis.executive_kpis(orders)),
+        ("kpis", rollup.executive_kpis(r)),
         ("year", section("year"), "yearly_summary_member"),
         ("region", section("region"), "dimension_summary"),
         ("preview", filters.preview_rows(orders, 500), "preview_rows"),
         ("category", section("category"), "dimension_summary"),
-        ("leaderboard", growth.rep_leaderboard(orders), "rep_leaderboard"),
+        ("leaderboard", rollup.rep_leaderboard(r), "rep_leaderboard"),
         ("channel", section("channel"), "dimension_summary"),
     ]
 
 
 def export_report_tables(orders: DataFrame, out_dir: str) -> DataFrame:
     """Write the report's seven sections as tables; (section, row_count)."""
-    sections = report_sections(orders)
-    counts = write_all(orders.sparkSession, sections, out_dir, key="section")
-    _release(sections)
-    return counts
-
+    sections = report_sections(orders, f"{out_dir.rstrip('/')}/_work")
+    return write_all(orders.sparkSession, sections, out_dir, key="section")
 
-def _release(results) -> None:
-    """Unpersist the cached summary behind written sections once they are on disk."""
-    for _, df, *_ in results:
-        if df.is_cached:
-            df.unpersist()
 
+def chart_data(orders: DataFrame, work_dir: str | None = None) -> list[tuple]:
+    """The data behind the eight exploration charts (the margin box plot gives two tables).
 
-def chart_data(orders: DataFrame) -> list[tuple[str, DataFrame]]:
-    """The data behind the eight exploration charts (the margin box plot gives two tables)."""
-    summaries = explore.dimension_summaries(orders, ("region", "sales_rep")).cache()
+    All but the box-plot tables come from one scan into the rollup; the box
+    plot needs the individual values.
+    """
+    r = rollup.keep_rollup(orders, work_dir)
+    summaries = rollup.dimension_summaries(r, ("region", "sales_rep"))
     return [
-        ("monthly_trend", reports.monthly_trend(orders), "monthly_trend"),
+        ("monthly_trend", rollup.monthly_trend(r), "monthly_trend"),
         ("region_summary", summaries.filter(F.col("dimension") == "region").drop("dimension"), "dimension_summary"),
-        ("category_share", explore.category_share(orders), "category_share"),
+        ("category_share", rollup.category_share(r), "category_share"),
         ("rep_summary", summaries.filter(F.col("dimension") == "sales_rep").drop("dimension"), "dimension_summary"),
         ("margin_box", explore.box_stats(orders)),
         ("margin_outliers", explore.box_outliers(orders)),
-        ("quarter_year", explore.quarter_year_pivot(orders, years=None), "quarter_year_pivot"),
-        ("channel_category", explore.channel_category_pivot(orders)),
-        ("status_counts", explore.status_value_counts(orders), "status_value_counts"),
+        ("quarter_year", rollup.quarter_year_pivot(r), "quarter_year_pivot"),
+        ("channel_category", rollup.channel_category_pivot(r)),
+        ("status_counts", rollup.status_value_counts(r), "status_value_counts"),
     ]
 
 
 def export_chart_data(orders: DataFrame, out_dir: str) -> DataFrame:
     """Write each chart's data as a table; (chart, row_count)."""
-    charts = chart_data(orders)
-    counts = write_all(orders.sparkSession, charts, out_dir, key="chart")
-    _release(charts)
-    return counts
+    charts = chart_data(orders, f"{out_dir.rstrip('/')}/_work")
+    return write_all(orders.sparkSession, charts, out_dir, key="chart")
 
 
 def build_dimension_tables(orders: DataFrame, out_dir: str) -> DataFrame:

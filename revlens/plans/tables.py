@@ -53,7 +53,8 @@ def write_partitioned_orders(orders: DataFrame, path: str) -> DataFrame:
     """Write the orders split into folders by status and order year, replacing earlier output.
 
     ``order_year`` is the year of order_date (NULL folder when undated); the
-    status text is kept exactly. A rebalance on the partition columns lets
+    status text is kept exactly (Hive-style folders cannot tell an empty
+    status from NULL, so an empty status reads back as NULL). A rebalance on the partition columns lets
     adaptive execution split a hot (status, year) folder across several
     writers and merge small ones, so one value holding most rows does not
     become one task. Returns the written data read back.
