@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import dimensions, explore, filters, reports
-from . import rollup
 from ..sources.csv import write_csv
+from . import rollup
 
 Writer = Callable[[DataFrame, str], None]
 
@@ -94,28 +94,33 @@ def write_all(
     return spark.createDataFrame(counts, f"{key} string, row_count bigint")
 
 
-def query_catalog(orders: DataFrame) -> list[tuple[str, DataFrame]]:
-    """The ten named report queries in their exported shapes."""
-    funnel = reports.status_funnel(orders)
+def query_catalog(orders: DataFrame, work_dir: str | None = None) -> list[tuple]:
+    """The ten named report queries in their exported shapes.
+
+    Nine come from one scan of the orders into the rollup; the high-value
+    orders are a top-k over the rows.
+    """
+    r = rollup.keep_rollup(orders, work_dir)
+    funnel = rollup.status_funnel(r)
     return [
-        ("01_revenue_by_year", reports.yearly_summary(orders), "yearly_summary"),
-        ("02_revenue_by_region", reports.region_revenue_share(orders).drop("revenue_share_pct"), "region_revenue_share"),
-        ("03_revenue_by_category", reports.category_breakdown(orders), "category_breakdown"),
+        ("01_revenue_by_year", rollup.yearly_summary(r), "yearly_summary"),
+        ("02_revenue_by_region", rollup.region_revenue_share(r).drop("revenue_share_pct"), "region_revenue_share"),
+        ("03_revenue_by_category", rollup.category_breakdown(r), "category_breakdown"),
         (
             "04_top10_products",
-            reports.top_products(orders, k=10).select("product", "category", "orders", "revenue", "profit"),
+            rollup.top_products(r, k=10).select("product", "category", "orders", "revenue", "profit"),
             "top_products",
         ),
-        ("05_sales_rep_performance", reports.rep_performance(orders).drop("first_sale", "last_sale"), "rep_performance"),
-        ("06_monthly_trend", reports.monthly_trend(orders).drop("avg_margin_pct"), "monthly_trend"),
-        ("07_channel_analysis", reports.channel_performance(orders).drop("profit", "avg_order_value"),
+        ("05_sales_rep_performance", rollup.rep_performance(r).drop("first_sale", "last_sale"), "rep_performance"),
+        ("06_monthly_trend", rollup.monthly_trend(r).drop("avg_margin_pct"), "monthly_trend"),
+        ("07_channel_analysis", rollup.channel_performance(r).drop("profit", "avg_order_value"),
          "channel_performance"),
         (
             "08_order_status_summary",
             funnel.select("status", F.col("order_count").alias("count"), F.col("revenue_value").alias("revenue_at_risk")),
             "status_value_counts",
         ),
-        ("09_quarterly_growth", reports.quarterly_revenue(orders), "quarterly_revenue"),
+        ("09_quarterly_growth", rollup.quarterly_revenue(r), "quarterly_revenue"),
         ("10_high_value_orders", _high_value_raw(orders), "high_value_orders"),
     ]
 
@@ -132,7 +137,8 @@ def _high_value_raw(orders: DataFrame) -> DataFrame:
 
 def export_query_catalog(orders: DataFrame, out_dir: str) -> DataFrame:
     """Run the ten named report queries, write each as a headed CSV folder; (name, row_count)."""
-    return write_all(orders.sparkSession, query_catalog(orders), out_dir, writer=write_csv)
+    catalog = query_catalog(orders, f"{out_dir.rstrip('/')}/_work")
+    return write_all(orders.sparkSession, catalog, out_dir, writer=write_csv)
 
 
 def report_sections(orders: DataFrame, work_dir: str | None = None) -> list[tuple]:
@@ -203,6 +209,14 @@ def build_dimension_tables(orders: DataFrame, out_dir: str) -> DataFrame:
 
 
 def sql_analysis_suite(orders: DataFrame, out_dir: str) -> DataFrame:
-    """Run Q1..Q17, keep each result as a named table (a view over its written folder); (name, row_count)."""
-    results = [(name, fn(orders), fn.__name__) for name, fn in reports.SQL_SUITE.items()]
+    """Run Q1..Q17, keep each result as a named table (a view over its written folder); (name, row_count).
+
+    Sixteen analyses come from one scan of the orders into the rollup; Q13
+    (individual high-value orders) is a top-k over the rows.
+    """
+    r = rollup.keep_rollup(orders, f"{out_dir.rstrip('/')}/_work")
+    results = []
+    for name, fn in reports.SQL_SUITE.items():
+        derived = rollup.SQL_SUITE_FROM_ROLLUP.get(name)
+        results.append((name, derived(r) if derived else fn(orders), fn.__name__))
     return write_all(orders.sparkSession, results, out_dir, register_views=True)

@@ -48,3 +48,27 @@ def test_leaderboard_and_kpis(pair):
     orders, r = pair
     _same(rollup.rep_leaderboard(r), growth.rep_leaderboard(orders))
     _same(rollup.executive_kpis(r), kpis.executive_kpis(orders))
+
+
+@pytest.mark.parametrize("name", sorted(rollup.SQL_SUITE_FROM_ROLLUP))
+def test_sql_suite_from_rollup(pair, name):
+    orders, r = pair
+    _same(rollup.SQL_SUITE_FROM_ROLLUP[name](r), reports.SQL_SUITE[name](orders))
+
+
+def test_written_suite_and_catalog(spark, sf001):
+    import tempfile
+
+    from revlens.plans import exports
+
+    orders = read_orders(spark, sf001)
+    out = tempfile.mkdtemp(prefix="suite-")
+    counts = {r["name"]: r["row_count"] for r in exports.sql_analysis_suite(orders, out).collect()}
+    for name, fn in reports.SQL_SUITE.items():
+        expected = fn(orders)
+        _same(spark.read.parquet(f"{out}/{name}"), expected)
+        assert counts[name] == expected.count()
+    catalog = {r["name"]: r["row_count"] for r in exports.export_query_catalog(orders, tempfile.mkdtemp()).collect()}
+    assert catalog["01_revenue_by_year"] == counts["Q1"] and catalog["04_top10_products"] == counts["Q5"]
+    above = orders.filter("net_revenue > 50000").count()
+    assert catalog["10_high_value_orders"] == min(20, above)
