@@ -191,16 +191,70 @@ def _box_values(orders: DataFrame, value, by: str, scale: int | None) -> tuple[D
     return rows.withColumn("w", (F.col("value") * F.lit(10**scale)).cast("double")), scale
 
 
-def box_fences(values: DataFrame) -> DataFrame:
-    """Per group: n, quartiles by linear interpolation and the 1.5 iqr fences, in ``w`` units.
+QUARTILES = (0.25, 0.5, 0.75)
+
+
+def exact_quantiles(values: DataFrame, probs: tuple[float, ...] = QUARTILES) -> DataFrame:
+    """Per ``grp``: n and the quantiles of ``w`` by linear interpolation at positions (n - 1) x p.
 
-    The exact percentile keeps one count per distinct value per group (for
-    margins at most 20,001 entries), merged across partitions.
+    A distributed exact selection that never gathers a group in one task:
+    values are first counted per distinct (grp, w); those pairs are range
+    partitioned by (grp, w), so a group holding most rows spans many
+    partitions; each partition's offset within its group comes from a small
+    table of per-partition counts; a running count inside each partition then
+    gives every distinct value its rank interval, and only the values at the
+    two ranks around each position are kept.
     """
-    q = F.percentile("w", [0.25, 0.5, 0.75])
-    stats = values.groupBy("grp").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-    q1, med, q3 = F.col("q")[0], F.col("q")[1], F.col("q")[2]
-    return stats.select(
+    counted = values.groupBy("grp", "w").agg(F.count(F.lit(1)).alias("c"))
+    ranged = counted.repartitionByRange("grp", "w").withColumn("pid", F.spark_partition_id())
+    per_part = ranged.groupBy("pid", "grp").agg(F.sum("c").alias("pc"))
+    before = Window.partitionBy("grp").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        F.col("pid").alias("o_pid"), F.col("grp").alias("o_grp"), F.coalesce(F.sum("pc").over(before), F.lit(0)).alias("off")
+    )
+    sizes = per_part.groupBy("grp").agg(F.sum("pc").alias("n"))
+    inside = Window.partitionBy("pid", "grp").orderBy("w").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = ranged.withColumn("cum", F.sum("c").over(inside))
+    keyed = ranked.join(
+        offsets, (F.col("pid") == F.col("o_pid")) & F.col("grp").eqNullSafe(F.col("o_grp")), "inner"
+    ).select(
+        "grp", "w", (F.col("off") + F.col("cum") - F.col("c")).alias("first"), (F.col("off") + F.col("cum") - 1).alias("last")
+    )
+    keyed = keyed.join(sizes.withColumnRenamed("grp", "s_grp"), F.col("grp").eqNullSafe(F.col("s_grp")), "inner")
+    targets = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("i"),
+                F.floor((F.col("n") - 1) * F.lit(p)).alias("k0"),
+                F.ceil((F.col("n") - 1) * F.lit(p)).alias("k1"),
+            )
+            for i, p in enumerate(probs)
+        ]
+    )
+    hits = keyed.select("grp", "n", "w", "first", "last", F.explode(targets).alias("t")).filter(
+        ((F.col("t.k0") >= F.col("first")) & (F.col("t.k0") <= F.col("last")))
+        | ((F.col("t.k1") >= F.col("first")) & (F.col("t.k1") <= F.col("last")))
+    )
+    picks = []
+    for i, p in enumerate(probs):
+        at_i = F.col("t.i") == i
+        lo = F.max(F.when(at_i & (F.col("t.k0") >= F.col("first")) & (F.col("t.k0") <= F.col("last")), F.col("w")))
+        hi = F.max(F.when(at_i & (F.col("t.k1") >= F.col("first")) & (F.col("t.k1") <= F.col("last")), F.col("w")))
+        picks += [lo.alias(f"lo{i}"), hi.alias(f"hi{i}")]
+    chosen = hits.groupBy("grp", "n").agg(*picks)
+    out = [F.col("grp"), F.col("n")]
+    for i, p in enumerate(probs):
+        pos = (F.col("n") - 1) * F.lit(p)
+        frac = pos - F.floor(pos)
+        out.append((F.col(f"lo{i}") + (F.col(f"hi{i}") - F.col(f"lo{i}")) * frac).alias(f"q{i}"))
+    return chosen.select(*out)
+
+
+def box_fences(values: DataFrame) -> DataFrame:
+    """Per group: n, quartiles by linear interpolation and the 1.5 iqr fences, in ``w`` units."""
+    q = exact_quantiles(values)
+    q1, med, q3 = F.col("q0"), F.col("q1"), F.col("q2")
+    return q.select(
         "grp",
         "n",
         q1.alias("q1w"),

@@ -76,3 +76,21 @@ def test_formatted_kpis_text(spark, sf001):
     assert row["orders_text"] == f"{kpi['completed_orders']:,}"
     assert row["margin_text"] == f"{kpi['avg_margin_pct']:.1f}%"
     assert row["top_region"] == kpi["top_region"] and row["top_rep"] == kpi["top_rep"]
+
+
+def test_box_stats_on_many_distinct_values(spark, sf001):
+    from revlens.sources.tables import read_orders
+
+    got = explore.box_stats(read_orders(spark, sf001), value="net_revenue", scale=2)
+    sql = """
+    WITH v AS (SELECT CAST(category AS VARCHAR) AS grp, CAST(net_revenue * 100 AS DOUBLE) AS w
+               FROM order_facts WHERE status = 'Completed' AND net_revenue IS NOT NULL),
+    s AS (SELECT grp, count(*) AS n, quantile_cont(w, 0.25) AS a, quantile_cont(w, 0.5) AS b,
+                 quantile_cont(w, 0.75) AS c FROM v GROUP BY grp)
+    SELECT s.grp, s.n, a / 100.0, b / 100.0, c / 100.0,
+           min(CASE WHEN w >= a - 1.5 * (c - a) THEN w END) / 100.0,
+           max(CASE WHEN w <= c + 1.5 * (c - a) THEN w END) / 100.0,
+           b / 100.0 - 1.57 * ((c - a) / 100.0) / sqrt(s.n), b / 100.0 + 1.57 * ((c - a) / 100.0) / sqrt(s.n)
+    FROM s JOIN v ON s.grp IS NOT DISTINCT FROM v.grp GROUP BY s.grp, s.n, a, b, c
+    """
+    compare(got, sql, sf001)
