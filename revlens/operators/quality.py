@@ -111,7 +111,7 @@ def domain_conformance(
 ) -> DataFrame:
     """Nine rows: order rows whose names, prices or discounts break the domain tables.
 
-    The four domain tables are fixed reference lists (tens of rows) that do not
+    The four domain tables are fixed lists (tens of rows) that do not
     grow with the orders, so each is broadcast and the check stays one scan of
     the orders with no shuffle of them. Matches are exact; a NULL value breaks
     no rule.
