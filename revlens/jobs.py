@@ -366,6 +366,7 @@ def load_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load of a feed file: lines read, accepted and quarantined, and the line range."""
     return feed.feed_load_report(read_feed(spark, data_dir))
 
 
@@ -383,6 +384,7 @@ def replace_orders_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_partitioned_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the orders split by status and order year under the shared folder; read them back."""
     return tables.write_partitioned_orders(
         _orders(spark, data_dir), output_dir(spark, data_dir, "orders_by_status_year")
     )
@@ -392,24 +394,30 @@ def write_partitioned_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_query_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ten named report queries as headed CSV folders; one row count per export."""
     return exports.export_query_catalog(_orders(spark, data_dir), output_dir(spark, data_dir, "query_catalog"))
 
 
 def export_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the report's seven sections as tables; one row count per section."""
     return exports.export_report_tables(_orders(spark, data_dir), output_dir(spark, data_dir, "report_tables"))
 
 
 def export_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the data behind the eight exploration charts; one row count per chart table."""
     return exports.export_chart_data(_orders(spark, data_dir), output_dir(spark, data_dir, "chart_data"))
 
 
 def build_dimension_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the calendar, region, product and rep dimension tables; one row count per table."""
     return exports.build_dimension_tables(_orders(spark, data_dir), output_dir(spark, data_dir, "dimensions"))
 
 
 def sql_analysis_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the seventeen SQL analyses, keep each as a named table; one row count per analysis."""
     return exports.sql_analysis_suite(_orders(spark, data_dir), output_dir(spark, data_dir, "sql_suite"))
 
 
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of the one-page dashboard from one scan, as (panel, item, metric, value, text)."""
     return dashboard.dashboard_snapshot(_orders(spark, data_dir), output_dir(spark, data_dir, "dashboard"))
