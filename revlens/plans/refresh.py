@@ -163,6 +163,14 @@ def refresh_orders_from_feed(orders: DataFrame, feed: DataFrame, state_dir: str)
     return state.table().select(*ORDER_TABLE_COLUMNS)
 
 
+def applied_loads(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Every feed load applied so far: file_name, loaded_at and the run that applied it."""
+    applied = OrderTableState(spark, state_dir).applied()
+    if applied is None:
+        return spark.createDataFrame([], "file_name string, loaded_at timestamp_ntz, version int")
+    return applied.select("file_name", "loaded_at", "version")
+
+
 def read_refresh_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
     """Every quarantined feed line across applied runs."""
     return spark.read.parquet(f"{state_dir.rstrip('/')}/quarantine")

@@ -110,6 +110,9 @@ def test_refresh_is_idempotent_and_resumable(spark, sf001):
 
     assert one_shot.exceptAll(resumed).count() == 0 and resumed.exceptAll(one_shot).count() == 0
     assert again.exceptAll(resumed).count() == 0 and resumed.count() == again.count()
+    log = refresh.applied_loads(spark, state_dir)
+    assert log.count() == all_feed.select("file_name", "loaded_at").distinct().count()
+    assert {r[0] for r in log.select("version").distinct().collect()} == {1, 2}
     assert resumed.select("order_id").distinct().count() == resumed.count()
     distinct_ids = orders.select("order_id").union(feed.valid_rows(feed.parse_feed(all_feed)).select("order_id"))
     assert resumed.count() == distinct_ids.distinct().count()
