@@ -67,24 +67,34 @@ class DailySeries:
     ):
         self.by = _as_list(by)
         self.filters = filters
-        rows = orders.filter(slice_condition(filters, exclude=("status", "years", "quarters")))
-        calendar = calendar_dimension(orders, start, end).select(F.col("date"))
+        narrowing = {k: v for k, v in (filters or {}).items() if k not in ("status", "years", "quarters") and v}
+        rows = orders.filter(slice_condition(narrowing)) if narrowing else orders
+        # One aggregate per (member, day) over every status feeds the members,
+        # the completed daily revenue and, without narrowing filters, the
+        # calendar bounds: the orders are scanned once.
+        per_day = rows.groupBy(*self.by, F.col("order_date").alias("date")).agg(
+            F.sum(F.when(is_completed(), F.col("net_revenue"))).alias("day_revenue")
+        )
+        if start is not None and end is not None:
+            calendar = calendar_dimension(None, start, end, spark=orders.sparkSession).select("date")
+        elif narrowing:
+            calendar = calendar_dimension(orders, start, end).select("date")
+        else:
+            calendar = calendar_dimension(per_day.select(F.col("date").alias("order_date")), start, end).select("date")
         self.calendar_start = calendar.agg(F.min("date").alias("_cal_start"))
-        daily = (
-            rows.filter(is_completed() & F.col("order_date").isNotNull())
-            .groupBy(*self.by, F.col("order_date").alias("date"))
-            .agg(F.sum("net_revenue").alias("day_revenue"))
+        keys = [*self.by, "date"]
+        daily = per_day.filter(F.col("date").isNotNull() & F.col("day_revenue").isNotNull()).select(
+            *[F.col(k).alias(f"_d_{k}") for k in keys], F.col("day_revenue").alias("_d_revenue")
         )
         if self.by:
-            members = rows.select(*self.by).distinct()
+            members = per_day.select(*self.by).distinct()
             # The spine pairs every calendar day (bounded by the date span) with every member.
             spine = members.crossJoin(F.broadcast(calendar))
         else:
             spine = calendar
-        keys = [*self.by, "date"]
-        dense = spine.join(daily, [spine[k].eqNullSafe(daily[k]) for k in keys], "left").select(
-            *[spine[k] for k in keys],
-            F.coalesce(daily["day_revenue"], _zero()).cast(MONEY_TOTAL).alias("day_revenue"),
+        joined = spine.join(daily, [F.col(k).eqNullSafe(F.col(f"_d_{k}")) for k in keys], "left")
+        dense = joined.select(
+            *keys, F.coalesce(F.col("_d_revenue"), _zero()).cast(MONEY_TOTAL).alias("day_revenue")
         )
         self.days = dense
 
