@@ -19,8 +19,7 @@ State lives under one folder:
 * ``staging/v=<k>``    the merged touched months of run k;
 * ``quarantine/v=<k>`` invalid lines of the drops applied in run k;
 * ``applied/``         one row per (file_name, loaded_at) load applied, with
-                       the run that applied it;
-* ``seeded/``          marks that the table was created from the seed rows.
+                       the run that applied it; run 0 marks the seeded table.
 
 A run stages its months, installs them with a dynamic partition overwrite
 (only the staged months are replaced) and only then appends its loads to
@@ -34,7 +33,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from ..functions.dates import month_text
 from ..operators.quality import latest_per_order
@@ -61,13 +59,6 @@ def _with_month(rows: DataFrame) -> DataFrame:
     return rows.select(*_STORED_COLUMNS).withColumn(PARTITION, month_text("order_date"))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _write_months(rows: DataFrame, path: str, dynamic: bool) -> None:
     # A rebalance lets adaptive execution split a month holding most rows across writers.
     writer = rows.hint("rebalance", PARTITION).write.mode("overwrite").partitionBy(PARTITION)
@@ -82,6 +73,9 @@ def _month_condition(months: list[str | None]) -> Column:
     return cond | F.col(PARTITION).isNull() if None in months else cond
 
 
+APPLIED_SCHEMA = "file_name string, loaded_at timestamp_ntz, version int"
+
+
 class OrderTableState:
     """The merged order table and its run log under ``state_dir``."""
 
@@ -89,32 +83,32 @@ class OrderTableState:
         self.spark = spark
         self.root = state_dir.rstrip("/")
         self.table_path = f"{self.root}/table"
+        self.applied_path = f"{self.root}/applied"
+        # The run log always exists (created empty once), so no read probes a missing path.
+        spark.createDataFrame([], APPLIED_SCHEMA).write.mode("ignore").parquet(self.applied_path)
 
     def table(self) -> DataFrame:
         return self.spark.read.schema(STORED_SCHEMA).parquet(self.table_path)
 
-    def applied(self) -> DataFrame | None:
-        return _read_or_none(self.spark, f"{self.root}/applied")
+    def applied(self) -> DataFrame:
+        return self.spark.read.schema(APPLIED_SCHEMA).parquet(self.applied_path)
 
     def last_run(self) -> int:
-        applied = self.applied()
         # The run log holds one row per applied load: metadata, not data.
-        return 0 if applied is None else (applied.agg(F.max("version")).first()[0] or 0)
+        return self.applied().agg(F.max("version")).first()[0] or 0
 
     def seed(self, orders: DataFrame) -> None:
         """Create the table from the seed rows once (a stopped seed is redone in full)."""
-        if _read_or_none(self.spark, f"{self.root}/seeded") is not None:
+        if not self.applied().filter(F.col("version") == 0).isEmpty():
             return
         seed = orders.select(*ORDER_TABLE_COLUMNS).withColumn("line_no", F.lit(0).cast("bigint"))
         _write_months(_with_month(latest_per_order(seed, TIE_ORDER, _STORED_COLUMNS)), self.table_path, dynamic=False)
-        self.spark.range(1).write.mode("overwrite").parquet(f"{self.root}/seeded")
+        marker = self.spark.createDataFrame([(None, None, 0)], APPLIED_SCHEMA)
+        marker.write.mode("append").parquet(self.applied_path)
 
     def pending_loads(self, feed: DataFrame) -> DataFrame:
-        loads = feed.select("file_name", "loaded_at").distinct()
-        applied = self.applied()
-        if applied is not None:
-            loads = loads.join(applied.select("file_name", "loaded_at"), ["file_name", "loaded_at"], "left_anti")
-        return loads
+        done = self.applied().filter(F.col("version") > 0).select("file_name", "loaded_at")
+        return feed.select("file_name", "loaded_at").distinct().join(done, ["file_name", "loaded_at"], "left_anti")
 
     def merge(self, feed: DataFrame, loads: DataFrame, run: int) -> None:
         """Stage and install the touched months for ``loads``; does not record them as applied."""
@@ -143,7 +137,9 @@ class OrderTableState:
         parsed.unpersist()
 
     def record(self, loads: DataFrame, run: int) -> None:
-        loads.withColumn("version", F.lit(run)).write.mode("append").parquet(f"{self.root}/applied")
+        loads.select("file_name", "loaded_at", F.lit(run).cast("int").alias("version")).write.mode("append").parquet(
+            self.applied_path
+        )
 
 
 def refresh_orders_from_feed(orders: DataFrame, feed: DataFrame, state_dir: str) -> DataFrame:
@@ -165,10 +161,7 @@ def refresh_orders_from_feed(orders: DataFrame, feed: DataFrame, state_dir: str)
 
 def applied_loads(spark: SparkSession, state_dir: str) -> DataFrame:
     """Every feed load applied so far: file_name, loaded_at and the run that applied it."""
-    applied = OrderTableState(spark, state_dir).applied()
-    if applied is None:
-        return spark.createDataFrame([], "file_name string, loaded_at timestamp_ntz, version int")
-    return applied.select("file_name", "loaded_at", "version")
+    return OrderTableState(spark, state_dir).applied().filter(F.col("version") > 0)
 
 
 def read_refresh_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
