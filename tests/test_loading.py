@@ -221,3 +221,21 @@ def test_feed_jobs_match_duckdb(spark, sf001):
 
     compare(jobs.load_order_feed(spark, sf001), feed.LOAD_ORDER_FEED_SQL, sf001)
     compare(jobs.feed_load_report(spark, sf001), feed.FEED_LOAD_REPORT_SQL, sf001)
+
+
+def test_generated_orders_export_the_expected_shapes(spark, sf0001):
+    from revlens.plans import exports
+    from revlens.schema import ORDER_SCHEMA
+
+    domain = (read_product_catalog(spark, sf0001), read_channel_terms(spark, sf0001),
+              read_territories(spark, sf0001), read_rep_roster(spark, sf0001))
+    generated = generate.generate_orders(*domain, n=5000, seed=42)
+    orders = generated.withColumn("loaded_at", F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz")).select(
+        *ORDER_SCHEMA.names)
+    counts = {r["name"]: r["row_count"] for r in exports.export_query_catalog(orders, tempfile.mkdtemp()).collect()}
+    reps = generated.filter("status = 'Completed'").select("sales_rep").distinct().count()
+    assert counts == {
+        "01_revenue_by_year": 3, "02_revenue_by_region": 5, "03_revenue_by_category": 5, "04_top10_products": 10,
+        "05_sales_rep_performance": reps, "06_monthly_trend": 36, "07_channel_analysis": 4,
+        "08_order_status_summary": 4, "09_quarterly_growth": 12, "10_high_value_orders": 20,
+    }
