@@ -13,8 +13,9 @@ reports, measures work at any grain (``by`` columns) and under slicer
 * A share divides by completed revenue of the whole unfiltered table.
 
 All base aggregates are computed in one grouped aggregation over one scan;
-ranks are windows over the aggregated groups and the grand total is a
-one-row aggregate joined back by broadcast.
+ranks are windows over the aggregated groups. When a share is asked for, the
+filters act as gates inside that same aggregation and the unfiltered grand
+total is folded from its groups into one row, joined back by broadcast.
 """
 
 from __future__ import annotations
@@ -49,11 +50,17 @@ def _as_list(by: Sequence[str] | str) -> list[str]:
     return [by] if isinstance(by, str) else list(by)
 
 
-def base_aggregates(filters: Filters | None = None) -> list[Column]:
-    """The shared partial sums every measure is derived from."""
-    done = is_completed()
-    risk = is_at_risk()
+def base_aggregates(filters: Filters | None = None, gate: Column | None = None) -> list[Column]:
+    """The shared partial sums every measure is derived from.
+
+    ``gate`` (when given) limits every sum to the rows it is true for, so the
+    filter can be applied inside the aggregate instead of before it.
+    """
+    ok = F.lit(True) if gate is None else gate
+    done = is_completed() & ok
+    risk = is_at_risk() & ok
     in_status = slice_condition({"status": (filters or {}).get("status")}) if has_filter(filters, "status") else F.lit(True)
+    in_status = F.coalesce(in_status, F.lit(False)) & ok
 
     def when_done(c: str) -> Column:
         return F.when(done, F.col(c))
@@ -120,14 +127,27 @@ def measure_columns(target_pct: float | int | str | None = None) -> dict[str, Co
 
 
 def grouped_measures(orders: DataFrame, by: Sequence[str], filters: Filters | None = None,
-                     keep_filter_on: Sequence[str] = ()) -> DataFrame:
+                     keep_filter_on: Sequence[str] = (), with_total: bool = False) -> DataFrame:
     """Base aggregates per ``by`` group over rows passing the non-status filters.
 
     Filters on the fields in ``keep_filter_on`` are not applied here (the
     caller applies them to the groups afterwards, e.g. for ranks).
+
+    With ``with_total`` every row is aggregated, the filters act as a gate
+    inside the sums, and two more columns come out: ``_passing`` (rows passing
+    the filters; groups without any are not members) and ``_all_completed``
+    (completed revenue ignoring every filter), so the unfiltered grand total
+    needs no second scan.
     """
-    rows = orders.filter(slice_condition(filters, exclude=("status", *keep_filter_on)))
-    return rows.groupBy(*by).agg(*base_aggregates(filters))
+    condition = slice_condition(filters, exclude=("status", *keep_filter_on))
+    if not with_total:
+        return orders.filter(condition).groupBy(*by).agg(*base_aggregates(filters))
+    passes = F.coalesce(condition, F.lit(False))
+    return orders.groupBy(*by).agg(
+        *base_aggregates(filters, gate=passes),
+        F.count_if(passes).alias("_passing"),
+        F.sum(F.when(is_completed(), F.col("net_revenue"))).alias("_all_completed"),
+    )
 
 
 def _group_filter(filters: Filters | None, fields: Sequence[str]) -> Column:
@@ -139,11 +159,6 @@ def _group_filter(filters: Filters | None, fields: Sequence[str]) -> Column:
     return cond
 
 
-def grand_total(orders: DataFrame) -> DataFrame:
-    """One row: completed revenue of the whole table, ignoring every filter."""
-    return orders.agg(money_sum(F.when(is_completed(), F.col("net_revenue"))).alias("_grand_total"))
-
-
 def share_of_total(revenue: Column, total: Column) -> Column:
     """revenue / total x 100 to 4 places; 0 when the total is 0 or NULL; NULL when revenue is."""
     return (
@@ -184,16 +199,19 @@ def measure_table(
     ranked = "revenue_rank" in measures
     rank_field = by[-1] if by else None
     hold_back = [rank_field] if ranked and rank_field else []
-    grouped = grouped_measures(orders, by, filters, keep_filter_on=hold_back)
+    share = "revenue_share_pct" in measures
+    grouped = grouped_measures(orders, by, filters, keep_filter_on=hold_back, with_total=share)
     columns = measure_columns(target_pct)
     out = grouped
+    if share:
+        # The grand total folds the per-group unfiltered sums: one row, from the same scan.
+        total = grouped.agg(money_sum("_all_completed").alias("_grand_total"))
+        out = out.filter(F.col("_passing") > 0).join(F.broadcast(total), how="left")
+        columns["revenue_share_pct"] = share_of_total(F.col("total_revenue"), F.col("_grand_total"))
     if ranked:
         order = Window.partitionBy(*by[:-1]).orderBy(F.desc_nulls_last("total_revenue"))
         out = out.withColumn("revenue_rank", F.dense_rank().over(order).cast("int"))
         out = out.filter(_group_filter(filters, hold_back))
-    if "revenue_share_pct" in measures:
-        out = out.join(F.broadcast(grand_total(orders)), how="left")
-        columns["revenue_share_pct"] = share_of_total(F.col("total_revenue"), F.col("_grand_total"))
     if ranked:
         columns["revenue_rank"] = F.col("revenue_rank")
     unknown = [m for m in measures if m not in columns]
