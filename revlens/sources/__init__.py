@@ -1,0 +1 @@
+"""Readers and writers: Parquet tables, CSV interchange, the raw feed and the order generator."""

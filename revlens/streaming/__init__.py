@@ -1,0 +1 @@
+"""Structured Streaming jobs: feed ingest and running aggregates with restartable checkpoints."""

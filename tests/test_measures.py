@@ -125,3 +125,24 @@ def test_band_edges(spark):
     o = spark.createDataFrame(rows, ORDER_SCHEMA)
     bands = {r["sales_rep"]: r["margin_band"] for r in measures.profit_margin_band(o, by=("sales_rep",)).collect()}
     assert bands == {"A": measures.BAND_HIGH, "B": measures.BAND_MEDIUM, "C": measures.BAND_LOW, "D": measures.BAND_VERY_LOW}
+
+
+def test_time_measures_by_member_with_filters(spark):
+    o = make_orders(spark, [(dt.date(2023, 1, 10), "A", "100", "Completed", "Boreal"),
+                            (dt.date(2024, 1, 10), "A", "150", "Completed", "Boreal"),
+                            (dt.date(2024, 2, 10), "B", "70", "Completed", "Austral"),
+                            (dt.date(2024, 3, 10), "B", "5", "Pending", "Central")])
+    rows = time_measures.revenue_prior_year(o, grain="month", by="region").collect()
+    # Every region with rows of any status gets the whole dense calendar (2023-2024, 24 months).
+    assert len(rows) == 3 * 24
+    central = [r for r in rows if r["region"] == "Central"]
+    assert all(r["revenue"] == 0 for r in central)
+    boreal = {r["period_start"]: r for r in rows if r["region"] == "Boreal"}
+    assert boreal[dt.date(2024, 1, 1)]["revenue_py"] == Decimal(100)
+    assert boreal[dt.date(2023, 1, 1)]["revenue_py"] is None
+    sliced = time_measures.revenue_prior_year(o, grain="month", by="region",
+                                              filters={"region": ["Boreal"], "years": [2024]}).collect()
+    assert {r["region"] for r in sliced} == {"Boreal"} and len(sliced) == 12
+    assert {r["period_start"]: r["revenue_py"] for r in sliced}[dt.date(2024, 1, 1)] == Decimal(100)
+    run = time_measures.running_total_revenue(o, grain="year", by="region").collect()
+    assert {(r["region"], r["period_start"].year): r["running_total"] for r in run}[("Boreal", 2024)] == Decimal(250)
