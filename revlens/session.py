@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    # Target size of a shuffle partition after adaptive coalescing or splitting.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -34,9 +36,12 @@ def build_session(
 ) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
 
-    ``shuffle_partitions`` should be sized so that one shuffle partition fits
-    comfortably in executor memory at the target data size; adaptive execution
-    then coalesces partitions that turn out small.
+    ``shuffle_partitions`` is the upper bound adaptive execution starts from:
+    size it as the largest shuffle's bytes divided by about 128 MB (for a
+    full shuffle of 100 TB of orders, tens of thousands), so that every
+    partition fits in executor memory without spilling. Most jobs here shuffle
+    only partial aggregates, which adaptive execution coalesces to a few
+    partitions; skewed partitions of joins and rebalanced writes are split.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
