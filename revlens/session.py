@@ -37,9 +37,10 @@ def build_session(
     """Create (or reuse) a session with the recommended settings.
 
     ``shuffle_partitions`` is the upper bound adaptive execution starts from:
-    size it as the largest shuffle's bytes divided by about 128 MB (for a
-    full shuffle of 100 TB of orders, tens of thousands), so that every
-    partition fits in executor memory without spilling. Most jobs here shuffle
+    size it as the largest shuffle's bytes divided by about 128 MB (a job
+    that shuffles 10 TB, such as de-duplicating the order table on its pruned
+    columns, needs about 80,000), so that every partition fits in executor
+    memory without spilling. Most jobs here shuffle
     only partial aggregates, which adaptive execution coalesces to a few
     partitions; skewed partitions of joins and rebalanced writes are split.
     """
