@@ -27,20 +27,34 @@ from ..operators.quality import latest_per_order
 from ..schema import MONEY_TOTAL
 
 
-def _run_updates(aggregated: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
+def _run_updates(aggregated: DataFrame, out_dir: str, checkpoint_dir: str,
+                 state_partitions: int | None = None) -> None:
+    """Run the aggregation over everything that has landed, writing each batch's updated keys.
+
+    ``state_partitions`` sets the number of state-store partitions when the
+    checkpoint is first created (Spark keeps that number for the query's
+    life); it is applied to the session only while this query runs.
+    """
     root = out_dir.rstrip("/")
+    spark = aggregated.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
-    query = (
-        aggregated.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = (
+            aggregated.writeStream.outputMode("update")
+            .foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def latest_updates(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -50,29 +64,32 @@ def latest_updates(spark: SparkSession, out_dir: str, keys: Sequence[str], value
     return updates.groupBy(*keys).agg(last).select(*keys, *[F.col(f"_last.{v}").alias(v) for v in values])
 
 
-def stream_monthly_revenue(order_stream: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
+def stream_monthly_revenue(order_stream: DataFrame, out_dir: str, checkpoint_dir: str,
+                           state_partitions: int | None = None) -> DataFrame:
     """Completed orders and revenue per ``yyyy-MM`` month (NULL for undated), kept current."""
     aggregated = (
         order_stream.filter(is_completed())
         .groupBy(month_text("order_date").alias("month"))
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("net_revenue").cast(MONEY_TOTAL).alias("revenue"))
     )
-    _run_updates(aggregated, out_dir, checkpoint_dir)
+    _run_updates(aggregated, out_dir, checkpoint_dir, state_partitions)
     return latest_updates(order_stream.sparkSession, out_dir, ["month"], ["orders", "revenue"])
 
 
-def stream_daily_region_revenue(order_stream: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
+def stream_daily_region_revenue(order_stream: DataFrame, out_dir: str, checkpoint_dir: str,
+                                state_partitions: int | None = None) -> DataFrame:
     """Completed orders and revenue per (order_date, region), kept current."""
     aggregated = (
         order_stream.filter(is_completed())
         .groupBy("order_date", "region")
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("net_revenue").cast(MONEY_TOTAL).alias("revenue"))
     )
-    _run_updates(aggregated, out_dir, checkpoint_dir)
+    _run_updates(aggregated, out_dir, checkpoint_dir, state_partitions)
     return latest_updates(order_stream.sparkSession, out_dir, ["order_date", "region"], ["orders", "revenue"])
 
 
-def stream_current_status_counts(order_stream: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
+def stream_current_status_counts(order_stream: DataFrame, out_dir: str, checkpoint_dir: str,
+                                 state_partitions: int | None = None) -> DataFrame:
     """Orders and revenue per latest status, each order id counted once under its newest row.
 
     The newest row per order id (latest loaded_at, then greatest status, then
@@ -83,7 +100,7 @@ def stream_current_status_counts(order_stream: DataFrame, out_dir: str, checkpoi
     # state holds only those columns per order id.
     kept = ["order_id", "loaded_at", "status", "net_revenue"]
     newest = latest_per_order(order_stream, ["loaded_at", "status", "net_revenue"], kept)
-    _run_updates(newest, out_dir, checkpoint_dir)
+    _run_updates(newest, out_dir, checkpoint_dir, state_partitions)
     current = latest_updates(order_stream.sparkSession, out_dir, ["order_id"], ["status", "net_revenue"])
     return current.groupBy("status").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("net_revenue").cast(MONEY_TOTAL).alias("revenue")
