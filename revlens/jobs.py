@@ -421,3 +421,11 @@ def sql_analysis_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every figure of the one-page dashboard from one scan, as (panel, item, metric, value, text)."""
     return dashboard.dashboard_snapshot(_orders(spark, data_dir), output_dir(spark, data_dir, "dashboard"))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_arrivals(_orders(spark, data_dir), threshold_days=30)
+
+
+def feed_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_reloads(read_feed(spark, data_dir))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import duckdb_round_div_decimal as rdd
+from ..functions.numeric import duckdb_round_div as rd
 from ..functions.numeric import round_div
 from ..schema import ORDER_TABLE_COLUMNS, REQUIRED_COLUMNS
 
@@ -220,3 +221,30 @@ SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY {_TIE_ORDER}) AS rn
   FROM order_facts) WHERE rn = 1
 """
+
+
+def late_arrivals(orders: DataFrame, threshold_days: int = 30) -> DataFrame:
+    """Per order month: rows, rows loaded more than ``threshold_days`` after their order date,
+    their share in percent (2 places) and the longest lag in days.
+
+    Late rows change months that reports already showed, so this tells how far
+    back a refresh has to look. One aggregate, no shuffle of rows.
+    """
+    lag = F.datediff(F.to_date("loaded_at"), F.col("order_date"))
+    late = F.coalesce(lag > threshold_days, F.lit(False))
+    per_month = orders.groupBy(F.date_format("order_date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(late).alias("late_rows"),
+        F.max(lag).cast("int").alias("max_lag_days"),
+    )
+    return per_month.withColumn("late_pct", round_div(F.col("late_rows") * 100, F.col("rows"), 2).cast("double"))
+
+
+LATE_ARRIVALS_SQL = f"""
+SELECT strftime(order_date, '%Y-%m') AS month, count(*) AS rows,
+       count(*) FILTER (WHERE date_diff('day', order_date, CAST(loaded_at AS DATE)) > 30) AS late_rows,
+       CAST(max(date_diff('day', order_date, CAST(loaded_at AS DATE))) AS INTEGER) AS max_lag_days,
+       {rd("count(*) FILTER (WHERE date_diff('day', order_date, CAST(loaded_at AS DATE)) > 30) * 100", 'count(*)', 2)}
+         AS late_pct
+FROM order_facts GROUP BY 1
+"""

@@ -275,3 +275,27 @@ SELECT file_name, loaded_at, count(*) AS lines, count(*) FILTER (WHERE valid) AS
        count(*) FILTER (WHERE NOT valid) AS invalid_lines, min(line_no) AS first_line, max(line_no) AS last_line
 FROM ({FEED_CHECKED_SQL}) GROUP BY file_name, loaded_at
 """
+
+
+def feed_reloads(feed: DataFrame) -> DataFrame:
+    """Per feed file: how many times it was loaded, lines per load, and the first and last load.
+
+    A file loaded twice at once shows as lines above one load's worth; a file
+    re-sent later shows as more than one load. One aggregate over the feed.
+    """
+    per_load = feed.groupBy("file_name", "loaded_at").agg(F.count(F.lit(1)).alias("lines"))
+    return per_load.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("loads"),
+        F.sum("lines").alias("lines"),
+        F.max("lines").alias("max_lines_per_load"),
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"),
+    )
+
+
+FEED_RELOADS_SQL = """
+WITH l AS (SELECT file_name, loaded_at, count(*) AS lines FROM order_feed GROUP BY 1, 2)
+SELECT file_name, count(*) AS loads, sum(lines) AS lines, max(lines) AS max_lines_per_load,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM l GROUP BY file_name
+"""

@@ -221,6 +221,7 @@ def test_feed_jobs_match_duckdb(spark, sf001):
 
     compare(jobs.load_order_feed(spark, sf001), feed.LOAD_ORDER_FEED_SQL, sf001)
     compare(jobs.feed_load_report(spark, sf001), feed.FEED_LOAD_REPORT_SQL, sf001)
+    compare(jobs.feed_reloads(spark, sf001), feed.FEED_RELOADS_SQL, sf001)
 
 
 def test_generated_orders_export_the_expected_shapes(spark, sf0001):

@@ -26,6 +26,7 @@ CASES = [
     ("financial_consistency_check", quality.FINANCIAL_CONSISTENCY_CHECK_SQL),
     ("domain_conformance", quality.DOMAIN_CONFORMANCE_SQL),
     ("deduplicate_orders", quality.DEDUPLICATE_ORDERS_SQL),
+    ("late_arrivals", quality.LATE_ARRIVALS_SQL),
 ]
 
 
