@@ -424,8 +424,10 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order month: rows loaded more than 30 days late, their share and the longest lag."""
     return quality.late_arrivals(_orders(spark, data_dir), threshold_days=30)
 
 
 def feed_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed file: loads, lines, lines per load, and the first and last load time."""
     return feed.feed_reloads(read_feed(spark, data_dir))
