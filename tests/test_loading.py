@@ -240,3 +240,28 @@ def test_generated_orders_export_the_expected_shapes(spark, sf0001):
         "05_sales_rep_performance": reps, "06_monthly_trend": 36, "07_channel_analysis": 4,
         "08_order_status_summary": 4, "09_quarterly_growth": 12, "10_high_value_orders": 20,
     }
+
+
+def test_failed_replacement_keeps_old_contents(spark, sf0001):
+    import pytest
+
+    orders = read_orders(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="tables-fail-")
+    tables.replace_orders_table(orders, "orders_atomic_test", root)
+    # A replacement whose computation fails while writing (division by zero under ANSI mode).
+    broken = orders.withColumn("quantity", (F.col("quantity") / F.lit(0)).cast("int"))
+    spark.conf.set("spark.sql.ansi.enabled", "true")
+    with pytest.raises(Exception):
+        tables.replace_orders_table(broken, "orders_atomic_test", root)
+    back = spark.table("orders_atomic_test")
+    assert back.exceptAll(orders).count() == 0 and orders.exceptAll(back).count() == 0
+
+
+def test_partitioned_rewrite_replaces_earlier_output(spark, sf0001):
+    orders = read_orders(spark, sf0001)
+    path = tempfile.mkdtemp(prefix="parts-again-") + "/orders"
+    tables.write_partitioned_orders(orders, path)
+    only_2023 = orders.filter(F.year("order_date") == 2023)
+    back = tables.write_partitioned_orders(only_2023, path)
+    expected = only_2023.withColumn("order_year", F.year("order_date"))
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
