@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from revlens.operators import explore, growth, kpis, reports
 from revlens.plans import rollup
@@ -72,3 +73,23 @@ def test_written_suite_and_catalog(spark, sf001):
     assert catalog["01_revenue_by_year"] == counts["Q1"] and catalog["04_top10_products"] == counts["Q5"]
     above = orders.filter("net_revenue > 50000").count()
     assert catalog["10_high_value_orders"] == min(20, above)
+
+
+def test_catalog_csv_round_trips_text(spark, sf001):
+    import tempfile
+
+    from pyspark.sql import types as T
+
+    from revlens.plans import exports
+    from revlens.sources.csv import read_csv
+
+    orders = read_orders(spark, sf001)
+    out = tempfile.mkdtemp(prefix="catalog-")
+    exports.export_query_catalog(orders, out)
+    expected = exports._high_value_raw(orders)
+    back = read_csv(spark, f"{out}/10_high_value_orders", expected.schema)
+    _same(back, expected)
+    top = reports.top_products(orders, k=10).select("product", "category", "orders", "revenue", "profit")
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in top.schema.fields])
+    _same(read_csv(spark, f"{out}/04_top10_products", schema), top)
+    assert orders.filter(F.col("product").contains(",") | F.col("product").contains('"')).count() > 0
