@@ -53,9 +53,32 @@ def test_order_streams_match_batch_after_a_restart(spark, sf0001):
 def test_feed_stream_matches_batch_load(spark, sf0001):
     rows = read_feed(spark, sf0001)
     root = tempfile.mkdtemp(prefix="stream-feed-")
-    days = sorted(r[0] for r in rows.select(F.to_date("loaded_at")).distinct().collect())
-    _land(rows, f"{root}/landing", F.to_date("loaded_at"), days)
+    week = F.date_trunc("week", "loaded_at")
+    weeks = sorted(r[0] for r in rows.select(week).distinct().collect())
+    _land(rows, f"{root}/landing", week, weeks)
     got = feed_ingest.ingest_feed(_stream(spark, f"{root}/landing", FEED_SCHEMA), f"{root}/out", f"{root}/ck")
     _same(got, feed.valid_rows(feed.parse_feed(rows)))
     quarantined = feed_ingest.read_ingest_quarantine(spark, f"{root}/out")
     assert quarantined.count() + got.count() == rows.count()
+
+
+def test_replayed_batch_is_written_once(spark, sf0001):
+    import os
+
+    rows = read_feed(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="stream-replay-")
+    week = F.date_trunc("week", "loaded_at")
+    weeks = sorted(r[0] for r in rows.select(week).distinct().collect())
+    _land(rows, f"{root}/landing", week, weeks)
+    first = feed_ingest.ingest_feed(_stream(spark, f"{root}/landing", FEED_SCHEMA), f"{root}/out", f"{root}/ck")
+    expected = first.count()
+    # Made-up stop: the last batch's output exists but its commit marker does not, as after a
+    # crash between the write and the commit. The restart replays that batch under the same id.
+    commits = f"{root}/ck/commits"
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+    again = feed_ingest.ingest_feed(_stream(spark, f"{root}/landing", FEED_SCHEMA), f"{root}/out", f"{root}/ck")
+    assert again.count() == expected
+    _same(again, feed.valid_rows(feed.parse_feed(rows)))
