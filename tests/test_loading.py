@@ -265,3 +265,11 @@ def test_partitioned_rewrite_replaces_earlier_output(spark, sf0001):
     back = tables.write_partitioned_orders(only_2023, path)
     expected = only_2023.withColumn("order_year", F.year("order_date"))
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+
+
+def test_spread_only_when_the_scan_is_narrow(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert feed.spread(narrow).rdd.getNumPartitions() == cores
+    wide = spark.range(1000).repartition(cores * 2)
+    assert feed.spread(wide).rdd.getNumPartitions() == cores * 2
