@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import packing, quality_rules, sharding, token_counts
+from . import classifier, decontaminate, html_wrappers, packing, quality_rules, sharding, simhash, token_counts
 from .common import checkpointed, table, tokenizer_path
 
 #: The byte-level BPE that counts and packs tokens.
@@ -43,3 +43,34 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "probability"
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest id of its group of near duplicates."""
+    found = simhash.near_duplicates(table(spark, data_dir, "documents"), shingle_words=3, errors=2)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and the edits between the two."""
+    return decontaminate.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def _held_out() -> Column:
+    """The third of the documents that no label is learnt from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table(spark, data_dir, "labels").filter(~_held_out())
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of good quality, learnt from the labels that aren't held out."""
+    scored = classifier.score_quality(table(spark, data_dir, "documents"), training_labels(spark, data_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_wrappers.extract_text(table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
