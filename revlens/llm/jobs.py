@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import classifier, decontaminate, html_wrappers, packing, quality_rules, sharding, simhash, token_counts
+from . import (
+    classifier,
+    decontaminate,
+    html_wrappers,
+    packing,
+    quality_rules,
+    sharding,
+    simhash,
+    substring_repeats,
+    token_counts,
+    window_repeats,
+)
 from .common import checkpointed, table, tokenizer_path
 
 #: The byte-level BPE that counts and packs tokens.
@@ -74,3 +85,21 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return html_wrappers.extract_text(table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def text_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without 100-byte strings that occurred earlier."""
+    cleaned = substring_repeats.remove_repeated_strings(table(spark, data_dir, "documents").select("doc_id", "text"), length=100)
+    return cleaned.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["length"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def words_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without passages of 35 words that stand elsewhere too."""
+    cleaned = window_repeats.remove_repeated_windows(table(spark, data_dir, "documents"), width=35)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
