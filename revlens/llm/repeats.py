@@ -26,6 +26,19 @@ from pyspark.sql import functions as F
 SHARD_BYTES = 4_000_000
 
 
+#: Bits of a packed place that hold the number of windows; longer runs are split.
+WINDOW_BITS = 22
+
+
+def packed(starts: np.ndarray, windows: np.ndarray, again: np.ndarray) -> np.ndarray:
+    """Start, number of windows and the ``again`` flag of runs in one number each, as most of the shuffled rows hold little else."""
+    return (starts << (WINDOW_BITS + 1)) | ((windows - 1) << 1) | again
+
+
+def unpacked(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return places >> (WINDOW_BITS + 1), ((places >> 1) & ((1 << WINDOW_BITS) - 1)) + 1
+
+
 @dataclass
 class Run:
     """Windows of one text that start at ``start`` and the following places."""
@@ -46,6 +59,8 @@ Marks = tuple[np.ndarray, np.ndarray, np.ndarray]
 def runs_of(keys: np.ndarray, again: np.ndarray) -> Runs:
     """The runs of equal keys. ``again`` marks windows that may have an equal one in their run."""
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, np.int64)
+    if len(keys) > 1 << WINDOW_BITS:
+        first = np.union1d(first, np.arange(0, len(keys), 1 << WINDOW_BITS))
     return keys[first], first, np.diff(np.append(first, len(keys))), np.logical_or.reduceat(again, first) if len(first) else again
 
 
@@ -100,30 +115,24 @@ def find_repeats(
         for batch in batches:
             found = [cut(text.as_py() or "") for text in batch.column(1)]
             n = [len(f[0]) for f in found]
-            keys, starts, windows = (np.concatenate([f[k] for f in found] or [np.empty(0)]) for k in range(3))
-            again = np.concatenate([f[3] for f in found] or [np.empty(0)]).astype(bool)
+            keys, starts, windows, again = (np.concatenate([f[k] for f in found] or [np.empty(0)]) for k in range(4))
+            places = packed(starts.astype(np.int64), windows.astype(np.int64), again.astype(np.int64))
+            rows = np.repeat(batch.column(0).to_numpy(), n).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(keys.astype(np.uint64).view(np.int64)),
-                    pa.array(np.repeat(batch.column(0).to_numpy(), n).astype(np.int64)),
-                    pa.array(starts.astype(np.int64)),
-                    pa.array(windows.astype(np.int64)),
-                    pa.array(again),
-                ],
-                ["key", "row", "start", "windows", "again"],
+                [pa.array(keys.astype(np.uint64).view(np.int64)), pa.array(rows), pa.array(places)], ["key", "row", "place"]
             )
 
     def filled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 own = batch.column(3)[k].values
-                keys, starts, windows = (own.field(c) for c in range(3))
+                keys, places = own.field(0), own.field(1)
                 n = len(own)
-                content = contents(batch.column(2)[k].as_py() or "", starts.to_numpy(), windows.to_numpy())
+                content = contents(batch.column(2)[k].as_py() or "", *unpacked(places.to_numpy()))
                 same = lambda c: pa.array([batch.column(c)[k].as_py()] * n, pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [keys, pa.array(content, pa.binary()), same(1), same(0), starts, windows],
-                    ["key", "content", "doc_id", "row", "start", "windows"],
+                    [keys, pa.array(content, pa.binary()), same(1), same(0), places],
+                    ["key", "content", "doc_id", "row", "place"],
                 )
 
     def judged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +148,8 @@ def find_repeats(
             )
 
         for batch in batches:
-            for key, content, doc_id, row_, start, windows in zip(*(c.to_pylist() for c in batch.columns)):
+            starts_, windows_ = (x.tolist() for x in unpacked(batch.column(4).to_numpy()))
+            for key, content, doc_id, row_, start, windows in zip(*(c.to_pylist() for c in batch.columns[:4]), starts_, windows_):
                 if key == last_key and content == shard[-1].content:
                     shard[-1].repeated = True
                     copies.append((row_, start, windows))
@@ -159,18 +169,18 @@ def find_repeats(
     # Every step takes all columns, so that Spark sees one shuffle of the texts and reuses it.
     others = [c for c in docs.columns if c not in (row, "text", "doc_id")]
     cut_rows = docs.select(row, "text", "doc_id", *others).mapInArrow(
-        cuts, "key long, row long, start long, windows long, again boolean"
+        cuts, "key long, row long, place long"
     )
     often = F.count("*").over(Window.partitionBy("key")) > 1
-    hits = cut_rows.withColumn("often", often).filter("often OR again").groupBy("row").agg(F.collect_list(F.struct("key", "start", "windows")).alias("runs"))
+    hits = cut_rows.withColumn("often", often).filter("often OR place % 2 = 1").groupBy("row").agg(F.collect_list(F.struct("key", "place")).alias("runs"))
     content = (
         docs.join(hits.withColumnRenamed("row", row).withColumnRenamed("runs", runs), row)
         .select(row, F.col("doc_id").cast("long"), "text", runs, *others)
-        .mapInArrow(filled, "key long, content binary, doc_id long, row long, start long, windows long")
+        .mapInArrow(filled, "key long, content binary, doc_id long, row long, place long")
     )
     marks = (
         content.repartition("key")
-        .sortWithinPartitions("key", "content", "doc_id", "row", "start")
+        .sortWithinPartitions("key", "content", "doc_id", "row", "place")
         .mapInArrow(judged, "row long, start long, windows long")
     )
     return marks.groupBy(F.col("row").alias(row)).agg(F.collect_list(F.struct("start", "windows")).alias("marks"))
