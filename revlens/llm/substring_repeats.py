@@ -67,6 +67,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     id are taken as different documents in the order in which they are read.
     """
     row = "row" + "_" * max(map(len, docs.columns))
+    found = "marks" + row
     rows = numbered_rows(docs, row)
 
     def contents(text: str, starts: np.ndarray, windows: np.ndarray) -> list[bytes]:
@@ -76,7 +77,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed = [], []
-            for text, marks in zip(batch.column("text"), batch.column("marks")):
+            for text, marks in zip(batch.column("text"), batch.column(found)):
                 data = (text.as_py() or "").encode()
                 starts, windows = marks_of(marks)
                 gone = covered(len(data), starts, windows, length)
@@ -89,7 +90,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     names = docs.columns
     marks = find_repeats(rows, row, lambda text: _cut(text, length), contents, lambda runs: _compare(runs, length), mark_first=False)
     schema = docs.select("*", F.lit(b"").alias("kept"), F.expr("array(struct(0L AS start, 0L AS length))").alias("removed")).schema
-    return rows.join(marks, row, "left").select(*names, "marks").mapInArrow(clean, schema)
+    return rows.join(marks.withColumnRenamed("marks", found), row, "left").select(*names, found).mapInArrow(clean, schema)
 
 
 def with_repeats_removed(docs: DataFrame, length: int = 100) -> DataFrame:
