@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ..functions.dates import month_text, year_text
 from ..functions.numeric import duckdb_round_div as rd
@@ -115,7 +116,7 @@ def quarter_year_pivot(orders: DataFrame, years: Sequence[int] | None = (2022, 2
         years = [int(y) for y in years]
         lo = F.make_date(F.lit(min(years)), F.lit(1), F.lit(1))
         hi = F.make_date(F.lit(max(years) + 1), F.lit(1), F.lit(1))
-        dated = dated.filter((F.col("order_date") >= lo) & (F.col("order_date") < hi))
+        dated = dated.filter((F.col("order_date") >= lo) & (F.col("order_date") < hi) & F.year("order_date").isin(years))
     grouped = dated.withColumn("year", year_text("order_date")).groupBy(
         F.quarter("order_date").cast("int").alias("quarter")
     )
@@ -142,6 +143,23 @@ FROM order_facts WHERE status = 'Completed' AND year(order_date) IN ({listed}) G
 QUARTER_YEAR_PIVOT_SQL = _quarter_year_sql((2022, 2023, 2024))
 
 
+def in_millions(pivoted: DataFrame) -> DataFrame:
+    """Pivoted sums (after a first column of keys) in millions, 0 for missing ones.
+
+    Column names don't tell upper from lower case, so of names that differ only by
+    case all but the first get a number.
+    """
+    key, *names = pivoted.columns
+    seen: dict[str, int] = {}
+    plain = pivoted.toDF(key, *(f"_{i}" for i in range(len(names))))
+    cells = []
+    for i, name in enumerate(names):
+        n = seen[name.lower()] = seen.get(name.lower(), 0) + 1
+        label = name if n == 1 else f"{name} ({n})"
+        cells.append(F.coalesce(F.col(f"_{i}").cast("double") / F.lit(1e6), F.lit(0.0)).alias(label))
+    return plain.select(key, *cells)
+
+
 def channel_category_pivot(orders: DataFrame, categories: Sequence[str] | None = None) -> DataFrame:
     """Completed revenue in millions, one row per channel and one column per category.
 
@@ -152,12 +170,7 @@ def channel_category_pivot(orders: DataFrame, categories: Sequence[str] | None =
     pivoted = (grouped.pivot("category", list(categories)) if categories else grouped.pivot("category")).agg(
         F.sum("net_revenue")
     )
-    cells = [
-        F.coalesce(F.col(f"`{c}`").cast("double") / F.lit(1e6), F.lit(0.0)).alias(c)
-        for c in pivoted.columns
-        if c != "channel"
-    ]
-    return pivoted.select("channel", *cells)
+    return in_millions(pivoted)
 
 
 # --- distributions --------------------------------------------------------------
@@ -183,6 +196,8 @@ def _box_values(orders: DataFrame, value, by: str, scale: int | None) -> tuple[D
     1/8) are exact and a value on a fence compares as equal.
     """
     val, default_scale = _value_column(value)
+    if isinstance(value, str) and isinstance(orders.schema[value].dataType, DecimalType):
+        default_scale = orders.schema[value].dataType.scale
     scale = default_scale if scale is None else scale
     rows = completed_orders(orders).select(
         F.col(by).cast("string").alias("grp"), "order_id", val.alias("value")

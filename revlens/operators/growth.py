@@ -242,8 +242,8 @@ def metric_leaders(orders: DataFrame) -> DataFrame:
         F.count("days_to_ship").alias("days_n"),
     )
     def ratio(n, d):
-        # Exact enough to order members: 6 fraction digits of a decimal quotient.
-        return exact(n) / F.when(d != 0, exact(d))
+        # Means of up to a million rows that differ do so within these digits.
+        return round_div(n, d, 12)
 
     metrics = [
         ("category", "avg_order_value", ratio(F.col("revenue"), F.col("rows")),

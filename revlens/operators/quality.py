@@ -69,7 +69,7 @@ def financial_consistency_check(orders: DataFrame) -> DataFrame:
         "gross": gross != q * price,
         "net": net != expected_net_wide,
         "profit": profit != net - cogs,
-        "margin": margin != expected_margin_wide,
+        "margin": profit.isNotNull() & (margin != expected_margin_wide),
     }
     # A comparison with a NULL operand is NULL, which coalesces to "not broken".
     flags = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(rule)) for rule, cond in broken.items()])
@@ -86,7 +86,7 @@ UNION ALL
 SELECT order_id, loaded_at, 'profit' FROM order_facts WHERE profit <> net_revenue - cogs
 UNION ALL
 SELECT order_id, loaded_at, 'margin' FROM order_facts
-WHERE profit_margin <> CASE WHEN net_revenue = 0 THEN 0
+WHERE profit IS NOT NULL AND profit_margin <> CASE WHEN net_revenue = 0 THEN 0
       ELSE CAST({rdd('profit', 'net_revenue', 4)} AS DECIMAL(9,4)) END
 """
 
@@ -103,6 +103,12 @@ DOMAIN_RULES = [
 ]
 
 
+def _one_row_each(names: DataFrame) -> DataFrame:
+    """The least row of each name in the first column."""
+    name, *others = names.columns
+    return names.groupBy(name).agg(F.min(F.struct(*others)).alias("row")).select(name, "row.*") if others else names.distinct()
+
+
 def domain_conformance(
     orders: DataFrame,
     territories: DataFrame,
@@ -112,17 +118,16 @@ def domain_conformance(
 ) -> DataFrame:
     """Nine rows: order rows whose names, prices or discounts break the domain tables.
 
-    The four domain tables are fixed lists (tens of rows) that do not
-    grow with the orders, so each is broadcast and the check stays one scan of
-    the orders with no shuffle of them. Matches are exact; a NULL value breaks
-    no rule.
+    The domain tables are short lists, which Spark broadcasts by their file size, so the
+    check is one scan of the orders. Matches are exact; a NULL value breaks no rule. Of a
+    name that a domain table repeats one row counts, so no order is counted twice.
     """
-    regions = F.broadcast(territories.select(F.col("region").alias("_t_region")).distinct())
-    countries = F.broadcast(
+    regions = territories.select(F.col("region").alias("_t_region")).distinct()
+    countries = _one_row_each(
         territories.select(F.col("country").alias("_t_country"), F.col("region").alias("_t_country_region"))
     )
-    reps = F.broadcast(rep_roster.select(F.col("sales_rep").alias("_r_rep")))
-    products = F.broadcast(
+    reps = _one_row_each(rep_roster.select(F.col("sales_rep").alias("_r_rep")))
+    products = _one_row_each(
         product_catalog.select(
             F.col("product").alias("_p_product"),
             F.col("category").alias("_p_category"),
@@ -130,7 +135,7 @@ def domain_conformance(
             "price_max",
         )
     )
-    channels = F.broadcast(
+    channels = _one_row_each(
         channel_terms.select(F.col("channel").alias("_c_channel"), "discount_min", "discount_max")
     )
     rows = orders.select("region", "country", "sales_rep", "product", "category", "channel", "unit_price", "discount")

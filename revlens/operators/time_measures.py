@@ -122,16 +122,23 @@ class DailySeries:
         ps = period_start("date", grain)
         return (
             self.days.groupBy(*self.by, ps.alias("period_start"))
-            .agg(F.sum("day_revenue").cast(MONEY_TOTAL).alias("revenue"))
+            .agg(F.sum("day_revenue").cast(MONEY_TOTAL).alias("revenue"), F.max("date").alias("last_day"))
             .withColumn("period_end", period_end("period_start", grain))
         )
 
     def at_period_end(self, grain: str, daily_columns: Sequence[str]) -> DataFrame:
-        """Periods joined with the daily running sums on their last day."""
+        """Periods joined with the daily running sums on their last day within the calendar."""
         periods = self.periods(grain)
-        running = self.with_running().select(*self.by, F.col("date").alias("period_end"), *daily_columns)
-        keys = [*self.by, "period_end"]
-        return periods.join(running, keys, "left")
+        running = self.with_running().select(*self.by, F.col("date").alias("last_day"), *daily_columns)
+        return self.matched(periods, running, "last_day")
+
+    def matched(self, left: DataFrame, right: DataFrame, date: str) -> DataFrame:
+        """``left`` with the columns of ``right`` for the same member, NULL ones too, and ``date``."""
+        keys = [*self.by, date]
+        right = right.select(*(F.col(k).alias(f"_r_{k}") for k in keys), *(c for c in right.columns if c not in keys))
+        same = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in self.by]
+        joined = left.join(right, [*same, F.col(date) == F.col(f"_r_{date}")], "left")
+        return joined.drop(*(f"_r_{k}" for k in keys))
 
     def finish(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
         return df.filter(_output_period_filter(self.filters)).select(*self.by, "period_start", *columns)
@@ -150,8 +157,7 @@ def revenue_prior_year(orders: DataFrame, grain: str = "month", by=None, filters
         *series.by, F.col("period_start").alias("_py_start"), F.col("revenue").alias("_py_revenue")
     )
     cur = periods.withColumn("_py_start", F.add_months("period_start", -12))
-    keys = [*series.by, "_py_start"]
-    joined = cur.join(prior, keys, "left").join(F.broadcast(series.calendar_start), how="left")
+    joined = series.matched(cur, prior, "_py_start").join(F.broadcast(series.calendar_start), how="left")
     revenue_py = F.when(F.col("_py_start") < F.col("_cal_start"), F.lit(None).cast(MONEY_TOTAL)).otherwise(
         F.coalesce(F.col("_py_revenue"), _zero())
     )
@@ -205,11 +211,11 @@ def rolling_3m_revenue(orders: DataFrame, grain: str = "month", by=None, filters
     """
     series = DailySeries(orders, by, filters, start, end)
     df = series.at_period_end(grain, ["running_total"])
-    df = df.withColumn("_before", F.date_sub(rolling_window_start(F.col("period_end")), 1))
+    df = df.withColumn("_before", F.date_sub(rolling_window_start(F.col("last_day")), 1))
     before = series.with_running().select(
         *series.by, F.col("date").alias("_before"), F.col("running_total").alias("_running_before")
     )
-    df = df.join(before, [*series.by, "_before"], "left")
+    df = series.matched(df, before, "_before")
     rolling = (F.col("running_total") - F.coalesce(F.col("_running_before"), _zero())).cast(MONEY_TOTAL)
     return series.finish(df.withColumn("rolling_3m", rolling), ["revenue", "rolling_3m"])
 

@@ -53,11 +53,15 @@ ORDER = {
 
 
 def ordered(df: DataFrame, report: str | None) -> DataFrame:
-    """``df`` in one partition, sorted by the presentation order of ``report``."""
-    one = df.coalesce(1)
+    """``df`` in one partition, sorted by the presentation order of ``report``.
+
+    Reports with such an order have few rows; the work before them keeps its own
+    partitions. Results without one may grow with the orders and stay as they come.
+    """
     spec = ORDER.get(report or "")
     if not spec:
-        return one
+        return df
+    one = df.repartition(1)
     if report == "discount_tier_impact":
         return one.sortWithinPartitions(reports.discount_tier_rank(F.col("discount_tier")))
     cols = [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last() for c, desc in spec if c in df.columns]
@@ -69,7 +73,7 @@ def write_parquet(df: DataFrame, path: str) -> None:
 
 
 def write_counted(df: DataFrame, path: str, writer: Writer, report: str | None = None) -> int:
-    """Write ``df`` as one file in presentation order and return the number of rows written."""
+    """Write ``df``, a report as one file in presentation order, and return the number of rows written."""
     obs = Observation()
     writer(ordered(df, report).observe(obs, F.count(F.lit(1)).alias("rows")), path)
     return int(obs.get["rows"])

@@ -7,25 +7,21 @@ the greatest status text, then the greatest net revenue. The merge is a
 one at a time gives the same table as applying them all at once, and applying
 a drop twice changes nothing.
 
-The table is partitioned by order month, and a run rewrites only the months
-it touches: those of the incoming rows and those holding earlier rows of the
-same order ids (found by a semi-join on two columns of the table). Untouched
-months are never read in full or rewritten, so a daily drop costs in
-proportion to the months it reaches, not to the table.
+The table is partitioned by order month, and a run writes only the months it
+touches: those of the incoming rows and those holding earlier rows of the same
+order ids. Other months are never read in full or rewritten.
 
 State lives under one folder:
 
-* ``table/``           the merged order table, one folder per order month;
-* ``staging/v=<k>``    the merged touched months of run k;
-* ``quarantine/v=<k>`` invalid lines of the drops applied in run k;
-* ``applied/``         one row per (file_name, loaded_at) load applied, with
-                       the run that applied it; run 0 marks the seeded table.
-
-A run stages its months, installs them with a dynamic partition overwrite
-(only the staged months are replaced) and only then appends its loads to
-``applied``. A run stopped at any point leaves ``applied`` without its loads,
-so the rerun recomputes the same months from the table as it then is; the
-reduction is idempotent, so the result is the same as without the stop.
+* ``table/attempt=<k>`` the months that attempt k merged;
+* ``months/``           one row per (attempt, month) that took effect;
+* ``quarantine/v=<k>``  invalid lines of the drops applied in run k;
+* ``applied/``          one row per (file_name, loaded_at) load applied, with its run.
+
+Nothing is overwritten or removed. A month's rows are those of its latest attempt in
+``months``, and an attempt is entered there only once all its files are written, so a run
+stopped at any point leaves the table as it was before or after. Loads enter ``applied``
+last; if they are missing there, the next run merges them again, which changes nothing.
 """
 
 from __future__ import annotations
@@ -37,12 +33,12 @@ from pyspark.sql import types as T
 from ..functions.dates import month_text
 from ..operators.quality import latest_per_order
 from ..schema import ORDER_SCHEMA, ORDER_TABLE_COLUMNS
+from ..session import run_id
 from ..sources.feed import parse_feed, quarantine_rows, valid_rows
 
 TIE_ORDER = ["loaded_at", "line_no", "status", "net_revenue"]
 _STORED_COLUMNS = ORDER_TABLE_COLUMNS + ["line_no"]
 PARTITION = "order_month"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 STORED_SCHEMA = T.StructType(
     ORDER_SCHEMA.fields
     + [T.StructField("line_no", T.LongType()), T.StructField(PARTITION, T.StringType())]
@@ -59,14 +55,6 @@ def _with_month(rows: DataFrame) -> DataFrame:
     return rows.select(*_STORED_COLUMNS).withColumn(PARTITION, month_text("order_date"))
 
 
-def _write_months(rows: DataFrame, path: str, dynamic: bool) -> None:
-    # A rebalance lets adaptive execution split a month holding most rows across writers.
-    writer = rows.hint("rebalance", PARTITION).write.mode("overwrite").partitionBy(PARTITION)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
-
-
 def _month_condition(months: list[str | None]) -> Column:
     named = [m for m in months if m is not None]
     cond = F.col(PARTITION).isin(named) if named else F.lit(False)
@@ -76,64 +64,85 @@ def _month_condition(months: list[str | None]) -> Column:
 APPLIED_SCHEMA = "file_name string, loaded_at timestamp_ntz, version int"
 
 
+MONTHS_SCHEMA = f"attempt string, {PARTITION} string"
+
+
 class OrderTableState:
-    """The merged order table and its run log under ``state_dir``."""
+    """The merged order table and its logs under ``state_dir``."""
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.root = state_dir.rstrip("/")
         self.table_path = f"{self.root}/table"
+        self.months_path = f"{self.root}/months"
         self.applied_path = f"{self.root}/applied"
-        # The run log always exists (created empty once), so no read probes a missing path.
+        # The logs always exist (created empty once), so no read probes a missing path.
+        spark.createDataFrame([], MONTHS_SCHEMA).write.mode("ignore").parquet(self.months_path)
         spark.createDataFrame([], APPLIED_SCHEMA).write.mode("ignore").parquet(self.applied_path)
 
+    def _latest(self) -> dict[str, list[str | None]]:
+        """The months that each attempt still holds. One row per month: metadata, not data."""
+        log = self.spark.read.schema(MONTHS_SCHEMA).parquet(self.months_path)
+        held: dict[str, list[str | None]] = {}
+        for month, attempt in log.groupBy(PARTITION).agg(F.max("attempt")).collect():
+            held.setdefault(attempt, []).append(month)
+        return held
+
     def table(self) -> DataFrame:
-        return self.spark.read.schema(STORED_SCHEMA).parquet(self.table_path)
+        held = self._latest()
+        if not held:
+            return self.spark.createDataFrame([], STORED_SCHEMA)
+        schema = T.StructType([*STORED_SCHEMA.fields, T.StructField("attempt", T.StringType())])
+        current = F.lit(False)
+        for attempt, months in held.items():
+            current = current | ((F.col("attempt") == attempt) & _month_condition(months))
+        return self.spark.read.schema(schema).parquet(self.table_path).filter(current).drop("attempt")
 
     def applied(self) -> DataFrame:
         return self.spark.read.schema(APPLIED_SCHEMA).parquet(self.applied_path)
 
     def last_run(self) -> int:
-        # The run log holds one row per applied load: metadata, not data.
+        # One row per applied load: metadata, not data.
         return self.applied().agg(F.max("version")).first()[0] or 0
 
-    def seed(self, orders: DataFrame) -> None:
-        """Create the table from the seed rows once (a stopped seed is redone in full)."""
-        if not self.applied().filter(F.col("version") == 0).isEmpty():
+    def newer(self, orders: DataFrame) -> DataFrame:
+        """The latest row of each order that the table lacks or that beats the table's row."""
+        names = TIE_ORDER + [c for c in _STORED_COLUMNS if c not in TIE_ORDER]
+        stated = orders.select(*ORDER_TABLE_COLUMNS).withColumn("line_no", F.lit(0).cast("bigint"))
+        latest = latest_per_order(stated, TIE_ORDER, _STORED_COLUMNS)
+        held = self.table().select("order_id", F.struct(*names).alias("_held"))
+        beats = F.col("_held").isNull() | (F.struct(*names) > F.col("_held"))
+        return latest.join(held, "order_id", "left").filter(beats).select(*_STORED_COLUMNS)
+
+    def add(self, rows: DataFrame) -> None:
+        """Merge typed rows into the months they touch."""
+        incoming = _with_month(rows)
+        current = self.table()
+        ids = incoming.select("order_id").distinct()
+        moved = current.select("order_id", PARTITION).join(ids, "order_id", "left_semi").select(PARTITION)
+        # Touched months are partition keys: metadata for pruning, not data.
+        touched = [r[0] for r in incoming.select(PARTITION).union(moved).distinct().collect()]
+        if not touched:
             return
-        seed = orders.select(*ORDER_TABLE_COLUMNS).withColumn("line_no", F.lit(0).cast("bigint"))
-        _write_months(_with_month(latest_per_order(seed, TIE_ORDER, _STORED_COLUMNS)), self.table_path, dynamic=False)
-        marker = self.spark.createDataFrame([(None, None, 0)], APPLIED_SCHEMA)
-        marker.write.mode("append").parquet(self.applied_path)
+        merged = _with_month(merge_candidates(current.filter(_month_condition(touched)), incoming))
+        attempt = f"{int(max(self._latest(), default='0').split('-')[0]) + 1:010d}-{run_id()}"
+        # A rebalance lets adaptive execution split a month holding most rows across writers.
+        merged.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(f"{self.table_path}/attempt={attempt}")
+        done = self.spark.createDataFrame([(attempt, m) for m in touched], MONTHS_SCHEMA)
+        done.coalesce(1).write.mode("append").parquet(self.months_path)
 
     def pending_loads(self, feed: DataFrame) -> DataFrame:
-        done = self.applied().filter(F.col("version") > 0).select("file_name", "loaded_at")
+        done = self.applied().select("file_name", "loaded_at")
         return feed.select("file_name", "loaded_at").distinct().join(done, ["file_name", "loaded_at"], "left_anti")
 
     def merge(self, feed: DataFrame, loads: DataFrame, run: int) -> None:
-        """Stage and install the touched months for ``loads``; does not record them as applied."""
+        """Merge the feed lines of ``loads``; does not record them as applied."""
         pending = feed.join(loads, ["file_name", "loaded_at"], "left_semi")
         # The parsed drop feeds the quarantine, the touched months and the merge;
         # it is sized by the drop, not the table, so it is kept for this run.
         parsed = parse_feed(pending).persist()
         quarantine_rows(parsed).write.mode("overwrite").parquet(f"{self.root}/quarantine/v={run}")
-        incoming = _with_month(valid_rows(parsed).withColumn("line_no", F.col("line_no").cast("bigint")))
-        current = self.table()
-        ids = incoming.select("order_id").distinct()
-        touched_rows = current.select("order_id", PARTITION).join(ids, "order_id", "left_semi").select(PARTITION)
-        # Touched months are partition keys (a few per drop): metadata for pruning, not data.
-        touched = [r[0] for r in incoming.select(PARTITION).union(touched_rows).distinct().collect()]
-        months = _month_condition(touched)
-        merged = merge_candidates(current.filter(months), incoming)
-        staging = f"{self.root}/staging/v={run}"
-        _write_months(_with_month(merged), staging, dynamic=False)
-        staged = self.spark.read.schema(STORED_SCHEMA).parquet(staging)
-        _write_months(staged, self.table_path, dynamic=True)
-        written = {r[0] for r in staged.select(PARTITION).distinct().collect()}
-        for month in set(touched) - written:
-            # A touched month whose orders all moved to other months is emptied.
-            folder = f"{self.table_path}/{PARTITION}={_NULL_PARTITION if month is None else month}"
-            self.spark.createDataFrame([], STORED_SCHEMA).drop(PARTITION).write.mode("overwrite").parquet(folder)
+        self.add(valid_rows(parsed).withColumn("line_no", F.col("line_no").cast("bigint")))
         parsed.unpersist()
 
     def record(self, loads: DataFrame, run: int) -> None:
@@ -145,11 +154,11 @@ class OrderTableState:
 def refresh_orders_from_feed(orders: DataFrame, feed: DataFrame, state_dir: str) -> DataFrame:
     """Apply every feed load not yet applied to the order table kept under ``state_dir``.
 
-    ``orders`` seeds the table on the first run. Returns the current table
-    (the order columns, one row per order_id).
+    Rows of ``orders`` that are new or newer than the table's take part in every run. Returns
+    the current table (the order columns, one row per order_id).
     """
     state = OrderTableState(orders.sparkSession, state_dir)
-    state.seed(orders)
+    state.add(state.newer(orders))
     loads = state.pending_loads(feed).cache()
     if not loads.isEmpty():
         run = state.last_run() + 1
@@ -161,7 +170,7 @@ def refresh_orders_from_feed(orders: DataFrame, feed: DataFrame, state_dir: str)
 
 def applied_loads(spark: SparkSession, state_dir: str) -> DataFrame:
     """Every feed load applied so far: file_name, loaded_at and the run that applied it."""
-    return OrderTableState(spark, state_dir).applied().filter(F.col("version") > 0)
+    return OrderTableState(spark, state_dir).applied()
 
 
 def read_refresh_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_text
 from ..functions.numeric import money_sum, round_div, round_div_double
+from ..operators.explore import in_millions
 from ..operators.growth import leaderboard_positions
 from ..operators.reports import discount_tier
 from ..schema import COMPLETED, MONEY_TOTAL
@@ -91,7 +92,7 @@ def keep_rollup(orders: DataFrame, work_dir: str | None) -> DataFrame:
     """The rollup written under ``work_dir`` and read back (cutting the lineage), or cached."""
     if work_dir:
         path = f"{work_dir.rstrip('/')}/rollup"
-        order_rollup(orders).coalesce(1).write.mode("overwrite").parquet(path)
+        order_rollup(orders).write.mode("overwrite").parquet(path)
         return orders.sparkSession.read.parquet(path)
     return order_rollup(orders).cache()
 
@@ -205,12 +206,7 @@ def channel_category_pivot(rollup: DataFrame, categories: Sequence[str] | None =
     pivoted = (grouped.pivot("category", list(categories)) if categories else grouped.pivot("category")).agg(
         F.sum("net")
     )
-    cells = [
-        F.coalesce(F.col(f"`{c}`").cast("double") / F.lit(1e6), F.lit(0.0)).alias(c)
-        for c in pivoted.columns
-        if c != "channel"
-    ]
-    return pivoted.select("channel", *cells)
+    return in_millions(pivoted)
 
 
 def rep_leaderboard(rollup: DataFrame) -> DataFrame:

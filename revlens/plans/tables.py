@@ -47,19 +47,21 @@ def replace_orders_table(orders: DataFrame, name: str, location_root: str) -> Da
 
 
 PARTITION_COLUMNS = ["status", "order_year"]
+#: Folder value of an empty status, as partition folders would take it for NULL.
+EMPTY = "\u0001"
 
 
 def write_partitioned_orders(orders: DataFrame, path: str) -> DataFrame:
     """Write the orders split into folders by status and order year, replacing earlier output.
 
     ``order_year`` is the year of order_date (NULL folder when undated); the
-    status text is kept exactly (Hive-style folders cannot tell an empty
-    status from NULL, so an empty status reads back as NULL). A rebalance on the partition columns lets
+    status text is kept exactly. A rebalance on the partition columns lets
     adaptive execution split a hot (status, year) folder across several
     writers and merge small ones, so one value holding most rows does not
     become one task. Returns the written data read back.
     """
     with_year = typed_orders(orders).withColumn("order_year", F.year("order_date").cast("int"))
+    with_year = with_year.withColumn("status", F.when(F.col("status") == "", EMPTY).otherwise(F.col("status")))
     (
         with_year.hint("rebalance", *PARTITION_COLUMNS)
         .write.mode("overwrite")
@@ -72,4 +74,5 @@ def write_partitioned_orders(orders: DataFrame, path: str) -> DataFrame:
 def read_partitioned_orders(spark: SparkSession, path: str) -> DataFrame:
     """Read the partitioned layout back; filters on status or order_year prune folders."""
     schema = T.StructType(ORDER_SCHEMA.fields + [T.StructField("order_year", T.IntegerType())])
-    return spark.read.schema(schema).parquet(path).select(*ORDER_TABLE_COLUMNS, "order_year")
+    status = F.when(F.col("status") == EMPTY, "").otherwise(F.col("status"))
+    return spark.read.schema(schema).parquet(path).withColumn("status", status).select(*ORDER_TABLE_COLUMNS, "order_year")

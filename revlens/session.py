@@ -2,7 +2,7 @@
 
 Jobs that write intermediate or output tables put them under the folder the
 cluster names in ``spark.checkpoint.dir``. When that setting is absent the
-session's warehouse folder is used instead, never a machine-local temp folder.
+warehouse folder is used in local mode; on a cluster its absence is an error.
 """
 
 from __future__ import annotations
@@ -60,6 +60,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written intermediate tables and job state."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not spark.conf.get("spark.master", "local").startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         base = spark.conf.get("spark.sql.warehouse.dir") + "/_revlens"
     return base.rstrip("/")
 

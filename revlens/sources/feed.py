@@ -65,23 +65,6 @@ def _strict_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when the scan yields fewer partitions than cores.
-
-    Parsing is CPU-bound, and a drop often arrives as a few files whose row
-    groups cannot be split, which would leave one task doing all the work. A
-    round-robin repartition then costs one pass over the raw lines; when the
-    input already has enough partitions, as with many files, nothing changes.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except NotImplementedError:
-        # Sessions without RDD access (Spark Connect) keep the scan's own layout.
-        return df
-    return df.repartition(cores) if partitions < cores else df
-
-
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Every feed row with its typed order fields, ``reason`` (NULL when valid) and raw text.
 

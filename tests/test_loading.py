@@ -267,9 +267,24 @@ def test_partitioned_rewrite_replaces_earlier_output(spark, sf0001):
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
 
 
-def test_spread_only_when_the_scan_is_narrow(spark):
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert feed.spread(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(1000).repartition(cores * 2)
-    assert feed.spread(wide).rdd.getNumPartitions() == cores * 2
+def test_refresh_takes_new_order_rows_and_ignores_unfinished_attempts(spark, sf0001):
+    orders = read_orders(spark, sf0001)
+    no_feed = read_feed(spark, sf0001).limit(0)
+    older = orders.filter(F.col("loaded_at") < dt.datetime(2024, 1, 1))
+    state_dir = tempfile.mkdtemp(prefix="refresh-new-")
+    refresh.refresh_orders_from_feed(older, no_feed, state_dir)
+    # An attempt that was stopped while it wrote its files never entered the log of months.
+    state = refresh.OrderTableState(spark, state_dir)
+    state.table().limit(5).write.partitionBy(refresh.PARTITION).parquet(f"{state.table_path}/attempt=9999999999-stopped")
+    out = refresh.refresh_orders_from_feed(orders, no_feed, state_dir)
+    at_once = refresh.refresh_orders_from_feed(orders, no_feed, tempfile.mkdtemp(prefix="refresh-once-"))
+    assert out.count() == orders.select("order_id").distinct().count()
+    assert out.exceptAll(at_once).count() == 0 and at_once.exceptAll(out).count() == 0
+
+
+def test_partitioned_orders_tell_empty_from_null_status(spark, sf0001):
+    rows = read_orders(spark, sf0001).limit(6)
+    status = F.when(F.col("quantity") % 2 == 0, "").otherwise(F.lit(None).cast("string"))
+    orders = spark.createDataFrame(rows.withColumn("status", status).collect(), rows.schema)
+    back = tables.write_partitioned_orders(orders, tempfile.mkdtemp(prefix="parts-empty-") + "/orders").drop("order_year")
+    assert back.exceptAll(orders).count() == 0 and orders.exceptAll(back).count() == 0

@@ -6,9 +6,10 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from revlens import jobs
-from revlens.operators import measures, time_measures
+from revlens.operators import explore, measures, time_measures
 from revlens.schema import ORDER_SCHEMA
 
 from .oracle import compare
@@ -146,3 +147,33 @@ def test_time_measures_by_member_with_filters(spark):
     assert {r["period_start"]: r["revenue_py"] for r in sliced}[dt.date(2024, 1, 1)] == Decimal(100)
     run = time_measures.running_total_revenue(o, grain="year", by="region").collect()
     assert {(r["region"], r["period_start"].year): r["running_total"] for r in run}[("Boreal", 2024)] == Decimal(250)
+
+
+def test_time_measures_keep_a_null_member_and_an_unfinished_period(spark):
+    o = make_orders(spark, [(dt.date(2023, 3, 5), "A", "100", "Completed", None),
+                            (dt.date(2024, 3, 5), "A", "40", "Completed", None),
+                            (dt.date(2024, 3, 6), "A", "2", "Completed", "Boreal")])
+    end = dt.date(2024, 3, 20)
+
+    def last(measure):
+        rows = measure(o, by="region", start=dt.date(2023, 1, 1), end=end).collect()
+        return next(r for r in rows if r["region"] is None and r["period_start"] == dt.date(2024, 3, 1))
+
+    assert last(time_measures.revenue_prior_year)["revenue_py"] == Decimal("100")
+    assert last(time_measures.revenue_yoy_growth)["revenue_yoy_growth_pct"] == -60.0
+    assert last(time_measures.revenue_to_date)["revenue_ytd"] == Decimal("40")
+    assert last(time_measures.running_total_revenue)["running_total"] == Decimal("140")
+    assert last(time_measures.rolling_3m_revenue)["rolling_3m"] == Decimal("40")
+
+
+def test_pivots_with_a_year_gap_and_names_that_differ_by_case(spark):
+    o = make_orders(spark, [(dt.date(2022, 2, 1), "A", "100", "Completed"), (dt.date(2023, 8, 1), "A", "7", "Completed")])
+    assert [r["quarter"] for r in explore.quarter_year_pivot(o, (2022, 2024)).collect()] == [1]
+    both = o.union(o.withColumn("category", F.lit("devices")))
+    assert explore.channel_category_pivot(both).columns == ["channel", "Devices", "devices (2)"]
+
+
+def test_fences_of_a_named_decimal_column(spark):
+    # The quartiles are 0.00 and 0.06, so the upper fence is exactly 0.15.
+    o = make_orders(spark, [(dt.date(2024, 1, 1), "A", c, "Completed") for c in ("0.00", "0.00", "0.03", "0.06", "0.15")])
+    assert explore.box_outliers(o, value="net_revenue").count() == 0
