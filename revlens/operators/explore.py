@@ -18,6 +18,7 @@ from pyspark.sql.types import DecimalType
 from ..functions.dates import month_text, year_text
 from ..functions.numeric import duckdb_round_div as rd
 from ..functions.numeric import money_sum, round_div_double
+from ..session import written
 from .filters import completed_orders
 
 
@@ -209,8 +210,14 @@ def _box_values(orders: DataFrame, value, by: str, scale: int | None) -> tuple[D
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def exact_quantiles(values: DataFrame, probs: tuple[float, ...] = QUARTILES) -> DataFrame:
-    """Per ``grp``: n and the quantiles of ``w`` by linear interpolation at positions (n - 1) x p.
+def counted_values(values: DataFrame) -> DataFrame:
+    """Rows ``c`` per distinct (grp, w), written in ranges of (grp, w) with the number of each range as ``pid``."""
+    counted = values.groupBy("grp", "w").agg(F.count(F.lit(1)).alias("c"))
+    return written(counted.repartitionByRange("grp", "w").withColumn("pid", F.spark_partition_id()))
+
+
+def exact_quantiles(ranged: DataFrame, probs: tuple[float, ...] = QUARTILES) -> DataFrame:
+    """Per ``grp`` of :func:`counted_values`: n and the quantiles of ``w``, interpolated at positions (n - 1) x p.
 
     A distributed exact selection that never gathers a group in one task:
     values are first counted per distinct (grp, w); those pairs are range
@@ -220,8 +227,6 @@ def exact_quantiles(values: DataFrame, probs: tuple[float, ...] = QUARTILES) ->
     gives every distinct value its rank interval, and only the values at the
     two ranks around each position are kept.
     """
-    counted = values.groupBy("grp", "w").agg(F.count(F.lit(1)).alias("c"))
-    ranged = counted.repartitionByRange("grp", "w").withColumn("pid", F.spark_partition_id())
     per_part = ranged.groupBy("pid", "grp").agg(F.sum("c").alias("pc"))
     before = Window.partitionBy("grp").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select(
@@ -265,24 +270,31 @@ def exact_quantiles(values: DataFrame, probs: tuple[float, ...] = QUARTILES) ->
     return chosen.select(*out)
 
 
-def box_fences(values: DataFrame) -> DataFrame:
+#: Groups whose fences any executor can hold.
+FEW_GROUPS = 100_000
+
+
+def box_fences(counted: DataFrame) -> DataFrame:
     """Per group: n, quartiles by linear interpolation and the 1.5 iqr fences, in ``w`` units."""
-    q = exact_quantiles(values)
+    q = exact_quantiles(counted)
     q1, med, q3 = F.col("q0"), F.col("q1"), F.col("q2")
-    return q.select(
-        "grp",
-        "n",
-        q1.alias("q1w"),
-        med.alias("medw"),
-        q3.alias("q3w"),
-        (q1 - F.lit(1.5) * (q3 - q1)).alias("low_w"),
-        (q3 + F.lit(1.5) * (q3 - q1)).alias("high_w"),
+    return written(
+        q.select(
+            F.col("grp").alias("f_grp"),
+            "n",
+            q1.alias("q1w"),
+            med.alias("medw"),
+            q3.alias("q3w"),
+            (q1 - F.lit(1.5) * (q3 - q1)).alias("low_w"),
+            (q3 + F.lit(1.5) * (q3 - q1)).alias("high_w"),
+        )
     )
 
 
 def _with_fences(values: DataFrame, fences: DataFrame) -> DataFrame:
-    f = fences.withColumnRenamed("grp", "f_grp")
-    return values.join(f, F.col("grp").eqNullSafe(F.col("f_grp")), "inner").drop("f_grp")
+    """``values`` beside their group's fences, not shuffled by group if the groups are few."""
+    few = F.broadcast(fences) if fences.count() <= FEW_GROUPS else fences
+    return values.join(few, F.col("grp").eqNullSafe(F.col("f_grp")), "inner").drop("f_grp")
 
 
 def box_stats(orders: DataFrame, value=None, by: str = "category", scale: int | None = None) -> DataFrame:
@@ -290,13 +302,12 @@ def box_stats(orders: DataFrame, value=None, by: str = "category", scale: int |
 
     Quartiles interpolate linearly at (n - 1) x p; whiskers reach the furthest
     values within 1.5 iqr of the box; the notch is median -/+ 1.57 iqr / sqrt(n).
-    The fences (one row per group) are joined back to the rows for the
-    whiskers; adaptive execution broadcasts them once their size is known.
+    Quartiles and whiskers both come from the counted distinct values, so the orders are read once.
     """
     values, scale = _box_values(orders, value, by, scale)
-    fences = box_fences(values)
+    counted = counted_values(values)
     w = F.col("w")
-    stats = _with_fences(values, fences).groupBy("grp", "n", "q1w", "medw", "q3w").agg(
+    stats = _with_fences(counted, box_fences(counted)).groupBy("grp", "n", "q1w", "medw", "q3w").agg(
         F.min(F.when(w >= F.col("low_w"), w)).alias("wlo"),
         F.max(F.when(w <= F.col("high_w"), w)).alias("whi"),
     )
@@ -322,7 +333,7 @@ def box_outliers(orders: DataFrame, value=None, by: str = "category", scale: int
     values, scale = _box_values(orders, value, by, scale)
     w = F.col("w")
     return (
-        _with_fences(values, box_fences(values))
+        _with_fences(values, box_fences(counted_values(values)))
         .filter((w < F.col("low_w")) | (w > F.col("high_w")))
         .select("grp", "order_id", (w / F.lit(float(10**scale))).alias("value"))
     )

@@ -15,7 +15,7 @@ reports, measures work at any grain (``by`` columns) and under slicer
 All base aggregates are computed in one grouped aggregation over one scan;
 ranks are windows over the aggregated groups. When a share is asked for, the
 filters act as gates inside that same aggregation and the unfiltered grand
-total is folded from its groups into one row, joined back by broadcast.
+total is a window sum over its groups.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import period_start
 from ..functions.numeric import duckdb_round_div as rd
 from ..functions.numeric import exact, money_sum, round_div_double
 from ..functions.predicates import (
@@ -37,6 +38,7 @@ from ..functions.predicates import (
     slice_condition,
 )
 from ..schema import MONEY_TOTAL
+from . import time_measures
 
 BAND_HIGH = "High (60%+)"
 BAND_MEDIUM = "Medium (45–60%)"
@@ -187,6 +189,7 @@ def measure_table(
     by: Sequence[str] | str = ("sales_rep",),
     filters: Filters | None = None,
     target_pct: float | int | str | None = None,
+    grain: str | None = None,
 ) -> DataFrame:
     """Any set of measures at one grain and filter, one column per measure.
 
@@ -194,8 +197,13 @@ def measure_table(
     (share of the unfiltered completed total) and ``revenue_rank`` (dense rank
     of total_revenue among the members of the last ``by`` column, within the
     other ``by`` columns; a filter on the ranked column does not change ranks).
+
+    With ``grain`` (day, month, quarter or year) every period is a group of its own, named
+    by ``period_start``, and the measures of ``TIME_MEASURES`` can be asked for too.
     """
     by = _as_list(by)
+    if grain is not None:
+        return _measures_per_period(orders, measures, by, filters, target_pct, grain)
     ranked = "revenue_rank" in measures
     rank_field = by[-1] if by else None
     hold_back = [rank_field] if ranked and rank_field else []
@@ -204,9 +212,9 @@ def measure_table(
     columns = measure_columns(target_pct)
     out = grouped
     if share:
-        # The grand total folds the per-group unfiltered sums: one row, from the same scan.
-        total = grouped.agg(money_sum("_all_completed").alias("_grand_total"))
-        out = out.filter(F.col("_passing") > 0).join(F.broadcast(total), how="left")
+        # The grand total adds up the per-group unfiltered sums before groups are hidden: no second scan.
+        total = F.sum("_all_completed").over(Window.partitionBy()).cast(MONEY_TOTAL)
+        out = out.withColumn("_grand_total", total).filter(F.col("_passing") > 0)
         columns["revenue_share_pct"] = share_of_total(F.col("total_revenue"), F.col("_grand_total"))
     if ranked:
         order = Window.partitionBy(*by[:-1]).orderBy(F.desc_nulls_last("total_revenue"))
@@ -220,6 +228,46 @@ def measure_table(
     return out.select(*by, *[columns[m].alias(m) for m in measures])
 
 
+#: Measures that look at other periods too, with the function that gives each.
+TIME_MEASURES = {
+    "revenue_py": time_measures.revenue_prior_year,
+    "revenue_yoy_growth_pct": time_measures.revenue_yoy_growth,
+    "revenue_ytd": time_measures.revenue_to_date,
+    "revenue_qtd": time_measures.revenue_to_date,
+    "revenue_mtd": time_measures.revenue_to_date,
+    "running_total": time_measures.running_total_revenue,
+    "rolling_3m": time_measures.rolling_3m_revenue,
+}
+
+
+def _measures_per_period(orders: DataFrame, measures: Sequence[str], by: list[str], filters: Filters | None,
+                         target_pct: float | int | str | None, grain: str) -> DataFrame:
+    """Measures per period and ``by`` group.
+
+    Time measures have a row for every period of the calendar, also one without orders, where
+    the other measures are NULL. Orders without a date keep a row of their own.
+    """
+    keys = [*by, "period_start"]
+    timed = [m for m in measures if m in TIME_MEASURES]
+    plain = [m for m in measures if m not in TIME_MEASURES]
+    parts = []
+    if plain or not timed:
+        dated = orders.withColumn("period_start", period_start("order_date", grain))
+        parts.append(measure_table(dated, plain, ["period_start", *by], filters, target_pct))
+    if timed:
+        series = time_measures.DailySeries(orders, by, filters)
+        for measure in dict.fromkeys(TIME_MEASURES[m] for m in timed):
+            parts.append(measure(series, grain).select(*keys, *(m for m in timed if TIME_MEASURES[m] is measure)))
+    out = parts[0]
+    for part in parts[1:]:
+        right = part.select(*(F.col(k).alias(f"_r_{k}") for k in keys), *(c for c in part.columns if c not in keys))
+        joined = out.join(right, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys], "full")
+        out = joined.select(
+            *(F.coalesce(k, f"_r_{k}").alias(k) for k in keys), *(c for c in [*out.columns, *part.columns] if c not in keys)
+        )
+    return out.select(*keys, *measures)
+
+
 CORE_MEASURES = (
     "total_revenue",
     "total_profit",

@@ -106,23 +106,14 @@ FROM order_facts WHERE status = 'Completed' GROUP BY 1, 2
 def quarterly_yoy(orders: DataFrame) -> DataFrame:
     """Quarterly revenue beside the same quarter of the previous year, and the growth.
 
-    The previous year is found by key (year - 1, same quarter), so a missing
-    quarter never shifts the comparison. Both sides are the same aggregate;
-    Spark reuses its shuffle, and the join runs on a few dozen rows.
+    The previous year is found by its number (year - 1, same quarter), so a missing
+    quarter never shifts the comparison. The window runs over a few dozen aggregated rows.
     """
-    cur = _quarterly(orders).alias("cur")
-    prev = cur.select(
-        F.col("year").alias("p_year"),
-        F.col("quarter").alias("p_quarter"),
-        F.col("revenue").alias("prev_year_revenue"),
-    )
-    joined = cur.join(
-        prev,
-        (F.col("quarter") == F.col("p_quarter"))
-        & (F.col("year").cast("int") - 1 == F.col("p_year").cast("int")),
-        "left",
-    )
-    return joined.select(
+    year = F.col("year").cast("int")
+    year_before = Window.partitionBy("quarter").orderBy(year).rangeBetween(-1, -1)
+    # A missing date has no year before it.
+    compared = _quarterly(orders).withColumn("prev_year_revenue", F.when(year.isNotNull(), F.max("revenue").over(year_before)))
+    return compared.select(
         "year",
         "quarter",
         "revenue",

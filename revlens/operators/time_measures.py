@@ -1,15 +1,10 @@
-"""Time-intelligence measures on a dense calendar spine.
+"""Time-intelligence measures at the period ends of a dense calendar.
 
-Completed revenue is first aggregated to one row per (member, day); that
-table is bounded by calendar days x members, whatever the order volume. It is
-laid on a dense daily spine (every calendar day for every member, revenue 0
-when empty) so that running, to-date and rolling sums carry through empty
-periods. Running sums are windows partitioned by member (and year, quarter
-or month for the to-date measures) over those day rows, never over orders.
-
-Each value is as of the period's last day: to-date and running measures are
-read from the daily running sums at the period end; a rolling window is a
-difference of two running sums, found by equi-joins on the date.
+Completed revenue is first aggregated to one row per (member, day), in one
+scan of the orders, and written; that table is bounded by the days and members that
+occur, whatever the order volume. Every period of the calendar adds a row without
+revenue on its last day, for each member. Running, to-date and rolling sums are
+windows over these few rows, read at the added ones, so they carry through empty periods.
 
 Rules shared by all measures: the measure's own status test (completed)
 replaces a status filter; other non-date filters apply before summing; date
@@ -20,7 +15,7 @@ one year keeps its prior year available.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +25,7 @@ from ..functions.numeric import duckdb_round_div as rd
 from ..functions.numeric import round_div_double
 from ..functions.predicates import Filters, is_completed, slice_condition
 from ..schema import MONEY_TOTAL
-from .dimensions import calendar_dimension
+from ..session import written
 
 
 def _zero() -> Column:
@@ -54,8 +49,20 @@ def _output_period_filter(filters: Filters | None) -> Column:
     return cond
 
 
+#: Length of each grain's periods.
+_STEPS = {"day": "1 DAY", "month": "1 MONTH", "quarter": "3 MONTH", "year": "1 YEAR"}
+
+
+def _date(value: dt.date | str | None, default: dt.date | None) -> dt.date | None:
+    return default if value is None else dt.date.fromisoformat(value) if isinstance(value, str) else value
+
+
 class DailySeries:
-    """Dense daily completed revenue per member over the calendar, with running sums."""
+    """Completed revenue per member and day within a calendar, summed up per period.
+
+    The calendar spans whole years around all order dates unless ``start`` or ``end`` say
+    otherwise. Members are those with an order of any status that passes the filters.
+    """
 
     def __init__(
         self,
@@ -68,69 +75,66 @@ class DailySeries:
         self.by = _as_list(by)
         self.filters = filters
         narrowing = {k: v for k, v in (filters or {}).items() if k not in ("status", "years", "quarters") and v}
-        rows = orders.filter(slice_condition(narrowing)) if narrowing else orders
-        # One aggregate per (member, day) over every status feeds the members,
-        # the completed daily revenue and, without narrowing filters, the
-        # calendar bounds: the orders are scanned once.
-        per_day = rows.groupBy(*self.by, F.col("order_date").alias("date")).agg(
-            F.sum(F.when(is_completed(), F.col("net_revenue"))).alias("day_revenue")
-        )
-        if start is not None and end is not None:
-            calendar = calendar_dimension(None, start, end, spark=orders.sparkSession).select("date")
-        elif narrowing:
-            calendar = calendar_dimension(orders, start, end).select("date")
-        else:
-            calendar = calendar_dimension(per_day.select(F.col("date").alias("order_date")), start, end).select("date")
-        self.calendar_start = calendar.agg(F.min("date").alias("_cal_start"))
-        keys = [*self.by, "date"]
-        daily = per_day.filter(F.col("date").isNotNull() & F.col("day_revenue").isNotNull()).select(
-            *[F.col(k).alias(f"_d_{k}") for k in keys], F.col("day_revenue").alias("_d_revenue")
+        passes = F.coalesce(slice_condition(narrowing), F.lit(False)) if narrowing else F.lit(True)
+        self.days = written(
+            orders.groupBy(*self.by, F.col("order_date").alias("date")).agg(
+                F.sum(F.when(is_completed() & passes, F.col("net_revenue"))).cast(MONEY_TOTAL).alias("day_revenue"),
+                F.max(passes).alias("passes"),
+            )
         )
-        if self.by:
-            members = per_day.select(*self.by).distinct()
-            # The spine pairs every calendar day (bounded by the date span) with every member.
-            spine = members.crossJoin(F.broadcast(calendar))
+        first, last = self.days.agg(F.min("date"), F.max("date")).first()
+        self.start = _date(start, first and dt.date(first.year, 1, 1))
+        self.end = _date(end, last and dt.date(last.year, 12, 31))
+
+    def _period_ends(self, grain: str) -> DataFrame:
+        """``period_start`` and the ``date`` of the last day in the calendar, for every member and period."""
+        spark = self.days.sparkSession
+        members = self.days.filter("passes").select(*self.by).distinct() if self.by else spark.range(1).select()
+        if self.start is None or self.end is None or self.start > self.end:
+            members, start, end = members.limit(0), F.current_date(), F.current_date()
         else:
-            spine = calendar
-        joined = spine.join(daily, [F.col(k).eqNullSafe(F.col(f"_d_{k}")) for k in keys], "left")
-        dense = joined.select(
-            *keys, F.coalesce(F.col("_d_revenue"), _zero()).cast(MONEY_TOTAL).alias("day_revenue")
-        )
-        self.days = dense
-
-    def with_running(self) -> DataFrame:
-        """Daily rows with running totals: overall, year-, quarter- and month-to-date."""
-        d = F.col("date")
-        upto = Window.unboundedPreceding, Window.currentRow
-
-        def run(*parts: Column) -> Column:
-            w = Window.partitionBy(*self.by, *parts).orderBy("date").rowsBetween(*upto)
-            return F.sum("day_revenue").over(w).cast(MONEY_TOTAL)
-
-        return self.days.select(
-            "*",
-            run().alias("running_total"),
-            run(F.trunc(d, "year")).alias("ytd"),
-            run(F.trunc(d, "quarter")).alias("qtd"),
-            run(F.trunc(d, "month")).alias("mtd"),
-        )
-
-    def periods(self, grain: str) -> DataFrame:
-        """One row per (member, period): period_start, period_end and revenue (0 when empty)."""
+            start, end = F.lit(self.start), F.lit(self.end)
+        starts = F.sequence(period_start(start, grain), end, F.expr(f"INTERVAL {_STEPS[grain]}"))
+        periods = members.select(*self.by, F.explode(starts).alias("period_start"))
+        return periods.withColumn("date", F.least(period_end("period_start", grain), end))
+
+    def periods(self, grain: str, running: Mapping[str, str | None] | None = None, before: Column | None = None) -> DataFrame:
+        """One row per member and period: ``period_start``, ``revenue`` (0 when empty) and running sums.
+
+        ``running`` names sums up to the period's last day, with the span (``year``, ``quarter``, ``month``)
+        in which each starts anew, or None. With ``before``, a day worked out from the last day
+        (``date``), the sums leave out what lies up to that day.
+        """
         if grain not in GRAINS:
             raise ValueError(f"grain must be one of {GRAINS}")
-        ps = period_start("date", grain)
-        return (
-            self.days.groupBy(*self.by, ps.alias("period_start"))
-            .agg(F.sum("day_revenue").cast(MONEY_TOTAL).alias("revenue"), F.max("date").alias("last_day"))
-            .withColumn("period_end", period_end("period_start", grain))
+        names = list(running or {})
+        ends = self._period_ends(grain).withColumn("sign", F.lit(1))
+        if before is not None:
+            ends = ends.union(ends.withColumn("date", before).withColumn("sign", F.lit(-1)))
+        paid = self.days.filter(F.col("date").between(F.lit(self.start), F.lit(self.end)) & F.col("day_revenue").isNotNull())
+        rows = paid.select(*self.by, "date", "day_revenue").unionByName(
+            ends.withColumn("day_revenue", _zero()), allowMissingColumns=True
+        )
+        in_period = Window.partitionBy(*self.by, period_start("date", grain))
+
+        def upto(span: str | None) -> Column:
+            parts = [] if span is None else [F.trunc("date", span)]
+            # All rows of a day count at once, whatever their order.
+            return F.sum("day_revenue").over(Window.partitionBy(*self.by, *parts).orderBy("date"))
+
+        summed = rows.select(
+            *self.by,
+            "period_start",
+            "sign",
+            F.sum("day_revenue").over(in_period).cast(MONEY_TOTAL).alias("revenue"),
+            *(upto(span).cast(MONEY_TOTAL).alias(name) for name, span in (running or {}).items()),
+        ).filter("sign IS NOT NULL")
+        if before is None:
+            return summed.drop("sign")
+        return summed.groupBy(*self.by, "period_start").agg(
+            F.max(F.when(F.col("sign") == 1, F.col("revenue"))).alias("revenue"),
+            *(F.sum(F.col(name) * F.col("sign")).cast(MONEY_TOTAL).alias(name) for name in names),
         )
-
-    def at_period_end(self, grain: str, daily_columns: Sequence[str]) -> DataFrame:
-        """Periods joined with the daily running sums on their last day within the calendar."""
-        periods = self.periods(grain)
-        running = self.with_running().select(*self.by, F.col("date").alias("last_day"), *daily_columns)
-        return self.matched(periods, running, "last_day")
 
     def matched(self, left: DataFrame, right: DataFrame, date: str) -> DataFrame:
         """``left`` with the columns of ``right`` for the same member, NULL ones too, and ``date``."""
@@ -144,51 +148,53 @@ class DailySeries:
         return df.filter(_output_period_filter(self.filters)).select(*self.by, "period_start", *columns)
 
 
-def revenue_prior_year(orders: DataFrame, grain: str = "month", by=None, filters: Filters | None = None,
+def _series(orders: DataFrame | DailySeries, by, filters: Filters | None, start, end) -> DailySeries:
+    """The daily series of the orders; one that is given already serves several measures."""
+    return orders if isinstance(orders, DailySeries) else DailySeries(orders, by, filters, start, end)
+
+
+def revenue_prior_year(orders: DataFrame | DailySeries, grain: str = "month", by=None, filters: Filters | None = None,
                        start=None, end=None) -> DataFrame:
     """Completed revenue per period beside the same period one year earlier.
 
     0 when that earlier period lies in the calendar but is empty; NULL when it
     precedes the calendar. At day grain 29 February looks back to 28 February.
     """
-    series = DailySeries(orders, by, filters, start, end)
+    series = _series(orders, by, filters, start, end)
     periods = series.periods(grain)
     prior = periods.select(
         *series.by, F.col("period_start").alias("_py_start"), F.col("revenue").alias("_py_revenue")
     )
     cur = periods.withColumn("_py_start", F.add_months("period_start", -12))
-    joined = series.matched(cur, prior, "_py_start").join(F.broadcast(series.calendar_start), how="left")
-    revenue_py = F.when(F.col("_py_start") < F.col("_cal_start"), F.lit(None).cast(MONEY_TOTAL)).otherwise(
+    joined = series.matched(cur, prior, "_py_start")
+    revenue_py = F.when(F.col("_py_start") < F.lit(series.start), F.lit(None).cast(MONEY_TOTAL)).otherwise(
         F.coalesce(F.col("_py_revenue"), _zero())
     )
     return series.finish(joined.withColumn("revenue_py", revenue_py), ["revenue", "revenue_py"])
 
 
-def revenue_yoy_growth(orders: DataFrame, grain: str = "month", by=None, filters: Filters | None = None,
+def revenue_yoy_growth(orders: DataFrame | DailySeries, grain: str = "month", by=None, filters: Filters | None = None,
                        start=None, end=None) -> DataFrame:
     """Year-over-year growth of completed revenue per period (4 places); 0 without prior revenue."""
-    py = revenue_prior_year(orders, grain, by, filters, start, end)
+    series = _series(orders, by, filters, start, end)
+    py = revenue_prior_year(series, grain)
     growth = round_div_double((F.col("revenue") - F.col("revenue_py")) * 100, F.col("revenue_py"), 4)
-    by = _as_list(by)
-    return py.select(*by, "period_start", "revenue", F.coalesce(growth, F.lit(0.0)).alias("revenue_yoy_growth_pct"))
+    return py.select(*series.by, "period_start", "revenue", F.coalesce(growth, F.lit(0.0)).alias("revenue_yoy_growth_pct"))
 
 
-def revenue_to_date(orders: DataFrame, grain: str = "month", by=None, filters: Filters | None = None,
+def revenue_to_date(orders: DataFrame | DailySeries, grain: str = "month", by=None, filters: Filters | None = None,
                     start=None, end=None) -> DataFrame:
     """Year-, quarter- and month-to-date completed revenue as of each period's last day."""
-    series = DailySeries(orders, by, filters, start, end)
-    df = series.at_period_end(grain, ["ytd", "qtd", "mtd"])
-    df = df.select("*", F.col("ytd").alias("revenue_ytd"), F.col("qtd").alias("revenue_qtd"),
-                   F.col("mtd").alias("revenue_mtd"))
-    return series.finish(df, ["revenue", "revenue_ytd", "revenue_qtd", "revenue_mtd"])
+    series = _series(orders, by, filters, start, end)
+    spans = {"revenue_ytd": "year", "revenue_qtd": "quarter", "revenue_mtd": "month"}
+    return series.finish(series.periods(grain, spans), ["revenue", *spans])
 
 
-def running_total_revenue(orders: DataFrame, grain: str = "month", by=None, filters: Filters | None = None,
+def running_total_revenue(orders: DataFrame | DailySeries, grain: str = "month", by=None, filters: Filters | None = None,
                           start=None, end=None) -> DataFrame:
     """Completed revenue from the calendar's first day to each period's last day."""
-    series = DailySeries(orders, by, filters, start, end)
-    df = series.at_period_end(grain, ["running_total"])
-    return series.finish(df, ["revenue", "running_total"])
+    series = _series(orders, by, filters, start, end)
+    return series.finish(series.periods(grain, {"running_total": None}), ["revenue", "running_total"])
 
 
 def rolling_window_start(end: Column) -> Column:
@@ -203,21 +209,15 @@ def rolling_window_start(end: Column) -> Column:
     )
 
 
-def rolling_3m_revenue(orders: DataFrame, grain: str = "month", by=None, filters: Filters | None = None,
+def rolling_3m_revenue(orders: DataFrame | DailySeries, grain: str = "month", by=None, filters: Filters | None = None,
                        start=None, end=None) -> DataFrame:
     """Completed revenue over the three calendar months ending on each period's last day.
 
-    rolling = running_total(period end) - running_total(day before the window start).
+    It is the running total at that day less the one on the day before the window.
     """
-    series = DailySeries(orders, by, filters, start, end)
-    df = series.at_period_end(grain, ["running_total"])
-    df = df.withColumn("_before", F.date_sub(rolling_window_start(F.col("last_day")), 1))
-    before = series.with_running().select(
-        *series.by, F.col("date").alias("_before"), F.col("running_total").alias("_running_before")
-    )
-    df = series.matched(df, before, "_before")
-    rolling = (F.col("running_total") - F.coalesce(F.col("_running_before"), _zero())).cast(MONEY_TOTAL)
-    return series.finish(df.withColumn("rolling_3m", rolling), ["revenue", "rolling_3m"])
+    series = _series(orders, by, filters, start, end)
+    before = F.date_sub(rolling_window_start(F.col("date")), 1)
+    return series.finish(series.periods(grain, {"rolling_3m": None}, before), ["revenue", "rolling_3m"])
 
 
 # --- DuckDB statements for the monthly defaults --------------------------------------

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings recommended for the jobs of this package. Adaptive execution
 # coalesces small shuffle partitions, splits skewed ones and turns joins whose
@@ -74,3 +74,13 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def run_id() -> str:
     """A fresh identifier for one run's output folder."""
     return uuid.uuid4().hex[:12]
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` computed once into a new folder under the shared one and read back.
+
+    What follows can read it several times, and Spark knows its size when it plans a join.
+    """
+    path = work_path(df.sparkSession, "steps", run_id())
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -177,3 +177,54 @@ def test_fences_of_a_named_decimal_column(spark):
     # The quartiles are 0.00 and 0.06, so the upper fence is exactly 0.15.
     o = make_orders(spark, [(dt.date(2024, 1, 1), "A", c, "Completed") for c in ("0.00", "0.00", "0.03", "0.06", "0.15")])
     assert explore.box_outliers(o, value="net_revenue").count() == 0
+
+
+def _sales(spark):
+    """Made-up completed orders: two regions, one of them NULL, over two years."""
+    rows = [
+        ("2023-01-10", "North", 100), ("2023-02-20", None, 40), ("2024-01-05", "North", 150), ("2024-01-20", "North", 50),
+        ("2024-02-10", None, 60), ("2024-02-25", None, 7), ("2024-05-01", "North", 5),
+    ]
+    orders = spark.createDataFrame(rows, "day string, region string, net_revenue int")
+    return orders.select(
+        F.to_date("day").alias("order_date"), "region", F.col("net_revenue").cast("decimal(18,2)"), F.lit("Completed").alias("status")
+    )
+
+
+def _by_member(df, *columns):
+    return {(r["region"], str(r["period_start"])[:7]): tuple(None if r[c] is None else float(r[c]) for c in columns) for r in df.collect()}
+
+
+def test_time_measures_keep_the_null_member(spark):
+    orders = _sales(spark)
+    prior = _by_member(time_measures.revenue_prior_year(orders, by="region"), "revenue", "revenue_py")
+    assert prior[None, "2024-02"] == (67, 40) and prior["North", "2024-01"] == (200, 100) and prior["North", "2023-01"] == (100, None)
+    assert len(prior) == 48
+    growth = _by_member(time_measures.revenue_yoy_growth(orders, by="region"), "revenue_yoy_growth_pct")
+    assert growth[None, "2024-02"] == (67.5,) and growth[None, "2024-03"] == (0,)
+    to_date = _by_member(time_measures.revenue_to_date(orders, by="region"), "revenue_ytd", "revenue_qtd", "revenue_mtd")
+    assert to_date[None, "2024-05"] == (67, 0, 0) and to_date["North", "2024-05"] == (205, 5, 5)
+    assert _by_member(time_measures.running_total_revenue(orders, by="region"), "running_total")[None, "2024-12"] == (107,)
+    rolling = _by_member(time_measures.rolling_3m_revenue(orders, by="region"), "rolling_3m")
+    assert rolling[None, "2024-04"] == (67,) and rolling[None, "2024-05"] == (0,) and rolling["North", "2024-03"] == (200,)
+
+
+def test_time_measures_stop_at_an_end_inside_a_month(spark):
+    orders, end = _sales(spark), "2024-02-15"
+    for measure, column, expected in (
+        (time_measures.revenue_prior_year, "revenue_py", 40),
+        (time_measures.revenue_yoy_growth, "revenue_yoy_growth_pct", 50),
+        (time_measures.revenue_to_date, "revenue_ytd", 60),
+        (time_measures.running_total_revenue, "running_total", 100),
+        (time_measures.rolling_3m_revenue, "rolling_3m", 60),
+    ):
+        got = _by_member(measure(orders, by="region", end=end), "revenue", column)
+        assert got[None, "2024-02"] == (60, expected), column
+        assert max(month for _, month in got) == "2024-02"
+
+
+def test_measure_table_per_month_with_time_measures(spark):
+    orders = _sales(spark).select("*", *(F.lit(1).cast("decimal(9,4)").alias(c) for c in ("profit", "gross_revenue", "profit_margin", "discount", "days_to_ship")))
+    table = measures.measure_table(orders, ("total_orders", "revenue_ytd", "revenue_py"), by="region", grain="month")
+    got = _by_member(table, "total_orders", "revenue_ytd", "revenue_py")
+    assert got["North", "2024-01"] == (2, 200, 100) and got[None, "2024-03"] == (None, 67, 0) and len(got) == 48

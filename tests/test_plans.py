@@ -50,3 +50,23 @@ def test_no_python_udf(spark, sf0001, name):
     plan = plan_of(df)
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in plan, (name, marker)
+
+
+@pytest.mark.parametrize("name", ["quarterly_yoy", "revenue_share_of_total", "measure_table"])
+def test_orders_are_read_once(spark, sf0001, name):
+    assert plan_of(getattr(jobs, name)(spark, sf0001)).count("FileScan") == 1
+
+
+@pytest.mark.parametrize("name", ["revenue_prior_year", "revenue_yoy_growth", "revenue_to_date", "running_total_revenue", "rolling_3m_revenue", "box_stats"])
+def test_only_small_written_steps_are_read_again(spark, sf0001, name):
+    assert "order_facts" not in plan_of(getattr(jobs, name)(spark, sf0001))
+
+
+def test_outliers_are_found_without_a_shuffle_of_the_orders(spark, sf0001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        plan = plan_of(jobs.box_outliers(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
