@@ -186,7 +186,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, errors: int = 2) ->
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, errors: int = 2) -> DataFrame:
     """The documents that name their component: one of each group of near duplicates, all columns kept.
 
-    Documents without an id stay.
+    Documents without an id stay. Of rows that repeat both id and text one stays.
     """
     found = near_duplicates(docs, shingle_words, errors)
-    return docs.join(found.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    other = found.filter("doc_id <> component_id").select("doc_id")
+    repeated = checkpointed(found.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL").select("doc_id"))
+    if repeated.isEmpty():
+        return docs.join(other, "doc_id", "left_anti").select(docs.columns)
+    # Only rows with a repeated id are compared by their texts.
+    single = docs.join(other.union(repeated), "doc_id", "left_anti").select(docs.columns)
+    again = docs.join(repeated, "doc_id", "left_semi").join(other, "doc_id", "left_anti").select(docs.columns)
+    return single.union(again.dropDuplicates(["doc_id", "text"]))

@@ -85,6 +85,14 @@ def test_filters_keep_columns_and_rows_without_id(docs, labels):
         assert kept.columns == odd.columns and kept.filter("doc_id IS NULL").count() == 1
 
 
+def test_one_of_repeated_and_of_close_documents_stays(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = [(1, text), (1, text), (2, text), (3, "another one"), (3, "another one"), (4, "and a third"), (None, text)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.without_near_duplicates(docs).collect()
+    assert sorted(r["doc_id"] or 0 for r in kept) == [0, 1, 3, 4]
+
+
 def test_shards_are_even_and_slots_gapless(docs):
     slots = collections.defaultdict(list)
     for r in sharding.shard_documents(docs, 3).collect():
