@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,14 +56,15 @@ def _compare(runs: list[Run], length: int) -> Marks:
     return rows[run], starts[run] + at - first[run], n
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, length: int = 100, as_text: bool = False) -> DataFrame:
     """Removes every byte covered by a string of ``length`` bytes that also starts earlier.
 
     Earlier is a smaller ``doc_id``, or an earlier place in the same document; matches don't cross
     documents and are judged on the texts as given. Returns all columns of ``docs`` and
     ``kept`` (binary: the bytes that stay) and ``removed`` (``start``, ``length`` of each maximal removed stretch).
     A null text counts as empty. Null ids come before all others, and rows that share an
-    id are taken as different documents in the order in which they are read.
+    id are taken as different documents in the order in which they are read. With ``as_text``,
+    ``kept`` is a string, and bytes of characters that a cut went through are dropped too.
     """
     row = "row" + "_" * max(map(len, docs.columns))
     found = "marks" + row
@@ -85,11 +85,12 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
                 kept.append(np.frombuffer(data, np.uint8)[~gone].tobytes() if len(starts) else data)
             spans = pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())])))
             own = [batch.column(name) for name in names]
-            yield pa.RecordBatch.from_arrays([*own, pa.array(kept, pa.binary()), spans], [*names, "kept", "removed"])
+            stays = pa.array([k.decode(errors="ignore") for k in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
+            yield pa.RecordBatch.from_arrays([*own, stays, spans], [*names, "kept", "removed"])
 
     names = docs.columns
     marks = find_repeats(rows, row, lambda text: _cut(text, length), contents, lambda runs: _compare(runs, length), mark_first=False)
-    schema = docs.select("*", F.lit(b"").alias("kept"), F.expr("array(struct(0L AS start, 0L AS length))").alias("removed")).schema
+    schema = docs.select("*", F.lit("" if as_text else b"").alias("kept"), F.expr("array(struct(0L AS start, 0L AS length))").alias("removed")).schema
     return rows.join(marks.withColumnRenamed("marks", found), row, "left").select(*names, found).mapInArrow(clean, schema)
 
 
@@ -98,12 +99,7 @@ def with_repeats_removed(docs: DataFrame, length: int = 100) -> DataFrame:
 
     Bytes of characters that a cut went through are dropped too.
     """
-
-    @F.pandas_udf("string")
-    def decoded(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda data: bytes(data).decode(errors="ignore"))
-
-    cleaned = remove_repeated_strings(docs, length).withColumn("text", F.when(F.col("text").isNotNull(), decoded("kept")))
+    cleaned = remove_repeated_strings(docs, length, as_text=True).withColumn("text", F.when(F.col("text").isNotNull(), F.col("kept")))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(docs.columns)
