@@ -1,4 +1,4 @@
-"""Display text for report figures: money, millions, thousands, percentages and counts.
+"""Comparable names, and display text for report figures: money, millions, thousands, percentages and counts.
 
 Every figure is rounded exactly (half away from zero, on decimals) before it
 is formatted, so the formatter's own rounding never applies. Numbers of 1,000
@@ -19,6 +19,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def stripped(c: Column | str) -> Column:
+    """Text without outer white space."""
+    return F.btrim(_col(c), F.lit(" \t\n\x0b\f\r"))
+
+
+def folded(c: Column | str) -> Column:
+    """What names are compared by where case and outer white space don't count."""
+    return F.lower(stripped(c))
+
+
 def money_text(c: Column | str) -> Column:
     """Whole currency units: ``$1,234``."""
     return F.concat(F.lit("$"), F.format_number(round_div(_col(c), F.lit(1), 0), 0))

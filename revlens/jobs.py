@@ -17,6 +17,7 @@ from .operators import (
     explore,
     filters,
     growth,
+    history,
     kpis,
     measures,
     periods,
@@ -24,7 +25,7 @@ from .operators import (
     reports,
     time_measures,
 )
-from .plans import dashboard, exports, refresh, tables
+from .plans import conform, dashboard, exports, refresh, report_refresh, tables
 from .session import work_path
 from .sources import feed, generate
 from .sources.tables import (
@@ -377,6 +378,48 @@ def refresh_orders_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed lines that fail validation, as found, each with the fields at fault."""
+    return feed.quarantine_rows(feed.parse_feed(read_feed(spark, data_dir)))
+
+
+def _typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.valid_rows(feed.parse_feed(read_feed(spark, data_dir)))
+
+
+def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every status that an order went through, with the span of time in which it held."""
+    return history.order_status_history(_orders(spark, data_dir), _typed_lines(spark, data_dir))
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the feed changes completed revenue per month, split into new and restated orders."""
+    return history.revenue_restatement(_orders(spark, data_dir), _typed_lines(spark, data_dir))
+
+
+def conform_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the named table ``conformed_orders_<key>``: one complete, consistently spelled row per order."""
+    return conform.publish_conformed_orders(
+        _orders(spark, data_dir),
+        read_territories(spark, data_dir),
+        read_product_catalog(spark, data_dir),
+        read_channel_terms(spark, data_dir),
+        read_rep_roster(spark, data_dir),
+        name=f"conformed_orders_{_dataset_key(data_dir)}",
+        location_root=work_path(spark, "tables"),
+    )
+
+
+def refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed into the order table, then rewrite every report from it; one row count per result."""
+    return report_refresh.refresh_all_reports(
+        _orders(spark, data_dir),
+        read_feed(spark, data_dir),
+        output_dir(spark, data_dir, "order_refresh"),
+        output_dir(spark, data_dir, "all_reports"),
+    )
+
+
 def replace_orders_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the named table ``orders_<key>`` with the loaded orders and read it back by name."""
     name = f"orders_{_dataset_key(data_dir)}"
@@ -415,7 +458,9 @@ def build_dimension_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_analysis_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the seventeen SQL analyses, keep each as a named table; one row count per analysis."""
-    return exports.sql_analysis_suite(_orders(spark, data_dir), output_dir(spark, data_dir, "sql_suite"))
+    return exports.sql_analysis_suite(
+        _orders(spark, data_dir), output_dir(spark, data_dir, "sql_suite"), f"analysis_{_dataset_key(data_dir)}"
+    )
 
 
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -177,7 +177,11 @@ def dashboard_snapshot(orders: DataFrame, work_dir: str | None = None) -> DataFr
     and read back, which cuts the lineage: a lost executor costs a re-read of
     the small rollup, not a rescan of the orders. Without it the rollup is cached.
     """
-    rollup = rollup_module.keep_rollup(orders, work_dir)
+    return snapshot_of(rollup_module.keep_rollup(orders, work_dir))
+
+
+def snapshot_of(rollup: DataFrame) -> DataFrame:
+    """Every dashboard figure from a rollup of the orders."""
     panels = [kpi_panel(rollup), top_panel(rollup), risk_panel(rollup), *growth_panels(rollup),
               *monthly_panels(rollup), status_panel(rollup), *leader_panels(rollup)]
     out = panels[0]

@@ -85,26 +85,34 @@ def write_all(
     out_dir: str,
     writer: Writer = write_parquet,
     key: str = "name",
-    register_views: bool = False,
+    table_prefix: str | None = None,
 ) -> DataFrame:
-    """Write each named result to ``out_dir/<name>``; return (key, row_count) per result."""
+    """Write each named result to ``out_dir/<name>``; return (key, row_count) per result.
+
+    With ``table_prefix`` each result is also a table of the catalog, named by the prefix and its name.
+    """
     counts = []
     root = out_dir.rstrip("/")
     for name, df, *report in results:
         path = f"{root}/{name}"
         counts.append((name, write_counted(df, path, writer, report[0] if report else name)))
-        if register_views:
-            spark.read.parquet(path).createOrReplaceTempView(name)
+        if table_prefix:
+            table = f"{table_prefix}_{name}"
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(table)
     return spark.createDataFrame(counts, f"{key} string, row_count bigint")
 
 
-def query_catalog(orders: DataFrame, work_dir: str | None = None) -> list[tuple]:
+def _kept_rollup(orders: DataFrame, out_dir: str) -> DataFrame:
+    return rollup.keep_rollup(orders, f"{out_dir.rstrip('/')}/_work")
+
+
+def query_catalog(orders: DataFrame, r: DataFrame) -> list[tuple]:
     """The ten named report queries in their exported shapes.
 
-    Nine come from one scan of the orders into the rollup; the high-value
-    orders are a top-k over the rows.
+    Nine come from the rollup ``r`` of the orders; the high-value orders are a top-k over the rows.
     """
-    r = rollup.keep_rollup(orders, work_dir)
     funnel = rollup.status_funnel(r)
     return [
         ("01_revenue_by_year", rollup.yearly_summary(r), "yearly_summary"),
@@ -141,17 +149,16 @@ def _high_value_raw(orders: DataFrame) -> DataFrame:
 
 def export_query_catalog(orders: DataFrame, out_dir: str) -> DataFrame:
     """Run the ten named report queries, write each as a headed CSV folder; (name, row_count)."""
-    catalog = query_catalog(orders, f"{out_dir.rstrip('/')}/_work")
+    catalog = query_catalog(orders, _kept_rollup(orders, out_dir))
     return write_all(orders.sparkSession, catalog, out_dir, writer=write_csv)
 
 
-def report_sections(orders: DataFrame, work_dir: str | None = None) -> list[tuple]:
+def report_sections(orders: DataFrame, r: DataFrame) -> list[tuple]:
     """The seven sections of the report workbook.
 
-    All but the preview come from one scan of the orders into the rollup of
-    :mod:`revlens.plans.rollup`; the preview is a top-k over the rows.
+    All but the preview come from the rollup ``r`` of :mod:`revlens.plans.rollup`; the
+    preview is a top-k over the rows.
     """
-    r = rollup.keep_rollup(orders, work_dir)
     summaries = rollup.dimension_summaries(r, ("year", "region", "category", "channel"))
 
     def section(dim: str) -> DataFrame:
@@ -170,17 +177,15 @@ def report_sections(orders: DataFrame, work_dir: str | None = None) -> list[tupl
 
 def export_report_tables(orders: DataFrame, out_dir: str) -> DataFrame:
     """Write the report's seven sections as tables; (section, row_count)."""
-    sections = report_sections(orders, f"{out_dir.rstrip('/')}/_work")
+    sections = report_sections(orders, _kept_rollup(orders, out_dir))
     return write_all(orders.sparkSession, sections, out_dir, key="section")
 
 
-def chart_data(orders: DataFrame, work_dir: str | None = None) -> list[tuple]:
+def chart_data(orders: DataFrame, r: DataFrame) -> list[tuple]:
     """The data behind the eight exploration charts (the margin box plot gives two tables).
 
-    All but the box-plot tables come from one scan into the rollup; the box
-    plot needs the individual values.
+    All but the box-plot tables come from the rollup ``r``; the box plot needs the individual values.
     """
-    r = rollup.keep_rollup(orders, work_dir)
     summaries = rollup.dimension_summaries(r, ("region", "sales_rep"))
     return [
         ("monthly_trend", rollup.monthly_trend(r), "monthly_trend"),
@@ -197,7 +202,7 @@ def chart_data(orders: DataFrame, work_dir: str | None = None) -> list[tuple]:
 
 def export_chart_data(orders: DataFrame, out_dir: str) -> DataFrame:
     """Write each chart's data as a table; (chart, row_count)."""
-    charts = chart_data(orders, f"{out_dir.rstrip('/')}/_work")
+    charts = chart_data(orders, _kept_rollup(orders, out_dir))
     return write_all(orders.sparkSession, charts, out_dir, key="chart")
 
 
@@ -212,15 +217,15 @@ def build_dimension_tables(orders: DataFrame, out_dir: str) -> DataFrame:
     return write_all(orders.sparkSession, tables, out_dir, key="dimension")
 
 
-def sql_analysis_suite(orders: DataFrame, out_dir: str) -> DataFrame:
-    """Run Q1..Q17, keep each result as a named table (a view over its written folder); (name, row_count).
+def sql_analysis_suite(orders: DataFrame, out_dir: str, table_prefix: str = "analysis") -> DataFrame:
+    """Run Q1..Q17, keep each result as table ``<table_prefix>_<name>``; (name, row_count).
 
     Sixteen analyses come from one scan of the orders into the rollup; Q13
     (individual high-value orders) is a top-k over the rows.
     """
-    r = rollup.keep_rollup(orders, f"{out_dir.rstrip('/')}/_work")
+    r = _kept_rollup(orders, out_dir)
     results = []
     for name, fn in reports.SQL_SUITE.items():
         derived = rollup.SQL_SUITE_FROM_ROLLUP.get(name)
         results.append((name, derived(r) if derived else fn(orders), fn.__name__))
-    return write_all(orders.sparkSession, results, out_dir, register_views=True)
+    return write_all(orders.sparkSession, results, out_dir, table_prefix=table_prefix)

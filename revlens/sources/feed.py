@@ -22,13 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..schema import ORDER_COLUMNS, ORDER_FIELDS
+from ..schema import ORDER_COLUMNS, ORDER_FIELDS, REQUIRED_COLUMNS
 
 MISSING_TOKENS = ["", "NULL", "N/A"]
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 ORDER_ID = r"^(?i)ord-[0-9]+$"
 
-REQUIRED_TEXT = ["region", "sales_rep", "category", "product", "channel", "status"]
+REQUIRED = ["order_id", *REQUIRED_COLUMNS]
 RAW_PREFIX = "raw_"
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
@@ -71,8 +71,10 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     Output columns: the 19 typed order fields, file_name, line_no, loaded_at,
     ``reason`` and ``raw_<field>`` for each order field.
 
+    The reason names every field at fault, in column order: ``region missing; quantity invalid``.
+
     Three narrow projections: cleaned text, then typed values with one
-    validity flag per field, then the reason list. Each cleaned field and each
+    validity flag per field, then the reason. Each cleaned field and each
     flag is computed once per row and reused, rather than re-derived inside
     every rule that mentions it.
     """
@@ -106,32 +108,17 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     def ok(name: str) -> Column:
         return F.col(f"ok_{name}")
 
-    def present(name: str) -> Column:
-        return t(name).isNotNull()
-
-    rules: list[tuple[Column, str]] = [
-        (~ok("order_id"), "order_id is not ORD- followed by digits"),
-        (F.col("order_date").isNull(), "order_date is not a real YYYY-MM-DD date"),
-        (present("ship_date") & F.col("ship_date").isNull(), "ship_date is not a real YYYY-MM-DD date"),
-    ]
-    rules += [(~present(name), f"{name} is missing") for name in REQUIRED_TEXT]
-    rules += [
-        (~ok("quantity"), "quantity is not a whole number"),
-        (ok("quantity") & (F.col("quantity") < 1), "quantity is below 1"),
-        (present("days_to_ship") & ~ok("days_to_ship"), "days_to_ship is not a whole number"),
-        (~ok("unit_price"), "unit_price is not a plain decimal within decimal(12,2)"),
-        (ok("unit_price") & (F.col("unit_price") < 0), "unit_price is negative"),
-    ]
-    for name in ("discount", "gross_revenue", "net_revenue", "cogs", "profit", "profit_margin"):
-        dtype = FIELD_TYPES[name]
-        rules.append((present(name) & ~ok(name), f"{name} is not a plain decimal within decimal({dtype.precision},{dtype.scale})"))
-    # Each rule becomes one boolean column; the reason text is then assembled
-    # once (concat_ws skips the NULLs of rules that hold).
-    flagged = typed.select(
-        "*", *[F.coalesce(cond, F.lit(True)).alias(f"_rule{i}") for i, (cond, _) in enumerate(rules)]
-    )
-    text_of_reason = F.concat_ws("; ", *[F.when(F.col(f"_rule{i}"), F.lit(r)) for i, (_, r) in enumerate(rules)])
-    explained = flagged.select("*", text_of_reason.alias("_reason"))
+    invalid = {name: ~ok(name) for name in ORDER_COLUMNS if f"ok_{name}" in typed.columns}
+    invalid |= {name: F.col(name).isNull() for name in ("order_date", "ship_date")}
+    invalid["quantity"] = ~ok("quantity") | (F.col("quantity") < 1)
+    invalid["unit_price"] = ~ok("unit_price") | (F.col("unit_price") < 0)
+
+    def fault(name: str) -> Column:
+        missing = F.when(t(name).isNull(), F.lit(f"{name} missing" if name in REQUIRED else None))
+        return missing.when(F.coalesce(invalid[name], F.lit(True)), f"{name} invalid") if name in invalid else missing
+
+    # concat_ws skips the NULLs of fields without fault.
+    explained = typed.select("*", F.concat_ws("; ", *map(fault, ORDER_COLUMNS)).alias("_reason"))
     discount = F.coalesce(F.col("discount"), F.lit(0).cast(FIELD_TYPES["discount"]))
     return explained.select(
         *[(discount if name == "discount" else F.col(name)).cast(FIELD_TYPES[name]).alias(name) for name in ORDER_COLUMNS],
@@ -243,6 +230,30 @@ SELECT *, (
 FROM (SELECT file_name, line_no, loaded_at, {', '.join(_duck_clean(c) for c in ORDER_COLUMNS)} FROM order_feed)
 """
 
+
+def _duck_fault(name: str) -> str:
+    c, kind = f"c_{name}", FIELD_TYPES[name]
+    if name in ("order_date", "ship_date"):
+        ok = _duck_date_ok(c)
+    elif isinstance(kind, T.DecimalType):
+        ok = _duck_decimal_ok(c, kind.precision, kind.scale)
+    else:
+        ok = _duck_int_ok(c) if isinstance(kind, T.IntegerType) else "true"
+    extra = {
+        "order_id": f" AND regexp_full_match({c}, '(?i)ord-[0-9]+')",
+        "quantity": f" AND TRY_CAST({c} AS INTEGER) >= 1",
+        "unit_price": f" AND TRY_CAST({c} AS DECIMAL(12,2)) >= 0",
+    }
+    missing = f"'{name} missing'" if name in REQUIRED else "NULL"
+    return f"CASE WHEN {c} IS NULL THEN {missing} WHEN NOT ({ok}{extra.get(name, '')}) THEN '{name} invalid' END"
+
+
+FEED_QUARANTINE_SQL = f"""
+SELECT file_name, line_no, loaded_at, {', '.join(ORDER_COLUMNS)}, concat_ws('; ', {', '.join(map(_duck_fault, ORDER_COLUMNS))}) AS reason
+FROM (SELECT *, {', '.join(f"nullif(nullif(nullif(trim({c}), ''), 'NULL'), 'N/A') AS c_{c}" for c in ORDER_COLUMNS)} FROM order_feed)
+WHERE reason <> ''
+"""
+
 LOAD_ORDER_FEED_SQL = f"""
 SELECT upper(order_id) AS order_id, TRY_CAST(order_date AS DATE) AS order_date, TRY_CAST(ship_date AS DATE) AS ship_date,
        region, country, sales_rep, category, product, channel, TRY_CAST(quantity AS INTEGER) AS quantity,
