@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Bytes of content that are compared together, if a single key doesn't have more.
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 1_000_000
 
 
 #: Bits of a packed place that hold the number of windows; longer runs are split.
