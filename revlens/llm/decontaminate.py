@@ -71,7 +71,7 @@ class ItemMatcher:
         """Each item in the text and its fewest edits there."""
         text = normal(text)
         best: dict[int, int] = {}
-        tried: dict[int, int] = {}
+        tried: set[tuple[int, int]] = set()
         for end, (size, places) in self._pieces.iter(text):
             for k, offset in places:
                 if best.get(k) == 0:
@@ -81,11 +81,13 @@ class ItemMatcher:
                 if text.startswith(pattern, max(first, 0)):
                     best[k] = 0
                     continue
-                # Hits of several pieces of one passage need one look: the window of each is widened for that.
-                if first <= tried.get(k, -1):
+                # Hits of several pieces of one passage start close together. They share a look that is wide enough for all of them.
+                span = first // (edits + 1)
+                if (k, span) in tried:
                     continue
-                tried[k] = first + edits
-                distance = least_distance(pattern, text[max(0, first - edits) : first + len(pattern) + 3 * edits])
+                tried.add((k, span))
+                least = span * (edits + 1)
+                distance = least_distance(pattern, text[max(0, least - edits) : least + len(pattern) + 2 * edits])
                 if distance <= min(edits, best.get(k, edits)):
                     best[k] = distance
         return [(self._items[k][0], edits) for k, edits in best.items()]

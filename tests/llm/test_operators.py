@@ -208,6 +208,22 @@ def test_edit_distance_and_leaks(spark):
     assert found == {(2, 7, 0), (3, 7, 1)}
 
 
+def test_leaks_lie_anywhere_in_a_text():
+    item = "The quick brown fox jumps over the lazy dog while seven wizards watch from the old stone bridge."
+    matcher = decontaminate.ItemMatcher([(7, item)], 20)
+    for cut in (1, 2, 4):
+        assert matcher.find(item[cut:] + " And so on.") == [(7, cut)]
+    assert matcher.find(item[5:]) == []
+    # Made-up texts of few letters, in which pieces of an item also stand where the item doesn't.
+    rng = random.Random(4)
+    for _ in range(500):
+        pattern = "".join(rng.choices("ab", k=rng.randrange(20, 70)))
+        near = [c for c in pattern if rng.random() > 0.04]
+        text = "".join(rng.choices("ab", k=rng.randrange(30))) + "".join(near) + pattern[: rng.randrange(30)]
+        least = decontaminate.least_distance(pattern, text)
+        assert decontaminate.ItemMatcher([(1, pattern)], 20).find(text) == ([(1, least)] if least <= len(pattern) // 20 else [])
+
+
 def test_rules_reject_only_what_looks_bad(spark):
     rng = random.Random(2)
     clean = [" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(80)) for _ in range(200)]
