@@ -1,10 +1,7 @@
-"""Main text of web pages by page templates inferred per host.
+"""Main text of web pages.
 
-The pages of a host come from few templates. Each page is reduced to its stream of
-structural tags and text slots. The streams of a host are aligned one after the
-other into a wrapper: a regular expression without alternatives, in which
-what some pages lack is optional and what repeats is a repeated group. The
-wrapper's text slots are then told apart by where they stand and how much text they hold.
+Each page is reduced to its stream of text slots, named by the tags around them. The main
+text is found among them by where they stand and how much text they hold.
 """
 
 from __future__ import annotations
@@ -12,15 +9,14 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterable, Iterator
-from difflib import SequenceMatcher
+from functools import lru_cache
+from itertools import groupby, takewhile
+from operator import itemgetter
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import checkpointed
-
 #: Markup that is no text, then tags. A quoted value may hold angle brackets.
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)\b.*?(?:</\1\s*>|\Z)"
@@ -42,6 +38,10 @@ BESIDE_NAMES = frozenset(
 )
 #: Containers that hold the main text where a page has them.
 MAIN = ("article", "main")
+#: Containers that are part of the text around them.
+INSETS = frozenset("table ul ol dl figure".split())
+#: What a place's tags and names say of its text.
+ASIDE, OPEN, MARKED = range(3)
 
 Slot = tuple[str, str]
 
@@ -85,98 +85,41 @@ def slots(page: str) -> Iterator[Slot]:
     yield from block()
 
 
-def skeleton(found: Iterable[Slot]) -> tuple[tuple[str, int], ...]:
-    """The paths of a page's slots with their amounts of text; a slot that repeats is one."""
-    folded: list[list] = []
-    for path, text in found:
-        if folded and folded[-1][0] == path:
-            folded[-1][1] += len(text)
-        else:
-            folded.append([path, len(text)])
-    return tuple((path, size) for path, size in folded)
-
-
-class Wrapper:
-    """A union-free expression over slots: each part has a path, an amount of text and whether it is optional or repeated."""
-
-    def __init__(self, paths: Iterable[str] = (), sizes: Iterable[int] = ()):
-        self.parts = [[path, size, False] for path, size in zip(paths, sizes)]
-
-    def align(self, paths: list[str], sizes: list[int]) -> None:
-        """Widens the wrapper until it also takes a page with these slots."""
-        own = [p[0] for p in self.parts]
-        if own == paths:
-            for part, size in zip(self.parts, sizes):
-                part[1] += size
-            return
-        merged = []
-        for kind, a0, a1, b0, b1 in SequenceMatcher(None, own, paths, autojunk=False).get_opcodes():
-            if kind == "equal":
-                merged += [[p[0], p[1] + size, p[2]] for p, size in zip(self.parts[a0:a1], sizes[b0:b1])]
-            else:
-                merged += [[p[0], p[1], True] for p in self.parts[a0:a1]]
-                merged += [[path, size, True] for path, size in zip(paths[b0:b1], sizes[b0:b1])]
-        # A group that now stands twice in a row is one that repeats.
-        self.parts = []
-        for part in merged:
-            if self.parts and self.parts[-1][0] == part[0]:
-                self.parts[-1][1] += part[1]
-                self.parts[-1][2] &= part[2]
-            else:
-                self.parts.append(part)
-
-    def main_paths(self) -> list[str]:
-        """The places of the main text.
-
-        Slots beside it are known by their tags and names. Of the others, those in an article
-        or main element count; without one, those in the container with the most text.
-        """
-        sizes: dict[str, int] = {}
-        for path, size, _ in self.parts:
-            steps = [step.split(".") for step in path.split("/")]
-            if not any(s[0] in BESIDE or BESIDE_NAMES & {*s[1:]} for s in steps):
-                sizes[path] = sizes.get(path, 0) + size
-        marked = [p for p in sizes if any(s.split(".")[0] in MAIN or "main" in s.split(".")[1:] for s in p.split("/"))]
-        if marked or not sizes:
-            return marked
-        top = max(sizes, key=lambda p: (sizes[p], p))
-        return [p for p in sizes if p == top or p.startswith(top + "/")]
-
-
-def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and the ``paths`` of its main text, learnt from all pages (``host, html``).
-
-    Pages are reduced to skeletons and equal ones added up before a host's are brought
-    together, so what meets in one task is a host's distinct layouts, not its pages.
-    """
+def parts_of(page: str) -> list[Slot]:
+    """A page's text, one part for all blocks that follow each other in the same place, one line per block."""
+    return [(path, "\n".join(text for _, text in found)) for path, found in groupby(slots(page), key=itemgetter(0))]
 
-    def reduce(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [tuple(zip(*skeleton(slots(page.as_py())))) or ((), ()) for page in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([list(f[0]) for f in found], pa.list_(pa.string())), pa.array([list(f[1]) for f in found], pa.list_(pa.int64()))],
-                ["host", "paths", "sizes"],
-            )
-
-    def infer(key: tuple, layouts: pd.DataFrame) -> pd.DataFrame:
-        wrapper = Wrapper()
-        # The most common layout comes first, so that rare ones become its optional parts.
-        for row in layouts.sort_values(["pages", "layout"], ascending=[False, True]).itertuples():
-            paths, sizes = row.layout.split("\n"), list(row.sizes)
-            if wrapper.parts:
-                wrapper.align(paths, sizes)
-            else:
-                wrapper = Wrapper(paths, sizes)
-        return pd.DataFrame({"host": [key[0]], "paths": [wrapper.main_paths()]})
-
-    reduced = pages.mapInArrow(reduce, "host string, paths array<string>, sizes array<long>").filter(F.size("paths") > 0)
-    placed = reduced.select("host", F.array_join("paths", "\n").alias("layout"), F.posexplode("sizes").alias("place", "size"))
-    summed = placed.groupBy("host", "layout", "place").agg(F.sum("size").alias("size"), F.count("*").alias("pages"))
-    layouts = summed.groupBy("host", "layout").agg(
-        F.max("pages").alias("pages"),
-        F.transform(F.array_sort(F.collect_list(F.struct("place", "size"))), lambda x: x["size"]).alias("sizes"),
-    )
-    return layouts.groupBy("host").applyInPandas(infer, "host string, paths array<string>")
+
+@lru_cache(10_000)
+def standing(path: str) -> int:
+    """What tags say of a place: ``MARKED`` as main text, ``OPEN``, or ``ASIDE``."""
+    steps = [step.split(".") for step in path.split("/")]
+    if any(s[0] in BESIDE or BESIDE_NAMES & {*s[1:]} for s in steps):
+        return ASIDE
+    return MARKED if any(s[0] in MAIN or "main" in s[1:] for s in steps) else OPEN
+
+
+@lru_cache(10_000)
+def container(path: str) -> str:
+    """The container that a text belongs to; lists, tables and figures are part of the text around them."""
+    return "/".join(takewhile(lambda step: step.split(".")[0] not in INSETS, path.split("/")))
+
+
+def main_text(parts: list[Slot]) -> str:
+    """The main text of a page.
+
+    Parts beside it are known by their tags and names. Of the others, those in an article or
+    main element count; on a page without one, those in the container with the most text.
+    """
+    marked = [text for path, text in parts if standing(path) == MARKED]
+    if marked:
+        return "\n".join(marked)
+    rest = [p for p in parts if standing(p[0]) == OPEN]
+    sizes: dict[str, int] = {}
+    for path, text in rest:
+        sizes[container(path)] = sizes.get(container(path), 0) + len(text)
+    top = max(sizes, key=lambda p: (sizes[p], p), default="")
+    return "\n".join(text for path, text in rest if container(path) == top or path.startswith(top + "/"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -185,26 +128,18 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
     reader comments are left out. Character references are decoded and white space within
     a block becomes one space. Null or broken markup gives what text can be read, or
-    an empty string. A page without url belongs to the host ''. Repeated rows are extracted each.
+    an empty string. Repeated rows are extracted each.
     """
     rows = pages.select(
         "page_id",
         "url",
-        F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[^/?#]*:)?//([^/?#]*)", 1)).alias("host"),
         F.coalesce("html", F.lit("")).alias("html"),
     )
-    wrappers = checkpointed(infer_wrappers(rows.select("host", "html")))
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for page, paths in zip(batch.column(2), batch.column(3).to_pylist()):
-                main = {*(paths or ())}
-                texts.append("\n".join(text for path, text in slots(page.as_py()) if path in main))
+            texts = [main_text(parts_of(page.as_py())) for page in batch.column(2)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kind = rows.schema["page_id"].dataType.simpleString()
-    # So few hosts fit any executor; more are joined by a shuffle.
-    wrappers = F.broadcast(wrappers) if wrappers.count() <= 50_000 else wrappers
-    joined = rows.join(wrappers, "host", "left").select("page_id", "url", "html", "paths")
-    return joined.mapInArrow(extract, f"page_id {kind}, url string, text string")
+    return rows.mapInArrow(extract, f"page_id {kind}, url string, text string")

@@ -247,3 +247,20 @@ def test_page_text(spark):
     ]
     got = {r["page_id"]: r["text"] for r in html_wrappers.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert got == {1: "A & B\nOne two three\nFour", 2: "A & B\nOne two three\nFour", 3: "", 4: "", 5: "cut"}
+
+
+def page_texts(spark, pages):
+    rows = [(k, url, html) for k, (url, html) in enumerate(pages)]
+    found = html_wrappers.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r["text"] for r in sorted(found, key=lambda r: r["page_id"])]
+
+
+def test_pages_of_one_host_may_differ_in_layout(spark):
+    layouts = ["<article><p>{}</article>", "<div class=post><p>{}</div>", "<div class=post><p>{}</div>", "<div class=story><p>{}</div>"]
+    texts = [f"Text {k} of a made-up page." for k in range(len(layouts))]
+    for first in (0, 1):
+        for url in ("http://a.example/", None):
+            pages = [(url, "<body>" + layout.format(text)) for layout, text in zip(layouts, texts)]
+            assert page_texts(spark, pages[first:]) == texts[first:]
+    table = "<body><div class=post><p>Short text.<table><tr><td>A table with more text than that</table></div><div>x</div>"
+    assert page_texts(spark, [(None, table)]) == ["Short text.\nA table with more text than that"]
