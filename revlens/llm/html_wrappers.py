@@ -41,7 +41,7 @@ MAIN = ("article", "main")
 #: Containers that are part of the text around them.
 INSETS = frozenset("table ul ol dl figure".split())
 #: What a place's tags and names say of its text.
-ASIDE, OPEN, MARKED = range(3)
+ASIDE, DOUBTFUL, FRAMED, OPEN, MARKED = range(5)
 
 Slot = tuple[str, str]
 
@@ -92,11 +92,26 @@ def parts_of(page: str) -> list[Slot]:
 
 @lru_cache(10_000)
 def standing(path: str) -> int:
-    """What tags say of a place: ``MARKED`` as main text, ``OPEN``, or ``ASIDE``."""
+    """What tags and names say of a place.
+
+    ``MARKED`` is in an article or main element, ``OPEN`` in neither, and ``ASIDE`` beside the text.
+    Names of the page's body, of main elements and of articles often tell of a part inside or next to them
+    ("has-sidebar"), so they count for nothing. So may those of containers around: an article or
+    main element in a container named like a part beside the text is ``FRAMED``, or ``DOUBTFUL`` if its own name
+    is such a one too, as those of reader comments are.
+    """
     steps = [step.split(".") for step in path.split("/")]
-    if any(s[0] in BESIDE or BESIDE_NAMES & {*s[1:]} for s in steps):
+    if any(s[0] in BESIDE for s in steps):
+        return ASIDE
+    named = [bool(BESIDE_NAMES & {*s[1:]}) for s in steps]
+    first = next((k for k, s in enumerate(steps) if s[0] in MAIN), len(steps))
+    article = next((k for k, s in enumerate(steps) if s[0] == "article"), len(steps))
+    free = [s[0] in ("body", "main") or k == article for k, s in enumerate(steps)]
+    if any(n and not f for n, f in zip(named[first:], free[first:])):
         return ASIDE
-    return MARKED if any(s[0] in MAIN or "main" in s[1:] for s in steps) else OPEN
+    if any(n and not f for n, f in zip(named[:first], free)):
+        return ASIDE if first == len(steps) else DOUBTFUL if any(named[first:]) else FRAMED
+    return MARKED if first < len(steps) or any("main" in s[1:] for s in steps) else OPEN
 
 
 @lru_cache(10_000)
@@ -109,17 +124,19 @@ def main_text(parts: list[Slot]) -> str:
     """The main text of a page.
 
     Parts beside it are known by their tags and names. Of the others, those in an article or
-    main element count; on a page without one, those in the container with the most text.
+    main element count; on a page without one, those in the container with the most text, or in
+    articles whose surroundings are named like a part beside the text if these hold more.
     """
-    marked = [text for path, text in parts if standing(path) == MARKED]
+    marked, framed, doubtful = ("\n".join(text for path, text in parts if standing(path) == k) for k in (MARKED, FRAMED, DOUBTFUL))
     if marked:
-        return "\n".join(marked)
+        return marked
     rest = [p for p in parts if standing(p[0]) == OPEN]
     sizes: dict[str, int] = {}
     for path, text in rest:
         sizes[container(path)] = sizes.get(container(path), 0) + len(text)
     top = max(sizes, key=lambda p: (sizes[p], p), default="")
-    return "\n".join(text for path, text in rest if container(path) == top or path.startswith(top + "/"))
+    found = "\n".join(text for path, text in rest if container(path) == top or path.startswith(top + "/"))
+    return max(found, framed, key=len) or doubtful
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -264,3 +264,16 @@ def test_pages_of_one_host_may_differ_in_layout(spark):
             assert page_texts(spark, pages[first:]) == texts[first:]
     table = "<body><div class=post><p>Short text.<table><tr><td>A table with more text than that</table></div><div>x</div>"
     assert page_texts(spark, [(None, table)]) == ["Short text.\nA table with more text than that"]
+
+
+def test_names_of_whole_pages_and_articles_hide_no_text(spark):
+    beside = "<div id=comments><article class=comment>A longer comment that a reader made</article></div><div class=sidebar>Links</div>"
+    pages = [
+        "<body class='has-sidebar'><div class=post><p>Text</div>" + beside.replace("article", "div"),
+        "<body class='has-sidebar'><article class='post comments-open'><p>Text</article>" + beside,
+        "<body><main class='with-sidebar'><p>Text" + beside.replace("article", "div") + "</main>",
+        "<body><div class='page has-sidebar'><article><p>Text</article>" + beside + "</div>",
+        "<body><div class='page has-sidebar'><main><article class='comments-open'><p>Text</article></main></div>",
+        "<body><div class=post><p>Text</div>" + beside,
+    ]
+    assert page_texts(spark, [(f"http://{k}.example/", page) for k, page in enumerate(pages)]) == ["Text"] * len(pages)
