@@ -1,22 +1,31 @@
-"""Main text of web pages.
-
-Each page is reduced to its stream of text slots, named by the tags around them. The main
-text is found among them by where they stand and how much text they hold.
+"""Main text of web pages by page templates inferred per host.
+
+The pages of a host come from few templates. Each page is reduced to its stream of
+text slots, named by the tags around them. The streams of a host are aligned one after the
+other into a wrapper: a regular expression without alternatives, in which
+what some pages lack is optional and what repeats is a repeated group. Slots that
+read the same on all pages are the host's template. The main text of each page is
+then found among its other slots by where they stand and how much text they hold.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
+from difflib import SequenceMatcher
 from functools import lru_cache
 from itertools import groupby, takewhile
 from operator import itemgetter
 
+import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .common import checkpointed
+
 #: Markup that is no text, then tags. A quoted value may hold angle brackets.
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)\b.*?(?:</\1\s*>|\Z)"
@@ -120,17 +129,19 @@ def container(path: str) -> str:
     return "/".join(takewhile(lambda step: step.split(".")[0] not in INSETS, path.split("/")))
 
 
-def main_text(parts: list[Slot]) -> str:
+def main_text(parts: list[Slot], template: Container[int] = ()) -> str:
     """The main text of a page.
 
     Parts beside it are known by their tags and names. Of the others, those in an article or
     main element count; on a page without one, those in the container with the most text, or in
     articles whose surroundings are named like a part beside the text if these hold more.
+    What belongs to the host's ``template`` counts only where a page has nothing else.
     """
     marked, framed, doubtful = ("\n".join(text for path, text in parts if standing(path) == k) for k in (MARKED, FRAMED, DOUBTFUL))
     if marked:
         return marked
     rest = [p for p in parts if standing(p[0]) == OPEN]
+    rest = [p for p in rest if digest(*p) not in template] or rest
     sizes: dict[str, int] = {}
     for path, text in rest:
         sizes[container(path)] = sizes.get(container(path), 0) + len(text)
@@ -139,24 +150,98 @@ def main_text(parts: list[Slot]) -> str:
     return max(found, framed, key=len) or doubtful
 
 
+def digest(path: str, text: str) -> int:
+    """A signed 64-bit name of a text in its place."""
+    return xxhash.xxh64_intdigest(f"{path}\n{text}") - (1 << 63)
+
+
+class Wrapper:
+    """A union-free expression over parts of pages: each has a path, the digest of its text or None if that varies, and a number of pages."""
+
+    def __init__(self) -> None:
+        self.parts: list[tuple[str, int | None, int]] = []
+
+    def align(self, page: list[tuple[str, int | None, int]]) -> None:
+        """Widens the wrapper until it also takes pages with these parts."""
+        own, paths = [p[0] for p in self.parts], [p[0] for p in page]
+        merged = []
+        for kind, a0, a1, b0, b1 in SequenceMatcher(None, own, paths, autojunk=False).get_opcodes():
+            if kind == "equal":
+                merged += [(path, text if text == other else None, n + m) for (path, text, n), (_, other, m) in zip(self.parts[a0:a1], page[b0:b1])]
+            else:
+                # What only some pages have is optional.
+                merged += self.parts[a0:a1] + page[b0:b1]
+        # A part that now stands twice in a row is one that repeats.
+        self.parts = []
+        for path, text, n in merged:
+            if self.parts and self.parts[-1][0] == path:
+                _, other, m = self.parts[-1]
+                self.parts[-1] = (path, text if text == other else None, max(n, m))
+            else:
+                self.parts.append((path, text, n))
+
+    def template(self, least: int = 3) -> list[int]:
+        """The digests of parts that read the same on all pages that have them, ``least`` at least."""
+        return [text for _, text, n in self.parts if text is not None and n >= least]
+
+
+def infer_templates(pages: DataFrame) -> DataFrame:
+    """``host`` and the digests of its ``template`` texts, learnt from all pages (``host, html``).
+
+    Only parts that tags and names leave open are aligned. Pages are reduced to digests and equal
+    ones dropped before a host's are brought together, so copies of a page don't make its text
+    a template, and what meets in one task is a host's distinct layouts, not its pages.
+    """
+
+    def reduce(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [[p for p in parts_of(page.as_py()) if standing(p[0]) == OPEN] for page in batch.column(1)]
+            layouts = ["\n".join(path for path, _ in parts) for parts in found]
+            texts = [[digest(*p) for p in parts] for parts in found]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(layouts, pa.string()), pa.array(texts, pa.list_(pa.int64()))], ["host", "layout", "texts"]
+            )
+
+    def infer(key: tuple, layouts: pd.DataFrame) -> pd.DataFrame:
+        wrapper = Wrapper()
+        # The most common layout comes first, so that rare ones become its optional parts.
+        for row in layouts.sort_values(["pages", "layout"], ascending=[False, True]).itertuples():
+            texts = [t["least"] if t["least"] == t["most"] else None for t in row.texts]
+            wrapper.align([(path, text, row.pages) for path, text in zip(row.layout.split("\n"), texts)])
+        return pd.DataFrame({"host": [key[0]], "template": [wrapper.template()]})
+
+    reduced = pages.mapInArrow(reduce, "host string, layout string, texts array<long>").filter(F.size("texts") > 0).distinct()
+    placed = reduced.select("host", "layout", F.posexplode("texts").alias("place", "text"))
+    summed = placed.groupBy("host", "layout", "place").agg(F.min("text").alias("least"), F.max("text").alias("most"), F.count("*").alias("pages"))
+    layouts = summed.groupBy("host", "layout").agg(
+        F.max("pages").alias("pages"), F.array_sort(F.collect_list(F.struct("place", "least", "most"))).alias("texts")
+    )
+    return layouts.groupBy("host").applyInPandas(infer, "host string, template array<long>").filter(F.size("template") > 0)
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` of every page: its main text, one line per block.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
     reader comments are left out. Character references are decoded and white space within
     a block becomes one space. Null or broken markup gives what text can be read, or
-    an empty string. Repeated rows are extracted each.
+    an empty string. A page without url belongs to the host ''. Repeated rows are extracted each.
     """
     rows = pages.select(
         "page_id",
         "url",
+        F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[^/?#]*:)?//([^/?#]*)", 1)).alias("host"),
         F.coalesce("html", F.lit("")).alias("html"),
     )
+    templates = checkpointed(infer_templates(rows.select("host", "html")))
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(parts_of(page.as_py())) for page in batch.column(2)]
+            texts = [main_text(parts_of(page.as_py()), {*(template or ())}) for page, template in zip(batch.column(2), batch.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kind = rows.schema["page_id"].dataType.simpleString()
-    return rows.mapInArrow(extract, f"page_id {kind}, url string, text string")
+    # So few hosts fit any executor; more are joined by a shuffle.
+    templates = F.broadcast(templates) if templates.count() <= 50_000 else templates
+    joined = rows.join(templates, "host", "left").select("page_id", "url", "html", "template")
+    return joined.mapInArrow(extract, f"page_id {kind}, url string, text string")

@@ -277,3 +277,12 @@ def test_names_of_whole_pages_and_articles_hide_no_text(spark):
         "<body><div class=post><p>Text</div>" + beside,
     ]
     assert page_texts(spark, [(f"http://{k}.example/", page) for k, page in enumerate(pages)]) == ["Text"] * len(pages)
+
+
+def test_text_that_all_pages_share_is_template(spark):
+    notice = "<div class=legal><p>" + "All rights in this made-up notice are reserved. " * 5 + "</div>"
+    texts = [f"Short text {k}." for k in range(5)]
+    pages = [("http://a.example/", f"<div class={'post' if k < 3 else 'story'}><p>{text}</div>{notice}") for k, text in enumerate(texts)]
+    assert page_texts(spark, pages) == texts
+    # Copies of one page say nothing of a template.
+    assert page_texts(spark, [("http://b.example/", "<div><p>A text</div><div class=legal>Note</div>")] * 4) == ["A text"] * 4
