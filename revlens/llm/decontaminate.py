@@ -14,6 +14,11 @@ def normal(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def within_word(text: str, at: int) -> bool:
+    """Whether a word goes on from the character before ``at`` to the one there."""
+    return 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+
+
 def least_distance(pattern: str, text: str) -> int:
     """Edits between ``pattern`` and the part of ``text`` that is closest to it.
 
@@ -49,15 +54,17 @@ class ItemMatcher:
 
     An item with a budget of k edits is cut into k + 1 pieces: wherever it lies within
     the budget, one piece lies unchanged. One automaton finds all pieces of all
-    items, and the surroundings of a hit are verified.
+    items, and the surroundings of a hit are verified. Items of under ``min_chars``
+    characters have no budget and count only where no word goes on beyond them.
     """
 
-    def __init__(self, items: Sequence[tuple[object, str]], chars_per_edit: int):
+    def __init__(self, items: Sequence[tuple[object, str]], chars_per_edit: int, min_chars: int = 0):
         import ahocorasick
 
         self._items = [(item, normal(text)) for item, text in items]
         self._pieces = ahocorasick.Automaton()
-        self._edits = [len(text) // chars_per_edit for _, text in self._items]
+        self._min_chars = min_chars
+        self._edits = [len(text) // chars_per_edit if len(text) >= min_chars else 0 for _, text in self._items]
         places: dict[str, list[tuple[int, int]]] = {}
         for k, ((_, text), edits) in enumerate(zip(self._items, self._edits)):
             cuts = [len(text) * j // (edits + 1) for j in range(edits + 2)]
@@ -78,6 +85,10 @@ class ItemMatcher:
                     continue
                 pattern, edits = self._items[k][1], self._edits[k]
                 first = end + 1 - size - offset
+                if len(pattern) < self._min_chars:
+                    if not (within_word(text, first) or within_word(text, end + 1)):
+                        best[k] = 0
+                    continue
                 if text.startswith(pattern, max(first, 0)):
                     best[k] = 0
                     continue
@@ -100,19 +111,19 @@ def find_leaks(
 
     Case and white space don't count; otherwise one edit per ``chars_per_edit`` characters of
     the item is forgiven. Items of under ``min_chars`` characters would match
-    by chance and are left out, as are null ones. Items are searched in blocks of at most about
+    by chance that way, so they count only unchanged and as whole words. Null and blank ones are left out. Items are searched in blocks of at most about
     ``block_chars`` characters, each with one pass over the documents, so a task
     holds one block however many items there are. Null texts have no leaks. Repeated rows
     are reported each.
     """
-    known = items.select("item_id", "text").filter(F.length("text") >= min_chars).dropDuplicates()
+    known = items.select("item_id", "text").filter(F.length("text") > 0).dropDuplicates()
     kinds = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {items.schema['item_id'].dataType.simpleString()}, edits int"
     item_type = items.schema["item_id"].dataType
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
     def search(block: list[tuple[object, str]]) -> DataFrame:
         def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            matcher = ItemMatcher(block, chars_per_edit)
+            matcher = ItemMatcher(block, chars_per_edit, min_chars)
             for batch in batches:
                 found = [(k, item, edits) for k, text in enumerate(batch.column(1)) for item, edits in matcher.find(text.as_py())]
                 at, item, edits = zip(*found) if found else ((), (), ())
@@ -128,7 +139,7 @@ def find_leaks(
     item_arrow = to_arrow_type(item_type)
     found, block, size = None, [], 0
     for row in known.toLocalIterator():
-        if len(normal(row["text"])) < min_chars:
+        if not normal(row["text"]):
             continue
         block.append((row["item_id"], row["text"]))
         size += len(row["text"])

@@ -205,7 +205,7 @@ def test_edit_distance_and_leaks(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     items = spark.createDataFrame([(7, item), (8, None), (9, "dog")], "item_id long, text string")
     found = {tuple(r) for r in decontaminate.find_leaks(docs, items).collect()}
-    assert found == {(2, 7, 0), (3, 7, 1)}
+    assert found == {(2, 7, 0), (3, 7, 1), (2, 9, 0), (3, 9, 0)}
 
 
 def test_leaks_lie_anywhere_in_a_text():
@@ -224,6 +224,13 @@ def test_leaks_lie_anywhere_in_a_text():
         assert decontaminate.ItemMatcher([(1, pattern)], 20).find(text) == ([(1, least)] if least <= len(pattern) // 20 else [])
 
 
+def test_short_items_count_as_whole_words():
+    matcher = decontaminate.ItemMatcher([(1, "What is 2+2?"), (2, "7 + 5")], 5, min_chars=20)
+    assert matcher.find("Q: what is  2+2? A: 4") == [(1, 0)]
+    assert matcher.find("17 + 5, 7 + 53 and what is 2+3?") == []
+    assert matcher.find("17 + 5 or 7 + 5") == [(2, 0)]
+
+
 def test_rules_reject_only_what_looks_bad(spark):
     rng = random.Random(2)
     clean = [" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(80)) for _ in range(200)]
