@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -104,6 +104,21 @@ class ItemMatcher:
         return [(self._items[k][0], edits) for k, edits in best.items()]
 
 
+def item_blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple[object, str]]]:
+    """The items with text, in blocks of at most about ``block_chars`` characters."""
+    block, size = [], 0
+    for row in items.select("item_id", "text").filter(F.length("text") > 0).dropDuplicates().toLocalIterator():
+        if not normal(row["text"]):
+            continue
+        block.append((row["item_id"], row["text"]))
+        size += len(row["text"])
+        if size >= block_chars:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
 def find_leaks(
     docs: DataFrame, items: DataFrame, chars_per_edit: int = 20, min_chars: int = 20, block_chars: int = 20_000_000
 ) -> DataFrame:
@@ -116,7 +131,6 @@ def find_leaks(
     holds one block however many items there are. Null texts have no leaks. Repeated rows
     are reported each.
     """
-    known = items.select("item_id", "text").filter(F.length("text") > 0).dropDuplicates()
     kinds = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {items.schema['item_id'].dataType.simpleString()}, edits int"
     item_type = items.schema["item_id"].dataType
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -137,21 +151,30 @@ def find_leaks(
     from pyspark.sql.pandas.types import to_arrow_type
 
     item_arrow = to_arrow_type(item_type)
-    found, block, size = None, [], 0
-    for row in known.toLocalIterator():
-        if not normal(row["text"]):
-            continue
-        block.append((row["item_id"], row["text"]))
-        size += len(row["text"])
-        if size >= block_chars:
-            part = search(block)
-            found, block, size = part if found is None else found.union(part), [], 0
-    if block:
+    found = None
+    for block in item_blocks(items, block_chars):
         part = search(block)
         found = part if found is None else found.union(part)
     return docs.sparkSession.createDataFrame([], kinds) if found is None else found
 
 
-def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents in which no item lies, all columns kept. Documents without an id stay."""
-    return docs.join(find_leaks(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def without_leaks(
+    docs: DataFrame, items: DataFrame, chars_per_edit: int = 20, min_chars: int = 20, block_chars: int = 20_000_000
+) -> DataFrame:
+    """The documents in which no item lies as :func:`find_leaks` has it, all columns kept.
+
+    Each row is judged by its own text, whatever its id.
+    """
+    at = docs.columns.index("text")
+
+    def clean(block: list[tuple[object, str]]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            matcher = ItemMatcher(block, chars_per_edit, min_chars)
+            for batch in batches:
+                yield batch.filter(pa.array([not matcher.find(text.as_py() or "") for text in batch.column(at)], pa.bool_()))
+
+        return keep
+
+    for block in item_blocks(items, block_chars):
+        docs = docs.mapInArrow(clean(block), docs.schema)
+    return docs

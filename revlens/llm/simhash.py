@@ -175,25 +175,35 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, errors: int = 2) ->
     ``doc_id`` names no component unless a whole component has no other. Other columns
     are not read.
     """
+    return _grouped(docs, shingle_words, errors).drop("root")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, errors: int) -> DataFrame:
+    """:func:`near_duplicates` with ``root``, which differs between all groups even if they share a smallest id."""
     marked = checkpointed(with_fingerprints(docs, shingle_words))
     first = checkpointed(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
     roots = components(near_links(first.select("fingerprint"), errors)).withColumnRenamed("node", "fingerprint")
     member = first.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     least = member.groupBy("root").agg(F.min("first").alias("component_id"))
-    return marked.join(member.join(least, "root").select("fingerprint", "component_id"), "fingerprint")
+    return marked.join(member.join(least, "root").select("fingerprint", "root", "component_id"), "fingerprint")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, errors: int = 2) -> DataFrame:
     """The documents that name their component: one of each group of near duplicates, all columns kept.
 
-    Documents without an id stay. Of rows that repeat both id and text one stays.
+    Documents without an id stay. Rows that share an id are told apart by their texts.
     """
-    found = near_duplicates(docs, shingle_words, errors)
+    found = _grouped(docs, shingle_words, errors)
     other = found.filter("doc_id <> component_id").select("doc_id")
     repeated = checkpointed(found.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL").select("doc_id"))
     if repeated.isEmpty():
         return docs.join(other, "doc_id", "left_anti").select(docs.columns)
-    # Only rows with a repeated id are compared by their texts.
     single = docs.join(other.union(repeated), "doc_id", "left_anti").select(docs.columns)
-    again = docs.join(repeated, "doc_id", "left_semi").join(other, "doc_id", "left_anti").select(docs.columns)
-    return single.union(again.dropDuplicates(["doc_id", "text"]))
+    # Only rows with a repeated id need their fingerprints again. One of them names each group.
+    own = "_".join(["fingerprint", *docs.columns])
+    signed = F.udf(lambda text: int(np.uint64(fingerprint(text or "", shingle_words)).view(np.int64)), "long")
+    names = found.filter("doc_id = component_id").groupBy("root").agg(F.min(F.struct("doc_id", "fingerprint")).alias("name"))
+    names = names.select("name.doc_id", F.col("name.fingerprint").alias(own))
+    again = docs.join(repeated, "doc_id", "left_semi").withColumn(own, signed("text"))
+    again = again.join(names, ["doc_id", own], "left_semi").dropDuplicates(["doc_id", own])
+    return single.union(again.select(docs.columns))

@@ -93,6 +93,14 @@ def test_one_of_repeated_and_of_close_documents_stays(spark):
     assert sorted(r["doc_id"] or 0 for r in kept) == [0, 1, 3, 4]
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark):
+    a, b, c = (" ".join(f"{x}{k}" for k in range(60)) for x in "abc")
+    docs = spark.createDataFrame([(5, a), (5, b), (3, b), (5, c), (5, c)], "doc_id long, text string")
+    assert sorted(map(tuple, simhash.without_near_duplicates(docs).collect())) == [(3, b), (5, a), (5, c)]
+    items = spark.createDataFrame([(1, b)], "item_id long, text string")
+    assert sorted(map(tuple, decontaminate.without_leaks(docs, items).collect())) == [(5, a), (5, c), (5, c)]
+
+
 def test_shards_are_even_and_slots_gapless(docs):
     slots = collections.defaultdict(list)
     for r in sharding.shard_documents(docs, 3).collect():
