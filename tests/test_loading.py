@@ -174,6 +174,15 @@ def test_csv_round_trip(spark):
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
 
 
+def test_csv_with_line_breaks_round_trips(spark):
+    rows = [(1, "two\nlines", "x"), (2, 'a "b",\r\n\nc', "y"), (3, "", None)]
+    df = spark.createDataFrame(rows, "id int, note string, mark string")
+    path = tempfile.mkdtemp(prefix="csv-") + "/notes"
+    csv.write_csv(df, path)
+    for back in (csv.read_csv(spark, path, df.schema, multi_line=True), csv.read_csv_inferred(spark, path, multi_line=True)):
+        assert sorted(map(tuple, back.collect())) == rows
+
+
 def test_generator_is_layout_independent(spark, sf0001):
     domain = (read_product_catalog(spark, sf0001), read_channel_terms(spark, sf0001),
               read_territories(spark, sf0001), read_rep_roster(spark, sf0001))
