@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from . import (
     classifier,
+    clustering,
     decontaminate,
     html_wrappers,
     packing,
+    planned_packing,
     quality_rules,
     sharding,
     simhash,
     substring_repeats,
     token_counts,
+    whitening,
     window_repeats,
 )
 from .common import checkpointed, table, tokenizer_path
@@ -103,3 +106,25 @@ def words_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without passages of 35 words that stand elsewhere too."""
     cleaned = window_repeats.remove_repeated_windows(table(spark, data_dir, "documents"), width=35)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def tightly_packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in as few sequences of 1,024 tokens as best fit needs."""
+    pieces = planned_packing.cut_at_end(table(spark, data_dir, "documents"), tokenizer_path(VOCABULARY))
+    return planned_packing.pack_by_plan(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 leading whitened components of every embedding, one row each."""
+    whitened = whitening.whiten(table(spark, data_dir, "embeddings"), components=32)
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part")
+    return whitened.select("vec_id", "n", "deviation", "identity_error", parts).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error"
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster of 40, its distance from the centroid, and how tight cluster and clustering are."""
+    found = clustering.cluster_vectors(table(spark, data_dir, "embeddings"), clusters=40, rounds=5)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
