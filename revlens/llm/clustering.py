@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import checkpointed
+from .common import checkpointed, let
 
 Centroid = Sequence[int]
 
@@ -28,8 +28,9 @@ def whole_vectors(vectors: DataFrame, dims: int, scale: int) -> DataFrame:
     return vectors.filter((F.size("embedding") == dims) & finite).select("vec_id", whole.alias("x"))
 
 
-def _numbers(values: Sequence[int]) -> Column:
-    return F.array(*[F.lit(v).cast("bigint") for v in values])
+def _literal(values: Sequence[int]) -> Column:
+    """An array of whole numbers that Spark reads once, when it plans; thousands of single literals would take it minutes."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
 
 
 def _total(numbers: Column) -> Column:
@@ -42,14 +43,17 @@ def nearest(x: Column, centroids: Sequence[Centroid]) -> Column:
     The squared distance is |x|^2 + |c|^2 - 2xc. The first part is the same for all centroids,
     so only the product is computed for each.
     """
-    beyond = [
-        F.struct(
-            (F.lit(sum(v * v for v in c)) - _total(F.zip_with(x, _numbers(c), lambda a, b: a * b)) * 2).alias("distance"),
-            F.lit(k).alias("cluster"),
-        )
-        for k, c in enumerate(centroids)
-    ]
-    return F.array_min(F.array(*beyond))
+    table = F.arrays_zip(
+        F.array(*map(_literal, centroids)).alias("c"),
+        _literal([sum(v * v for v in c) for c in centroids]).alias("square"),
+        _literal(range(len(centroids))).alias("k"),
+    )
+
+    def reach(x: Column, c: Column) -> Column:
+        products = _total(F.zip_with(x, c["c"], lambda a, b: a * b))
+        return F.struct((c["square"] - products * 2).alias("distance"), c["k"].cast("int").alias("cluster"))
+
+    return let(x, lambda x: F.array_min(F.transform(table, lambda c: reach(x, c))))
 
 
 def assigned(rows: DataFrame, centroids: Sequence[Centroid]) -> DataFrame:
