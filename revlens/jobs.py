@@ -10,8 +10,12 @@ from __future__ import annotations
 
 import hashlib
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from .functions.text import stripped
 from .operators import (
     dimensions,
     explore,
@@ -25,7 +29,8 @@ from .operators import (
     reports,
     time_measures,
 )
-from .plans import conform, dashboard, exports, refresh, report_refresh, tables
+from .plans import clustered, conform, dashboard, exports, monthly_rollup, refresh, releases, report_refresh, tables
+from .plans.versions import Versions
 from .session import work_path
 from .sources import feed, generate
 from .sources.tables import (
@@ -52,6 +57,11 @@ def output_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     return work_path(spark, job, _dataset_key(data_dir))
 
 
+def _replaced(spark: SparkSession, data_dir: str, job: str, write: Callable[[str], DataFrame]) -> DataFrame:
+    """Makes what ``write`` puts into a new folder the job's current output; earlier results stay readable."""
+    return Versions(spark, output_dir(spark, data_dir, job)).replace(write)
+
+
 # --- filters and row fields -------------------------------------------------
 
 
@@ -348,22 +358,25 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generate_order_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """5,000 synthetic orders (seed 42) drawn from the domain tables, written as a headed CSV folder."""
-    return generate.generate_order_data(
+    domain = (
         read_product_catalog(spark, data_dir),
         read_channel_terms(spark, data_dir),
         read_territories(spark, data_dir),
         read_rep_roster(spark, data_dir),
-        path=output_dir(spark, data_dir, "generated_orders"),
-        n=5000,
-        seed=42,
+    )
+    return _replaced(
+        spark, data_dir, "generated_orders", lambda path: generate.generate_order_data(*domain, path=path, n=5000, seed=42)
     )
 
 
 def load_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type every valid feed line and quarantine the rest; returns the typed rows written."""
-    path = output_dir(spark, data_dir, "order_feed_load")
-    feed.write_outcomes(feed.parse_feed(read_feed(spark, data_dir)), path)
-    return feed.read_accepted(spark, path)
+
+    def load(path: str) -> DataFrame:
+        feed.write_outcomes(feed.parse_feed(read_feed(spark, data_dir)), path)
+        return feed.read_accepted(spark, path)
+
+    return _replaced(spark, data_dir, "order_feed_load", load)
 
 
 def feed_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -428,11 +441,18 @@ def replace_orders_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_partitioned_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the orders split by status and order year under the shared folder; read them back."""
-    return tables.write_partitioned_orders(
-        _orders(spark, data_dir), output_dir(spark, data_dir, "orders_by_status_year")
+    orders = _orders(spark, data_dir)
+    return _replaced(
+        spark, data_dir, "orders_by_status_year", lambda path: tables.write_partitioned_orders(orders, path)
     )
 
 
+def write_clustered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the orders so that lookups by date, region, rep, category or status read a small part; read them back."""
+    orders = _orders(spark, data_dir)
+    return _replaced(spark, data_dir, "clustered_orders", lambda path: clustered.write_clustered_orders(orders, path))
+
+
 # --- report runs -----------------------------------------------------------------------
 
 
@@ -465,7 +485,8 @@ def sql_analysis_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every figure of the one-page dashboard from one scan, as (panel, item, metric, value, text)."""
-    return dashboard.dashboard_snapshot(_orders(spark, data_dir), output_dir(spark, data_dir, "dashboard"))
+    orders = _orders(spark, data_dir)
+    return _replaced(spark, data_dir, "dashboard", lambda path: dashboard.dashboard_snapshot(orders, path))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -476,3 +497,18 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed file: loads, lines, lines per load, and the first and last load time."""
     return feed.feed_reloads(read_feed(spark, data_dir))
+
+
+def publish_report_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all reports before and after the feed's changes as two releases; the rows that changed in each result."""
+    before = quality.deduplicate_orders(_orders(spark, data_dir))
+    after = refresh_orders_from_feed(spark, data_dir)
+    return releases.publish_update(before, after, output_dir(spark, data_dir, "report_releases"))
+
+
+def maintain_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed and bring the stored monthly totals up to date from the orders that it changed."""
+    before = quality.deduplicate_orders(_orders(spark, data_dir))
+    after = refresh_orders_from_feed(spark, data_dir)
+    named = read_feed(spark, data_dir).select(F.upper(stripped("order_id")).alias("order_id"))
+    return monthly_rollup.update_totals(before, after, named, output_dir(spark, data_dir, "monthly_rollup"))

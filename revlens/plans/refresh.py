@@ -26,15 +26,15 @@ last; if they are missing there, the next run merges them again, which changes n
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import month_text
 from ..operators.quality import latest_per_order
 from ..schema import ORDER_SCHEMA, ORDER_TABLE_COLUMNS
-from ..session import run_id
 from ..sources.feed import parse_feed, quarantine_rows, valid_rows
+from .versions import MonthVersions
 
 TIE_ORDER = ["loaded_at", "line_no", "status", "net_revenue"]
 _STORED_COLUMNS = ORDER_TABLE_COLUMNS + ["line_no"]
@@ -55,48 +55,22 @@ def _with_month(rows: DataFrame) -> DataFrame:
     return rows.select(*_STORED_COLUMNS).withColumn(PARTITION, month_text("order_date"))
 
 
-def _month_condition(months: list[str | None]) -> Column:
-    named = [m for m in months if m is not None]
-    cond = F.col(PARTITION).isin(named) if named else F.lit(False)
-    return cond | F.col(PARTITION).isNull() if None in months else cond
-
-
 APPLIED_SCHEMA = "file_name string, loaded_at timestamp_ntz, version int"
 
 
-MONTHS_SCHEMA = f"attempt string, {PARTITION} string"
-
-
 class OrderTableState:
     """The merged order table and its logs under ``state_dir``."""
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.root = state_dir.rstrip("/")
-        self.table_path = f"{self.root}/table"
-        self.months_path = f"{self.root}/months"
+        self.months = MonthVersions(spark, self.root, STORED_SCHEMA, PARTITION)
         self.applied_path = f"{self.root}/applied"
-        # The logs always exist (created empty once), so no read probes a missing path.
-        spark.createDataFrame([], MONTHS_SCHEMA).write.mode("ignore").parquet(self.months_path)
+        # The log always exists (created empty once), so no read probes a missing path.
         spark.createDataFrame([], APPLIED_SCHEMA).write.mode("ignore").parquet(self.applied_path)
 
-    def _latest(self) -> dict[str, list[str | None]]:
-        """The months that each attempt still holds. One row per month: metadata, not data."""
-        log = self.spark.read.schema(MONTHS_SCHEMA).parquet(self.months_path)
-        held: dict[str, list[str | None]] = {}
-        for month, attempt in log.groupBy(PARTITION).agg(F.max("attempt")).collect():
-            held.setdefault(attempt, []).append(month)
-        return held
-
     def table(self) -> DataFrame:
-        held = self._latest()
-        if not held:
-            return self.spark.createDataFrame([], STORED_SCHEMA)
-        schema = T.StructType([*STORED_SCHEMA.fields, T.StructField("attempt", T.StringType())])
-        current = F.lit(False)
-        for attempt, months in held.items():
-            current = current | ((F.col("attempt") == attempt) & _month_condition(months))
-        return self.spark.read.schema(schema).parquet(self.table_path).filter(current).drop("attempt")
+        return self.months.table()
 
     def applied(self) -> DataFrame:
         return self.spark.read.schema(APPLIED_SCHEMA).parquet(self.applied_path)
@@ -124,12 +98,7 @@ class OrderTableState:
         touched = [r[0] for r in incoming.select(PARTITION).union(moved).distinct().collect()]
         if not touched:
             return
-        merged = _with_month(merge_candidates(current.filter(_month_condition(touched)), incoming))
-        attempt = f"{int(max(self._latest(), default='0').split('-')[0]) + 1:010d}-{run_id()}"
-        # A rebalance lets adaptive execution split a month holding most rows across writers.
-        merged.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(f"{self.table_path}/attempt={attempt}")
-        done = self.spark.createDataFrame([(attempt, m) for m in touched], MONTHS_SCHEMA)
-        done.coalesce(1).write.mode("append").parquet(self.months_path)
+        self.months.replace(_with_month(merge_candidates(current.filter(self.months.among(touched)), incoming)), touched)
 
     def pending_loads(self, feed: DataFrame) -> DataFrame:
         done = self.applied().select("file_name", "loaded_at")

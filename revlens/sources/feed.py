@@ -22,11 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.text import stripped
 from ..schema import ORDER_COLUMNS, ORDER_FIELDS, REQUIRED_COLUMNS
 
 MISSING_TOKENS = ["", "NULL", "N/A"]
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-ORDER_ID = r"^(?i)ord-[0-9]+$"
+# \z is the very end; $ would also match before a last line break.
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ORDER_ID = r"^(?i)ord-[0-9]+\z"
 
 REQUIRED = ["order_id", *REQUIRED_COLUMNS]
 RAW_PREFIX = "raw_"
@@ -37,8 +39,8 @@ FIELD_TYPES = {f.name: f.dataType for f in ORDER_FIELDS}
 
 
 def cleaned(name: str) -> Column:
-    """The trimmed field, NULL when empty, ``NULL`` or ``N/A``."""
-    t = F.trim(F.col(name))
+    """The field without outer white space, NULL when empty, ``NULL`` or ``N/A``."""
+    t = stripped(name)
     return F.when(t.isin(MISSING_TOKENS), F.lit(None).cast("string")).otherwise(t)
 
 
@@ -46,7 +48,7 @@ def decimal_pattern(precision: int, scale: int) -> str:
     """A plain decimal with at most ``precision - scale`` integer digits (after
     leading zeros) and at most ``scale`` decimals, as one anchored pattern."""
     whole = f"-?0*[0-9]{{1,{precision - scale}}}"
-    return f"^{whole}$" if scale == 0 else f"^{whole}(\\.[0-9]{{1,{scale}}})?$"
+    return f"^{whole}\\z" if scale == 0 else f"^{whole}(\\.[0-9]{{1,{scale}}})?\\z"
 
 
 def _fits_decimal(text: Column, precision: int, scale: int) -> Column:
@@ -191,8 +193,12 @@ def feed_load_report(feed: DataFrame) -> DataFrame:
     )
 
 
+def _duck_stripped(name: str) -> str:
+    return f"trim({name}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+
+
 def _duck_clean(name: str) -> str:
-    return f"CASE WHEN trim({name}) IN ('', 'NULL', 'N/A') THEN NULL ELSE trim({name}) END AS {name}"
+    return f"CASE WHEN {_duck_stripped(name)} IN ('', 'NULL', 'N/A') THEN NULL ELSE {_duck_stripped(name)} END AS {name}"
 
 
 def _duck_decimal_ok(name: str, precision: int, scale: int) -> str:
@@ -250,7 +256,7 @@ def _duck_fault(name: str) -> str:
 
 FEED_QUARANTINE_SQL = f"""
 SELECT file_name, line_no, loaded_at, {', '.join(ORDER_COLUMNS)}, concat_ws('; ', {', '.join(map(_duck_fault, ORDER_COLUMNS))}) AS reason
-FROM (SELECT *, {', '.join(f"nullif(nullif(nullif(trim({c}), ''), 'NULL'), 'N/A') AS c_{c}" for c in ORDER_COLUMNS)} FROM order_feed)
+FROM (SELECT *, {', '.join(f"nullif(nullif(nullif({_duck_stripped(c)}, ''), 'NULL'), 'N/A') AS c_{c}" for c in ORDER_COLUMNS)} FROM order_feed)
 WHERE reason <> ''
 """
 

@@ -32,6 +32,10 @@ CASES = [
     ({}, True),
     ({"order_id": " ord-7 "}, True),
     ({"order_id": "ORDER-7"}, False),
+    ({"order_id": "\tORD-7\n", "region": "Boreal\r\n", "quantity": "7\n", "order_date": "2025-01-02\n"}, True),
+    ({"order_id": "ORD-7\n8"}, False),
+    ({"quantity": "7\n8"}, False),
+    ({"region": "\t"}, False),
     ({"order_date": "02/01/2025"}, False),
     ({"order_date": "2025/01/02"}, False),
     ({"order_date": "TBD"}, False),
