@@ -53,7 +53,7 @@ def available_jobs() -> dict:
         if fn.__module__ != jobs.__name__ or name.startswith("_"):
             continue
         params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "data_dir"] and name != "output_dir":
+        if params[:2] == ["spark", "data_dir"] and name not in ("output_dir", "current_output"):
             found[name] = fn
     return found
 

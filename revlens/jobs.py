@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from .functions.text import stripped
 from .operators import (
+    dependencies,
     dimensions,
     explore,
     filters,
     growth,
     history,
     kpis,
+    matrix,
     measures,
     periods,
     quality,
@@ -62,6 +64,11 @@ def _replaced(spark: SparkSession, data_dir: str, job: str, write: Callable[[str
     return Versions(spark, output_dir(spark, data_dir, job)).replace(write)
 
 
+def current_output(spark: SparkSession, data_dir: str, job: str) -> str | None:
+    """The folder of the newest complete output of a job that replaces its output as a whole."""
+    return Versions(spark, output_dir(spark, data_dir, job)).current()
+
+
 # --- filters and row fields -------------------------------------------------
 
 
@@ -512,3 +519,23 @@ def maintain_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     after = refresh_orders_from_feed(spark, data_dir)
     named = read_feed(spark, data_dir).select(F.upper(stripped("order_id")).alias("order_id"))
     return monthly_rollup.update_totals(before, after, named, output_dir(spark, data_dir, "monthly_rollup"))
+
+
+def report_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channel x category matrix with subtotals and grand total."""
+    return matrix.report_matrix(_orders(spark, data_dir))
+
+
+def cross_filter_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members of every field that stay possible for devices sold in two regions in 2024."""
+    return matrix.cross_filter_members(_orders(spark, data_dir), matrix.SELECTION_EXAMPLE)
+
+
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which descriptive columns determine others but for at most 2 % of the rows."""
+    return dependencies.column_dependencies(_orders(spark, data_dir))
+
+
+def revenue_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed revenue per month as it stood at the end of every later month."""
+    return history.revenue_as_reported(_orders(spark, data_dir))

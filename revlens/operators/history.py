@@ -111,3 +111,58 @@ SELECT month, sum(ob) AS orders_before, sum(oa) AS orders_after, coalesce(sum(b)
        coalesce(sum(a), 0) - coalesce(sum(b), 0) - coalesce(sum(n), 0) AS restated_revenue
 FROM sides GROUP BY month
 """
+
+
+def revenue_as_reported(orders: DataFrame) -> DataFrame:
+    """Completed orders and revenue per month as they stood at the end of every month in which rows were loaded.
+
+    An order counts by its newest row of the time. Each order is reduced to one row per month of loading, which
+    counts from then on until the order's next one takes its place. So the table is aggregated once, and the
+    standing figures are running sums over months.
+    """
+    loaded = F.trunc("loaded_at", "month").alias("as_of")
+    newest = orders.groupBy("order_id", loaded).agg(F.max(F.struct("loaded_at", "status", "net_revenue", "order_date")).alias("row"))
+    replaced = F.lead("as_of").over(Window.partitionBy("order_id").orderBy("as_of"))
+    spans = newest.select("as_of", replaced.alias("until"), "row.*")
+    # One step up where a row starts to count and one down where the next row replaces it.
+    steps = F.explode(F.array(F.struct(F.col("as_of").alias("at"), F.lit(1).alias("sign")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("sign"))))
+    sign = F.col("step.sign")
+    changes = (
+        spans.filter(F.col("status") == COMPLETED)
+        .select(month_text("order_date").alias("month"), "net_revenue", steps.alias("step"))
+        .filter("step.at IS NOT NULL")
+        .groupBy("month", F.col("step.at").alias("at"))
+        .agg(
+            F.sum(sign).alias("orders"),
+            F.coalesce(F.sum(F.col("net_revenue") * sign), F.lit(0)).alias("revenue"),
+            F.sum(F.when(F.col("net_revenue").isNotNull(), sign).otherwise(0)).alias("values"),
+        )
+    )
+    # From here on there is one row per pair of months.
+    so_far = Window.partitionBy("month").orderBy("at")
+    standing = changes.select("month", "at", *[F.sum(c).over(so_far).alias(c) for c in ("orders", "revenue", "values")], F.lead("at").over(so_far).alias("next"))
+    months = orders.select(F.trunc("loaded_at", "month").alias("_loaded")).distinct()
+    last = months.agg(F.max("_loaded").alias("_last"))
+    ends = F.coalesce(F.add_months("next", -1), F.col("_last"))
+    return (
+        standing.join(F.broadcast(last))  # a single row
+        .withColumn("_as_of", F.explode(F.sequence("at", ends, F.expr("INTERVAL 1 MONTH"))))
+        .join(months, F.col("_as_of") == F.col("_loaded"), "left_semi")
+        .filter("orders > 0")
+        .select(
+            month_text("_as_of").alias("as_of_month"), "month", F.col("orders").cast("long").alias("orders"),
+            F.when(F.col("values") > 0, F.col("revenue")).cast("decimal(38,2)").alias("revenue"),
+        )
+    )
+
+
+REVENUE_AS_REPORTED_SQL = """
+WITH ends AS (SELECT DISTINCT date_trunc('month', loaded_at) AS as_of FROM order_facts),
+standing AS (
+  SELECT as_of, o.*, row_number() OVER (PARTITION BY as_of, order_id
+         ORDER BY loaded_at DESC, status DESC NULLS LAST, net_revenue DESC NULLS LAST, order_date DESC NULLS LAST) AS place
+  FROM order_facts o JOIN ends ON o.loaded_at < as_of + INTERVAL 1 MONTH)
+SELECT strftime(as_of, '%Y-%m') AS as_of_month, strftime(order_date, '%Y-%m') AS month, count(*) AS orders,
+       CAST(sum(net_revenue) AS DECIMAL(38,2)) AS revenue
+FROM standing WHERE place = 1 AND status = 'Completed' GROUP BY ALL
+"""

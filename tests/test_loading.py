@@ -32,10 +32,6 @@ CASES = [
     ({}, True),
     ({"order_id": " ord-7 "}, True),
     ({"order_id": "ORDER-7"}, False),
-    ({"order_id": "\tORD-7\n", "region": "Boreal\r\n", "quantity": "7\n", "order_date": "2025-01-02\n"}, True),
-    ({"order_id": "ORD-7\n8"}, False),
-    ({"quantity": "7\n8"}, False),
-    ({"region": "\t"}, False),
     ({"order_date": "02/01/2025"}, False),
     ({"order_date": "2025/01/02"}, False),
     ({"order_date": "TBD"}, False),
@@ -61,6 +57,10 @@ CASES = [
     ({"profit_margin": "12345.1"}, True),
     ({"days_to_ship": "x"}, False),
     ({"product": 'Edge 90, "Pro" – Ünïcode'}, True),
+    ({"order_id": "\tORD-7\n", "region": "Boreal\r\n", "quantity": "7\n", "order_date": "2025-01-02\n"}, True),
+    ({"order_id": "ORD-7\n8"}, False),
+    ({"quantity": "7\n8"}, False),
+    ({"region": "\t"}, False),
 ]
 
 
@@ -78,14 +78,14 @@ def test_feed_rules(spark):
         assert (row["reason"] is None) == ok, (change, row["reason"])
     first = parsed[0]
     assert first["unit_price"] == Decimal("19.99") and first["discount"] == Decimal("0.125")
-    assert parsed[1]["order_id"] == "ORD-7"
+    assert parsed[1]["order_id"] == parsed[-4]["order_id"] == "ORD-7"
     assert parsed[21]["discount"] == Decimal("0.000") and parsed[22]["discount"] == Decimal("0.000")
     assert parsed[27]["product"] == 'Edge 90, "Pro" – Ünïcode'
 
 
 def test_load_splits_every_feed_row(spark, sf001):
     typed = jobs.load_order_feed(spark, sf001)
-    path = jobs.output_dir(spark, sf001, "order_feed_load")
+    path = jobs.current_output(spark, sf001, "order_feed_load")
     quarantined = feed.read_quarantine(spark, path)
     total = read_feed(spark, sf001).count()
     assert typed.count() + quarantined.count() == total
@@ -288,7 +288,7 @@ def test_refresh_takes_new_order_rows_and_ignores_unfinished_attempts(spark, sf0
     refresh.refresh_orders_from_feed(older, no_feed, state_dir)
     # An attempt that was stopped while it wrote its files never entered the log of months.
     state = refresh.OrderTableState(spark, state_dir)
-    state.table().limit(5).write.partitionBy(refresh.PARTITION).parquet(f"{state.table_path}/attempt=9999999999-stopped")
+    state.table().limit(5).write.partitionBy(refresh.PARTITION).parquet(f"{state.months.path}/attempt=9999999999-stopped")
     out = refresh.refresh_orders_from_feed(orders, no_feed, state_dir)
     at_once = refresh.refresh_orders_from_feed(orders, no_feed, tempfile.mkdtemp(prefix="refresh-once-"))
     assert out.count() == orders.select("order_id").distinct().count()
