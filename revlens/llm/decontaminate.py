@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -104,7 +105,16 @@ class ItemMatcher:
         return [(self._items[k][0], edits) for k, edits in best.items()]
 
 
-def item_blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple[object, str]]]:
+Block = tuple[tuple[object, str], ...]
+
+
+@lru_cache(maxsize=1)
+def item_matcher(items: Block, chars_per_edit: int, min_chars: int) -> ItemMatcher:
+    """The matcher of this process, so that later tasks of a worker don't build it anew."""
+    return ItemMatcher(items, chars_per_edit, min_chars)
+
+
+def item_blocks(items: DataFrame, block_chars: int) -> Iterator[Block]:
     """The items with text, in blocks of at most about ``block_chars`` characters."""
     block, size = [], 0
     for row in items.select("item_id", "text").filter(F.length("text") > 0).dropDuplicates().toLocalIterator():
@@ -113,14 +123,14 @@ def item_blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple[objec
         block.append((row["item_id"], row["text"]))
         size += len(row["text"])
         if size >= block_chars:
-            yield block
+            yield tuple(block)
             block, size = [], 0
     if block:
-        yield block
+        yield tuple(block)
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, chars_per_edit: int = 20, min_chars: int = 20, block_chars: int = 20_000_000
+    docs: DataFrame, items: DataFrame, chars_per_edit: int = 20, min_chars: int = 20, block_chars: int = 5_000_000
 ) -> DataFrame:
     """``doc_id, item_id, edits`` for every item that lies in a document.
 
@@ -135,9 +145,9 @@ def find_leaks(
     item_type = items.schema["item_id"].dataType
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
-    def search(block: list[tuple[object, str]]) -> DataFrame:
+    def search(block: Block) -> DataFrame:
         def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            matcher = ItemMatcher(block, chars_per_edit, min_chars)
+            matcher = item_matcher(block, chars_per_edit, min_chars)
             for batch in batches:
                 found = [(k, item, edits) for k, text in enumerate(batch.column(1)) for item, edits in matcher.find(text.as_py())]
                 at, item, edits = zip(*found) if found else ((), (), ())
@@ -158,23 +168,30 @@ def find_leaks(
     return docs.sparkSession.createDataFrame([], kinds) if found is None else found
 
 
-def without_leaks(
-    docs: DataFrame, items: DataFrame, chars_per_edit: int = 20, min_chars: int = 20, block_chars: int = 20_000_000
+def leaks_marked(
+    docs: DataFrame, items: DataFrame, mark: str, chars_per_edit: int = 20, min_chars: int = 20, block_chars: int = 5_000_000
 ) -> DataFrame:
-    """The documents in which no item lies as :func:`find_leaks` has it, all columns kept.
+    """``docs`` with a boolean column ``mark``: whether an item lies in the text as :func:`find_leaks` has it.
 
     Each row is judged by its own text, whatever its id.
     """
     at = docs.columns.index("text")
+    marked = docs.withColumn(mark, F.lit(False))
 
-    def clean(block: list[tuple[object, str]]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            matcher = ItemMatcher(block, chars_per_edit, min_chars)
+    def search(block: Block) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            matcher = item_matcher(block, chars_per_edit, min_chars)
             for batch in batches:
-                yield batch.filter(pa.array([not matcher.find(text.as_py() or "") for text in batch.column(at)], pa.bool_()))
+                leaks = [known.as_py() or bool(matcher.find(text.as_py() or "")) for text, known in zip(batch.column(at), batch.columns[-1])]
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(leaks, pa.bool_())], schema=batch.schema)
 
-        return keep
+        return find
 
     for block in item_blocks(items, block_chars):
-        docs = docs.mapInArrow(clean(block), docs.schema)
-    return docs
+        marked = marked.mapInArrow(search(block), marked.schema)
+    return marked
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, **limits: int) -> DataFrame:
+    """The documents in which no item lies, all columns kept; ``limits`` as for :func:`leaks_marked`."""
+    return leaks_marked(docs, items, "_leaks", **limits).filter("NOT _leaks").drop("_leaks")
