@@ -28,8 +28,9 @@ from .common import checkpointed
 
 #: Markup that is no text, then tags. A quoted value may hold angle brackets.
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9]*)([^<>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^<>\"']*)*)>|<[!?/a-z][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<svg(?:\s[^<>]*)?/>"
+    r"|<(script|style|noscript|template|svg|iframe|textarea|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][a-z0-9:-]*)([^<>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^<>\"']*)*)>|<[!?/a-z][^>]*>",
     re.S | re.I,
 )
 _NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -45,6 +46,12 @@ BESIDE_NAMES = frozenset(
     "disqus footer header menu modal nav navbar navigation newsletter notice notices popup promo promotion related replies "
     "reply search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words for places, which may follow such a word ("share-buttons").
+PLACES = frozenset("area bar block bottom box button buttons container content group inner item items left link links list outer panel right row section top wrap wrapper".split())
+#: Words that turn the meaning of what follows ("has-sidebar", "section-header").
+TURNS = frozenset("has with no without section content text entry".split())
+#: Stands in a path for a name that marks such a part.
+HIDDEN = "!"
 #: Containers that hold the main text where a page has them.
 MAIN = ("article", "main")
 #: Containers that are part of the text around them.
@@ -55,6 +62,14 @@ ASIDE, DOUBTFUL, FRAMED, OPEN, MARKED = range(5)
 Slot = tuple[str, str]
 
 
+def names_beside(name: str) -> bool:
+    """Whether a class, id or role names a part beside the main text, rather than just having such a word in it."""
+    words = re.findall(r"[a-z]+", name)
+    while len(words) > 1 and words[-1] in PLACES:
+        words.pop()
+    return bool(words) and words[-1] in BESIDE_NAMES and not TURNS & {*words}
+
+
 def slots(page: str) -> Iterator[Slot]:
     """Every block of text of a page, in order, with the path of containers around it."""
     path: list[str] = []
@@ -82,7 +97,8 @@ def slots(page: str) -> Iterator[Slot]:
             continue
         if not m[2]:
             named = " ".join(x for found in _NAMED.findall(m[4]) for x in found).lower()
-            path.append(".".join([name, *re.findall(r"[a-z]+", named)]))
+            hidden = [HIDDEN] * any(map(names_beside, named.split()))
+            path.append(".".join([name, *hidden, *re.findall(r"[a-z]+", named)]))
         else:
             # A closing tag ends the innermost container of its name and whatever was left open inside.
             for k in range(len(path) - 1, -1, -1):
@@ -112,7 +128,7 @@ def standing(path: str) -> int:
     steps = [step.split(".") for step in path.split("/")]
     if any(s[0] in BESIDE for s in steps):
         return ASIDE
-    named = [bool(BESIDE_NAMES & {*s[1:]}) for s in steps]
+    named = [HIDDEN in s for s in steps]
     first = next((k for k, s in enumerate(steps) if s[0] in MAIN), len(steps))
     article = next((k for k, s in enumerate(steps) if s[0] == "article"), len(steps))
     free = [s[0] in ("body", "main") or k == article for k, s in enumerate(steps)]
@@ -125,8 +141,22 @@ def standing(path: str) -> int:
 
 @lru_cache(10_000)
 def container(path: str) -> str:
-    """The container that a text belongs to; lists, tables and figures are part of the text around them."""
-    return "/".join(takewhile(lambda step: step.split(".")[0] not in INSETS, path.split("/")))
+    """The container that a text belongs to.
+
+    Lists, tables and figures are part of the text around them, and sections of one parent are parts of one text.
+    """
+    steps = takewhile(lambda step: step.split(".")[0] not in INSETS, path.split("/"))
+    return "/".join("section" if step.startswith("section.") else step for step in steps)
+
+
+def inside(path: str) -> str:
+    """A place without the form, menu or header around it, which may hold a whole page or lack its end."""
+    steps = path.split("/")
+    tags = [step.split(".")[0] for step in steps]
+    main = next((k for k, tag in enumerate(tags) if tag in MAIN), None)
+    if main is None:
+        return "/".join(steps[tags.index("form") + 1 :]) if "form" in tags else ""
+    return "/".join(steps[main:]) if {*tags[:main]} & BESIDE <= {"form", "nav", "header", "menu"} else ""
 
 
 def main_text(parts: list[Slot], template: Container[int] = ()) -> str:
@@ -135,8 +165,14 @@ def main_text(parts: list[Slot], template: Container[int] = ()) -> str:
     Parts beside it are known by their tags and names. Of the others, those in an article or
     main element count; on a page without one, those in the container with the most text, or in
     articles whose surroundings are named like a part beside the text if these hold more.
-    What belongs to the host's ``template`` counts only where a page has nothing else.
+    What belongs to the host's ``template`` counts only where a page has nothing else. A page that lies
+    whole in a form, or in a menu or header that is never closed, is judged by what lies inside.
     """
+    found = _main_text(parts, template)
+    return found or _main_text([(inside(path), text) for path, text in parts if inside(path)], template)
+
+
+def _main_text(parts: list[Slot], template: Container[int]) -> str:
     marked, framed, doubtful = ("\n".join(text for path, text in parts if standing(path) == k) for k in (MARKED, FRAMED, DOUBTFUL))
     if marked:
         return marked
@@ -146,7 +182,7 @@ def main_text(parts: list[Slot], template: Container[int] = ()) -> str:
     for path, text in rest:
         sizes[container(path)] = sizes.get(container(path), 0) + len(text)
     top = max(sizes, key=lambda p: (sizes[p], p), default="")
-    found = "\n".join(text for path, text in rest if container(path) == top or path.startswith(top + "/"))
+    found = "\n".join(text for path, text in rest if f"{container(path)}/".startswith(f"{top}/"))
     return max(found, framed, key=len) or doubtful
 
 

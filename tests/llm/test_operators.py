@@ -281,6 +281,32 @@ def test_pages_of_one_host_may_differ_in_layout(spark):
     assert page_texts(spark, [(None, table)]) == ["Short text.\nA table with more text than that"]
 
 
+LAYOUTS = {
+    "names of whole pages": "<body><div class='wrapper has-sidebar'><div class=post><p>{}</div><div class=sidebar>Links</div></div>",
+    "a fixed header": "<body><div class='site header-fixed'><p>{}</div>",
+    "a page in a form": "<body><form id=page><div class=menu>Home</div><div class=post><p>{}</div></form>",
+    "a menu without end": "<body><nav><a>Home</a><article><p>{}</article>",
+    "custom tags": "<body><article><svg-icon></svg-icon><p>{}</article>",
+    "a picture closed in itself": "<body><article><svg width=3 /><p>{}</article>",
+    "names with such words": "<body><article><div class='share-price'>{}</div></article>",
+    "headers of sections": "<body><article><div class='section-header'>{}</div><div class='share-buttons'>Share</div></article>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_common_layouts_give_their_text(spark, layout):
+    """Made-up pages."""
+    text = "A made-up text that is the only thing to read here."
+    assert page_texts(spark, [(None, LAYOUTS[layout].format(text))]) == [text]
+
+
+def test_sections_are_parts_of_one_text():
+    page = "<body><section class=a><p>First part.</section><section class=b><p>And a longer second part.</section><div>x</div>"
+    assert html_wrappers.main_text(html_wrappers.parts_of(page)) == "First part.\nAnd a longer second part."
+    for page in ("<nav><ul><li>Home</ul></nav><footer><div>Imprint</div></footer>", "<aside><article>Read on</article></aside>", "<form>Name</form>"):
+        assert html_wrappers.main_text(html_wrappers.parts_of(page)) == ""
+
+
 def test_names_of_whole_pages_and_articles_hide_no_text(spark):
     beside = "<div id=comments><article class=comment>A longer comment that a reader made</article></div><div class=sidebar>Links</div>"
     pages = [
