@@ -9,7 +9,7 @@ document is kept if it is then more likely good than not.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,7 +88,10 @@ def _over(value: Column, of: Column, share: float, least: int = 1) -> Column:
 
 
 def rules() -> dict[str, Column]:
-    """Name and vote of each rule (1 good, 0 bad, null none), over the columns of :func:`document_counts`."""
+    """Name and vote of each rule (1 good, 0 bad, null none), over the columns of :func:`document_counts`.
+
+    Those of ``SUSPICIONS`` are looser: good documents trip them now and then.
+    """
     c = F.col
     mean_length = c("word_chars") / c("n_words")
     return {
@@ -99,38 +102,45 @@ def rules() -> dict[str, Column]:
         "capitals": _over(c("n_capitals"), c("word_chars"), 0.30),
         "exclamations": _over(c("n_marks"), c("n_words"), 0.20),
         "length": F.when(c("n_words") >= 50, 1).when(c("n_words") < 10, 0),
+        "some_symbols": _over(c("n_symbols"), c("word_chars"), 0.01),
+        "some_repeated_lines": _over(c("n_dup_lines"), c("n_lines"), 0.10, 3),
+        "some_repeated_words": _over(c("n_repeat_words"), c("n_words"), 0.05),
+        "some_capitals": _over(c("n_capitals"), c("word_chars"), 0.05),
+        "some_exclamations": _over(c("n_marks"), c("n_words"), 0.02),
     }
 
 
-#: Highest share of good documents that a rule may call bad by mistake.
-MAX_ERROR = 0.001
+#: The looser rules.
+SUSPICIONS = frozenset({"some_symbols", "some_repeated_lines", "some_repeated_words", "some_capitals", "some_exclamations"})
+#: Least and highest share of good documents that a rule may call bad by mistake. The looser ones err at least
+#: that often, whatever the votes suggest, so one of them alone doesn't decide.
+ERRORS, LOOSE_ERRORS = (0.0, 0.001), (0.1, 0.3)
 
 #: Chances of each outcome (0 bad, 1 good, None no vote) on a good and on a bad document.
 Chances = dict[int | None, tuple[float, float]]
 
 
-def estimate(votes: Mapping[tuple[int | None, ...], int], rounds: int = 50) -> tuple[float, list[Chances]]:
+def estimate(votes: Mapping[tuple[int | None, ...], int], errors: Sequence[tuple[float, float]], rounds: int = 50) -> tuple[float, list[Chances]]:
     """The share of good documents, and the chances of each rule's outcomes.
 
-    ``votes`` counts the documents of each pattern of votes. The first guess takes a
-    document as bad if any rule says so. Two documents a rule are added as prior belief,
-    and no rule may err on more than ``MAX_ERROR`` of the good documents: without that
-    bound, kinds of bad text that trip a single rule would join the good class.
+    ``votes`` counts the documents of each pattern of votes. ``errors`` has for each rule the least and the highest
+    share of good documents that it may call bad: without the latter, kinds of bad text that trip a single rule would
+    join the good class. The first guess takes a document as bad if one of the surest rules says so. Two documents a
+    rule are added as prior belief.
     """
-    n = len(next(iter(votes), ()))
-    total = sum(votes.values())
-    good = {p: 0.05 if 0 in p else 0.95 for p in votes}
-    share, chances = 0.9, [{0: (MAX_ERROR, 0.4), 1: (0.4, 0.3), None: (0.6 - MAX_ERROR, 0.3)} for _ in range(n)]
+    total, sure = sum(votes.values()), min(errors)
+    good = {p: 0.05 if any(v == 0 and e == sure for v, e in zip(p, errors)) else 0.95 for p in votes}
+    share, chances = 0.9, [{0: (e[1], 0.4), 1: (0.4, 0.3), None: (0.6 - e[1], 0.3)} for e in errors]
     for _ in range(rounds if total else 0):
         sums = sum(good[p] * c for p, c in votes.items()), sum((1 - good[p]) * c for p, c in votes.items())
         share = (sums[0] + 1) / (total + 2)
-        for k in range(n):
+        for k, (least, most) in enumerate(errors):
             cast = {v: [0.5, 0.5] for v in (0, 1, None)}
             for p, c in votes.items():
                 cast[p[k]][0] += good[p] * c
                 cast[p[k]][1] += (1 - good[p]) * c
             chances[k] = {v: (g / (sums[0] + 1.5), b / (sums[1] + 1.5)) for v, (g, b) in cast.items()}
-            chances[k][0] = min(chances[k][0][0], MAX_ERROR), chances[k][0][1]
+            chances[k][0] = min(max(chances[k][0][0], least), most), chances[k][0][1]
         good = {p: 1 / (1 + math.exp(-max(-500.0, _log_odds(p, share, chances)))) for p in votes}
     return share, chances
 
@@ -158,7 +168,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     names = list(votes)
     # At most three to the power of the number of rules.
     patterns = counted.select(*(v.alias(k) for k, v in votes.items())).groupBy(*names).count().collect()
-    share, chances = estimate({tuple(r[k] for k in names): r["count"] for r in patterns})
+    errors = [LOOSE_ERRORS if name in SUSPICIONS else ERRORS for name in names]
+    share, chances = estimate({tuple(r[k] for k in names): r["count"] for r in patterns}, errors)
     odds = F.lit(math.log(share / (1 - share)))
     for vote, chance in zip(votes.values(), chances):
         odds = odds + F.when(vote == 1, _weight(chance, 1)).when(vote == 0, _weight(chance, 0)).otherwise(_weight(chance, None))
