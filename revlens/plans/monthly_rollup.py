@@ -4,7 +4,7 @@ An order that changes takes its old figures back and adds its new ones. Counts a
 addition. A least or greatest value that was taken back can't be undone that way, so those members, and only
 those, are read again from the orders of that month. Months without changes are not written again.
 
-A run that stops half-way leaves the earlier totals.
+A run that stops half-way leaves whole totals, those from before or after its last complete step.
 """
 
 from __future__ import annotations
