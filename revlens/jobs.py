@@ -31,7 +31,20 @@ from .operators import (
     reports,
     time_measures,
 )
-from .plans import clustered, conform, dashboard, exports, monthly_rollup, refresh, releases, report_refresh, tables
+from .plans import (
+    bucketed,
+    clustered,
+    conform,
+    dashboard,
+    exports,
+    monthly_rollup,
+    refresh,
+    releases,
+    report_refresh,
+    star_schema,
+    tables,
+    value_counts,
+)
 from .plans.versions import Versions
 from .session import work_path
 from .sources import feed, generate
@@ -430,6 +443,18 @@ def conform_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the consistent orders as a fact table with calendar, region, product and rep tables; the facts."""
+    orders = conform.conformed_orders(
+        _orders(spark, data_dir),
+        read_territories(spark, data_dir),
+        read_product_catalog(spark, data_dir),
+        read_channel_terms(spark, data_dir),
+        read_rep_roster(spark, data_dir),
+    )
+    return star_schema.publish_star_schema(orders, output_dir(spark, data_dir, "star_schema"))["orders"]
+
+
 def refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the order table, then rewrite every report from it; one row count per result."""
     return report_refresh.refresh_all_reports(
@@ -517,8 +542,26 @@ def maintain_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed and bring the stored monthly totals up to date from the orders that it changed."""
     before = quality.deduplicate_orders(_orders(spark, data_dir))
     after = refresh_orders_from_feed(spark, data_dir)
-    named = read_feed(spark, data_dir).select(F.upper(stripped("order_id")).alias("order_id"))
-    return monthly_rollup.update_totals(before, after, named, output_dir(spark, data_dir, "monthly_rollup"))
+    return monthly_rollup.update_totals(before, after, _fed_ids(spark, data_dir), output_dir(spark, data_dir, "monthly_rollup"))
+
+
+def _fed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids of all orders that the feed states."""
+    return read_feed(spark, data_dir).select(F.upper(stripped("order_id")).alias("order_id"))
+
+
+def sliced_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margin box plots of a selection, from stored value counts that follow the orders changed by the feed."""
+    before = quality.deduplicate_orders(_orders(spark, data_dir))
+    after = refresh_orders_from_feed(spark, data_dir)
+    root = output_dir(spark, data_dir, "margin_counts")
+    return value_counts.updated_box_stats(before, after, _fed_ids(spark, data_dir), root, filters.SLICE_EXAMPLE)
+
+
+def merge_bucketed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the loaded orders and the feed into an order table kept in buckets, which a merge doesn't shuffle."""
+    root = output_dir(spark, data_dir, "bucketed_orders")
+    return bucketed.merge_into_buckets(_orders(spark, data_dir), _typed_lines(spark, data_dir), root, buckets=16)
 
 
 def report_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

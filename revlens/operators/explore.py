@@ -189,30 +189,36 @@ def _value_column(value: Column | str | None) -> tuple[Column, int]:
     return value, 0
 
 
-def _box_values(orders: DataFrame, value, by: str, scale: int | None) -> tuple[DataFrame, int]:
-    """Completed rows with a non-null value: grp, order_id, value and ``w``.
+def scaled_value(rows: DataFrame, value: Column | str | None = None, scale: int | None = None) -> tuple[Column, int]:
+    """The value times 10^scale as a double, and the scale.
 
-    ``w`` is the value times 10^scale as a double; for decimal values it is a
-    whole number, so quartiles (multiples of 1/4) and fences (multiples of
+    For decimal values it is a whole number, so quartiles (multiples of 1/4) and fences (multiples of
     1/8) are exact and a value on a fence compares as equal.
     """
     val, default_scale = _value_column(value)
-    if isinstance(value, str) and isinstance(orders.schema[value].dataType, DecimalType):
-        default_scale = orders.schema[value].dataType.scale
+    if isinstance(value, str) and isinstance(rows.schema[value].dataType, DecimalType):
+        default_scale = rows.schema[value].dataType.scale
     scale = default_scale if scale is None else scale
-    rows = completed_orders(orders).select(
-        F.col(by).cast("string").alias("grp"), "order_id", val.alias("value")
-    )
-    rows = rows.filter(F.col("value").isNotNull())
-    return rows.withColumn("w", (F.col("value") * F.lit(10**scale)).cast("double")), scale
+    return (val * F.lit(10**scale)).cast("double"), scale
+
+
+def _box_values(orders: DataFrame, value, by: str, scale: int | None) -> tuple[DataFrame, int]:
+    """Completed rows with a non-null value: grp, order_id and ``w`` as in :func:`scaled_value`."""
+    w, scale = scaled_value(orders, value, scale)
+    rows = completed_orders(orders).select(F.col(by).cast("string").alias("grp"), "order_id", w.alias("w"))
+    return rows.filter(F.col("w").isNotNull()), scale
 
 
 QUARTILES = (0.25, 0.5, 0.75)
 
 
 def counted_values(values: DataFrame) -> DataFrame:
-    """Rows ``c`` per distinct (grp, w), written in ranges of (grp, w) with the number of each range as ``pid``."""
-    counted = values.groupBy("grp", "w").agg(F.count(F.lit(1)).alias("c"))
+    """Rows ``c`` per distinct (grp, w), in ranges."""
+    return in_ranges(values.groupBy("grp", "w").agg(F.count(F.lit(1)).alias("c")))
+
+
+def in_ranges(counted: DataFrame) -> DataFrame:
+    """Distinct (grp, w) with their count ``c``, written in ranges of (grp, w) with the number of each range as ``pid``."""
     return written(counted.repartitionByRange("grp", "w").withColumn("pid", F.spark_partition_id()))
 
 
@@ -305,7 +311,12 @@ def box_stats(orders: DataFrame, value=None, by: str = "category", scale: int |
     Quartiles and whiskers both come from the counted distinct values, so the orders are read once.
     """
     values, scale = _box_values(orders, value, by, scale)
-    counted = counted_values(values)
+    return box_stats_of_counts(values.groupBy("grp", "w").agg(F.count(F.lit(1)).alias("c")), scale)
+
+
+def box_stats_of_counts(counts: DataFrame, scale: int) -> DataFrame:
+    """The same from distinct (``grp``, ``w``) and how often each occurs (``c``)."""
+    counted = in_ranges(counts)
     w = F.col("w")
     stats = _with_fences(counted, box_fences(counted)).groupBy("grp", "n", "q1w", "medw", "q3w").agg(
         F.min(F.when(w >= F.col("low_w"), w)).alias("wlo"),

@@ -57,19 +57,19 @@ def monthly_totals(orders: DataFrame) -> DataFrame:
     )
 
 
-def order_changes(before: DataFrame, after: DataFrame, touched_ids: DataFrame) -> DataFrame:
-    """What to take back (``sign`` -1) and to add (1): the rows of orders that differ in a figure or member.
+def order_changes(before: DataFrame, after: DataFrame, touched_ids: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
+    """What to take back (``sign`` -1) and to add (1): the rows of orders that differ in one of ``columns``.
 
     Both tables have one row per order. Only orders in ``touched_ids`` are compared, so nothing else is shuffled.
     """
     ids = touched_ids.select("order_id").distinct()
 
     def signed(orders: DataFrame, sign: int) -> DataFrame:
-        return orders.select(*ORDER_COLUMNS).join(ids, "order_id", "left_semi").withColumn("sign", F.lit(sign))
+        return orders.select(*columns).join(ids, "order_id", "left_semi").withColumn("sign", F.lit(sign))
 
     # An order that stays as it is cancels out.
     both = signed(before, -1).union(signed(after, 1))
-    return both.groupBy(*ORDER_COLUMNS).agg(F.sum("sign").cast("int").alias("sign")).filter("sign != 0")
+    return both.groupBy(*columns).agg(F.sum("sign").cast("int").alias("sign")).filter("sign != 0")
 
 
 def _ordered_in(months: Sequence[str | None]) -> Column:

@@ -37,7 +37,7 @@ from ..sources.feed import parse_feed, quarantine_rows, valid_rows
 from .versions import MonthVersions
 
 TIE_ORDER = ["loaded_at", "line_no", "status", "net_revenue"]
-_STORED_COLUMNS = ORDER_TABLE_COLUMNS + ["line_no"]
+STORED_COLUMNS = ORDER_TABLE_COLUMNS + ["line_no"]
 PARTITION = "order_month"
 STORED_SCHEMA = T.StructType(
     ORDER_SCHEMA.fields
@@ -47,12 +47,12 @@ STORED_SCHEMA = T.StructType(
 
 def merge_candidates(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Reduce table rows and incoming typed rows to the newest row per order_id (line_no kept)."""
-    both = current.select(*_STORED_COLUMNS).unionByName(incoming.select(*_STORED_COLUMNS))
-    return latest_per_order(both, TIE_ORDER, _STORED_COLUMNS)
+    both = current.select(*STORED_COLUMNS).unionByName(incoming.select(*STORED_COLUMNS))
+    return latest_per_order(both, TIE_ORDER, STORED_COLUMNS)
 
 
 def _with_month(rows: DataFrame) -> DataFrame:
-    return rows.select(*_STORED_COLUMNS).withColumn(PARTITION, month_text("order_date"))
+    return rows.select(*STORED_COLUMNS).withColumn(PARTITION, month_text("order_date"))
 
 
 APPLIED_SCHEMA = "file_name string, loaded_at timestamp_ntz, version int"
@@ -81,12 +81,12 @@ class OrderTableState:
 
     def newer(self, orders: DataFrame) -> DataFrame:
         """The latest row of each order that the table lacks or that beats the table's row."""
-        names = TIE_ORDER + [c for c in _STORED_COLUMNS if c not in TIE_ORDER]
+        names = TIE_ORDER + [c for c in STORED_COLUMNS if c not in TIE_ORDER]
         stated = orders.select(*ORDER_TABLE_COLUMNS).withColumn("line_no", F.lit(0).cast("bigint"))
-        latest = latest_per_order(stated, TIE_ORDER, _STORED_COLUMNS)
+        latest = latest_per_order(stated, TIE_ORDER, STORED_COLUMNS)
         held = self.table().select("order_id", F.struct(*names).alias("_held"))
         beats = F.col("_held").isNull() | (F.struct(*names) > F.col("_held"))
-        return latest.join(held, "order_id", "left").filter(beats).select(*_STORED_COLUMNS)
+        return latest.join(held, "order_id", "left").filter(beats).select(*STORED_COLUMNS)
 
     def add(self, rows: DataFrame) -> None:
         """Merge typed rows into the months they touch."""

@@ -43,6 +43,7 @@ def test_partial_aggregation_before_every_shuffle(spark, sf001):
         "output_dir", "current_output", "generate_order_data", "load_order_feed", "refresh_orders_from_feed", "replace_orders_table",
         "write_partitioned_orders", "export_query_catalog", "export_report_tables", "export_chart_data",
         "build_dimension_tables", "sql_analysis_suite", "dashboard_snapshot", "write_clustered_orders", "publish_report_release", "maintain_monthly_rollup",
+        "build_star_schema", "sliced_box_stats", "merge_bucketed_orders",
     } and callable(getattr(jobs, n)) and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__],
 )
 def test_no_python_udf(spark, sf0001, name):
