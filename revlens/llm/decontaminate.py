@@ -8,6 +8,7 @@ from functools import lru_cache
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 
 def normal(text: str) -> str:
@@ -57,12 +58,16 @@ class ItemMatcher:
     the budget, one piece lies unchanged. One automaton finds all pieces of all
     items, and the surroundings of a hit are verified. Items of under ``min_chars``
     characters have no budget and count only where no word goes on beyond them.
+    ``clean`` is applied to items and texts first.
     """
 
-    def __init__(self, items: Sequence[tuple[object, str]], chars_per_edit: int, min_chars: int = 0):
+    def __init__(
+        self, items: Sequence[tuple[object, str]], chars_per_edit: int, min_chars: int = 0, clean: Callable[[str], str] = normal
+    ):
         import ahocorasick
 
-        self._items = [(item, normal(text)) for item, text in items]
+        self._clean = clean
+        self._items = [(item, clean(text)) for item, text in items]
         self._pieces = ahocorasick.Automaton()
         self._min_chars = min_chars
         self._edits = [len(text) // chars_per_edit if len(text) >= min_chars else 0 for _, text in self._items]
@@ -77,7 +82,7 @@ class ItemMatcher:
 
     def find(self, text: str) -> list[tuple[object, int]]:
         """Each item in the text and its fewest edits there."""
-        text = normal(text)
+        text = self._clean(text)
         best: dict[int, int] = {}
         tried: set[tuple[int, int]] = set()
         for end, (size, places) in self._pieces.iter(text):
@@ -195,3 +200,87 @@ def leaks_marked(
 def without_leaks(docs: DataFrame, items: DataFrame, **limits: int) -> DataFrame:
     """The documents in which no item lies, all columns kept; ``limits`` as for :func:`leaks_marked`."""
     return leaks_marked(docs, items, "_leaks", **limits).filter("NOT _leaks").drop("_leaks")
+
+
+#: The first character that stands for a word; those before it include the surrogates.
+FIRST_SYMBOL = 0xE000
+#: Stands for all words that are in no item.
+OTHER_WORD = " "
+
+
+@lru_cache(maxsize=1)
+def word_pattern():
+    """Runs of letters, combining marks and decimal digits."""
+    import regex
+
+    return regex.compile(r"[\p{L}\p{M}\p{Nd}]+")
+
+
+def words_of(text: str) -> list[str]:
+    return [word.lower() for word in word_pattern().findall(text)]
+
+
+class WordMatcher:
+    """Finds items in texts with at most one changed word per ``words_per_edit`` words of an item.
+
+    Each word of the items is written as one character, so :class:`ItemMatcher` counts changed words as edits.
+    """
+
+    def __init__(self, items: Sequence[tuple[object, str]], words_per_edit: int):
+        split = [(item, words_of(text)) for item, text in items]
+        vocabulary = sorted({word for _, words in split for word in words})
+        self._symbols = {word: chr(FIRST_SYMBOL + k) for k, word in enumerate(vocabulary)}
+        found = [(item, words) for item, words in split if words]
+        # An item's number leads back to its id and length.
+        self._items = [(item, len(words)) for item, words in found]
+        self._matcher = ItemMatcher([(k, self._written(words)) for k, (_, words) in enumerate(found)], words_per_edit, clean=str) if found else None
+
+    def _written(self, words: Sequence[str]) -> str:
+        return "".join([self._symbols.get(word, OTHER_WORD) for word in words])
+
+    def find(self, text: str) -> list[tuple[object, int, int]]:
+        """Each item in the text, its words, and the fewest edits there."""
+        if self._matcher is None:
+            return []
+        return [(*self._items[k], edits) for k, edits in self._matcher.find(self._written(words_of(text)))]
+
+
+@lru_cache(maxsize=1)
+def word_matcher(items: Block, words_per_edit: int) -> WordMatcher:
+    """The matcher of this process, as :func:`item_matcher`."""
+    return WordMatcher(items, words_per_edit)
+
+
+def find_word_leaks(docs: DataFrame, items: DataFrame, words_per_edit: int = 10, block_chars: int = 2_000_000) -> DataFrame:
+    """``doc_id, item_id, item_words, edits`` for every item that lies in a document but for a few words.
+
+    Words are runs of letters, combining marks and digits in any case; what stands between them doesn't
+    count. An edit adds, drops or replaces a word, and an item of n words is forgiven n / ``words_per_edit``.
+    Texts without words, null ones included, leak nothing. There is one row per document and item,
+    the closest if ids repeat. Items are searched in blocks of about ``block_chars`` characters.
+    """
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    schema = StructType(
+        [StructField("doc_id", docs.schema["doc_id"].dataType), StructField("item_id", items.schema["item_id"].dataType)]
+        + [StructField(c, IntegerType()) for c in ("item_words", "edits")]
+    )
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+
+    def search(block: Block) -> DataFrame:
+        def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            matcher, out = word_matcher(block, words_per_edit), to_arrow_schema(schema)
+            for batch in batches:
+                found = [(k, *leak) for k, text in enumerate(batch.column(1)) for leak in matcher.find(text.as_py())]
+                at, *leaks = zip(*found) if found else ((),) * 4
+                columns = [batch.column(0).take(pa.array(at, pa.int64()))]
+                columns += [pa.array(values, out.field(k).type) for k, values in enumerate(leaks, 1)]
+                yield pa.RecordBatch.from_arrays(columns, out.names)
+
+        return rows.mapInArrow(find, schema)
+
+    found = docs.sparkSession.createDataFrame([], schema)
+    for block in item_blocks(items, block_chars):
+        found = found.union(search(block))
+    closest = F.min(F.struct("edits", "item_words")).alias("closest")
+    return found.groupBy("doc_id", "item_id").agg(closest).select("doc_id", "item_id", "closest.item_words", "closest.edits")

@@ -70,6 +70,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontaminate.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
 
 
+def benchmark_word_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item but for at most a tenth of its words."""
+    return decontaminate.find_word_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
 def _held_out() -> Column:
     """The third of the documents that no label is learnt from."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 #: Bytes of content that are compared together, if a single key doesn't have more.
 SHARD_BYTES = 1_000_000
@@ -110,6 +111,8 @@ def find_repeats(
     """
 
     runs = "runs" + row
+    kind = docs.schema["doc_id"].dataType
+    ids = to_arrow_type(kind)
 
     def cuts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,9 +132,9 @@ def find_repeats(
                 keys, places = own.field(0), own.field(1)
                 n = len(own)
                 content = contents(batch.column(2)[k].as_py() or "", *unpacked(places.to_numpy()))
-                same = lambda c: pa.array([batch.column(c)[k].as_py()] * n, pa.int64())
+                same = lambda c, of: pa.array([batch.column(c)[k].as_py()] * n, of)
                 yield pa.RecordBatch.from_arrays(
-                    [keys, pa.array(content, pa.binary()), same(1), same(0), places],
+                    [keys, pa.array(content, pa.binary()), same(1, ids), same(0, pa.int64()), places],
                     ["key", "content", "doc_id", "row", "place"],
                 )
 
@@ -175,8 +178,8 @@ def find_repeats(
     hits = cut_rows.withColumn("often", often).filter("often OR place % 2 = 1").groupBy("row").agg(F.collect_list(F.struct("key", "place")).alias("runs"))
     content = (
         docs.join(hits.withColumnRenamed("row", row).withColumnRenamed("runs", runs), row)
-        .select(row, F.col("doc_id").cast("long"), "text", runs, *others)
-        .mapInArrow(filled, "key long, content binary, doc_id long, row long, place long")
+        .select(row, "doc_id", "text", runs, *others)
+        .mapInArrow(filled, f"key long, content binary, doc_id {kind.simpleString()}, row long, place long")
     )
     marks = (
         content.repartition("key")
