@@ -24,14 +24,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cuts 100-byte strings that occurred earlier out of the texts.
+    """Cuts 100-byte strings that occurred earlier out of the texts of all documents.
 
-    Documents with a benchmark item stay as they are and count as no earlier occurrence: the next stage drops
-    them, and a passage that was cut elsewhere in their favour would be lost.
+    Documents with a benchmark item count as later than all others, since the next stage drops them: a passage that
+    they share with another document stays in the other one.
     """
     marked = decontaminate.leaks_marked(docs, table(spark, data_dir, "benchmark"), "_leaks")
-    clean = substring_repeats.with_repeats_removed(marked.filter("NOT _leaks").drop("_leaks"), length=100)
-    return clean.union(marked.filter("_leaks").drop("_leaks"))
+    return substring_repeats.with_repeats_removed(marked, length=100, order=("_leaks", "doc_id")).drop("_leaks")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

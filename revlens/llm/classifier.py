@@ -143,6 +143,9 @@ def without_low_quality(docs: DataFrame, labels: DataFrame, least: float = 0.5)
     """The documents with a score of at least ``least``, all columns kept."""
     measured = docs.select("doc_id", statistics_of("text").alias("statistics"))
     model = fit(measured, labels)
-    name = "score" + "_" * max(map(len, docs.columns))
-    scored = docs.withColumn(name, statistics_of("text")).withColumn(name, score_column(model, name))
-    return scored.filter(F.col(name) >= least).select(docs.columns)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.score(np.stack(texts.map(statistics))) if len(texts) else [], dtype=float)
+
+    return docs.filter(score("text") >= least)

@@ -14,7 +14,7 @@ The texts are shuffled once, by a row number of their own, and all steps use tha
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +25,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 #: Bytes of content that are compared together, if a single key doesn't have more.
 SHARD_BYTES = 1_000_000
+#: Copies of whole runs that a task holds before it passes them on.
+HELD_COPIES = 100_000
 
 
 #: Bits of a packed place that hold the number of windows; longer runs are split.
@@ -100,19 +102,20 @@ def find_repeats(
     contents: Callable[[str, np.ndarray, np.ndarray], list[bytes]],
     compare: Callable[[list[Run]], Marks],
     mark_first: bool,
+    order: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """``row`` and ``marks`` (``start``, ``windows``): the repeated windows of each row that has any.
 
     ``cut`` gives the runs of a text, ``contents`` what their windows are compared by, and
     ``compare`` the row, start and number of repeated windows among runs with
-    different contents. Of runs with equal content the first one (by ``doc_id``,
+    different contents. Of runs with equal content the first one (by the columns of ``order``,
     then place) is compared for all of them; the others are repeats as a whole. With
     ``mark_first`` so is the first.
     """
 
     runs = "runs" + row
-    kind = docs.schema["doc_id"].dataType
-    ids = to_arrow_type(kind)
+    kinds = [docs.schema[c].dataType for c in order]
+    ranks = [f"rank{k}" for k in range(len(order))]
 
     def cuts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,14 +131,14 @@ def find_repeats(
     def filled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                own = batch.column(3)[k].values
+                own = batch.column(2)[k].values
                 keys, places = own.field(0), own.field(1)
                 n = len(own)
-                content = contents(batch.column(2)[k].as_py() or "", *unpacked(places.to_numpy()))
+                content = contents(batch.column(1)[k].as_py() or "", *unpacked(places.to_numpy()))
                 same = lambda c, of: pa.array([batch.column(c)[k].as_py()] * n, of)
                 yield pa.RecordBatch.from_arrays(
-                    [keys, pa.array(content, pa.binary()), same(1, ids), same(0, pa.int64()), places],
-                    ["key", "content", "doc_id", "row", "place"],
+                    [keys, pa.array(content, pa.binary()), *(same(c, to_arrow_type(t)) for c, t in enumerate(kinds, 3)), same(0, pa.int64()), places],
+                    ["key", "content", *ranks, "row", "place"],
                 )
 
     def judged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,8 +154,8 @@ def find_repeats(
             )
 
         for batch in batches:
-            starts_, windows_ = (x.tolist() for x in unpacked(batch.column(4).to_numpy()))
-            for key, content, doc_id, row_, start, windows in zip(*(c.to_pylist() for c in batch.columns[:4]), starts_, windows_):
+            starts_, windows_ = (x.tolist() for x in unpacked(batch.columns[-1].to_numpy()))
+            for key, content, *ranked, row_, start, windows in zip(*(c.to_pylist() for c in batch.columns[:-1]), starts_, windows_):
                 if key == last_key and content == shard[-1].content:
                     shard[-1].repeated = True
                     copies.append((row_, start, windows))
@@ -160,30 +163,30 @@ def find_repeats(
                     if key != last_key and size > SHARD_BYTES:
                         yield marks()
                         shard, copies, size = [], [], 0
-                    shard.append(Run((doc_id is not None, doc_id, row_, start), row_, start, windows, content))
+                    shard.append(Run((*((r is not None, r) for r in ranked), row_, start), row_, start, windows, content))
                     size += len(content)
                     last_key = key
-                if len(copies) > 1_000_000:
+                if len(copies) > HELD_COPIES:
                     held, shard = shard, []
                     yield marks()
                     shard, copies = held, []
         yield marks()
 
     # Every step takes all columns, so that Spark sees one shuffle of the texts and reuses it.
-    others = [c for c in docs.columns if c not in (row, "text", "doc_id")]
-    cut_rows = docs.select(row, "text", "doc_id", *others).mapInArrow(
+    others = [c for c in docs.columns if c not in (row, "text", *order)]
+    cut_rows = docs.select(row, "text", *order, *others).mapInArrow(
         cuts, "key long, row long, place long"
     )
     often = F.count("*").over(Window.partitionBy("key")) > 1
     hits = cut_rows.withColumn("often", often).filter("often OR place % 2 = 1").groupBy("row").agg(F.collect_list(F.struct("key", "place")).alias("runs"))
     content = (
         docs.join(hits.withColumnRenamed("row", row).withColumnRenamed("runs", runs), row)
-        .select(row, "doc_id", "text", runs, *others)
-        .mapInArrow(filled, f"key long, content binary, doc_id {kind.simpleString()}, row long, place long")
+        .select(row, "text", runs, *order, *others)
+        .mapInArrow(filled, f"key long, content binary, {', '.join(f'{r} {t.simpleString()}' for r, t in zip(ranks, kinds))}, row long, place long")
     )
     marks = (
         content.repartition("key")
-        .sortWithinPartitions("key", "content", "doc_id", "row", "place")
+        .sortWithinPartitions("key", "content", *ranks, "row", "place")
         .mapInArrow(judged, "row long, start long, windows long")
     )
     return marks.groupBy(F.col("row").alias(row)).agg(F.collect_list(F.struct("start", "windows")).alias("marks"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -56,11 +56,13 @@ def _compare(runs: list[Run], length: int) -> Marks:
     return rows[run], starts[run] + at - first[run], n
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 100, as_text: bool = False) -> DataFrame:
+def remove_repeated_strings(
+    docs: DataFrame, length: int = 100, as_text: bool = False, order: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """Removes every byte covered by a string of ``length`` bytes that also starts earlier.
 
-    Earlier is a smaller ``doc_id``, or an earlier place in the same document; matches don't cross
-    documents and are judged on the texts as given. Returns all columns of ``docs`` and
+    Earlier is a smaller ``doc_id`` (or what other columns ``order`` names), or an earlier place in the same
+    document; matches don't cross documents and are judged on the texts as given. Returns all columns of ``docs`` and
     ``kept`` (binary: the bytes that stay) and ``removed`` (``start``, ``length`` of each maximal removed stretch).
     A null text counts as empty. Null ids come before all others, and rows that share an
     id are taken as different documents in the order in which they are read. With ``as_text``,
@@ -89,17 +91,17 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, as_text: bool =
             yield pa.RecordBatch.from_arrays([*own, stays, spans], [*names, "kept", "removed"])
 
     names = docs.columns
-    marks = find_repeats(rows, row, lambda text: _cut(text, length), contents, lambda runs: _compare(runs, length), mark_first=False)
+    marks = find_repeats(rows, row, lambda text: _cut(text, length), contents, lambda runs: _compare(runs, length), mark_first=False, order=order)
     schema = docs.select("*", F.lit("" if as_text else b"").alias("kept"), F.expr("array(struct(0L AS start, 0L AS length))").alias("removed")).schema
     return rows.join(marks.withColumnRenamed("marks", found), row, "left").select(*names, found).mapInArrow(clean, schema)
 
 
-def with_repeats_removed(docs: DataFrame, length: int = 100) -> DataFrame:
+def with_repeats_removed(docs: DataFrame, length: int = 100, order: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The documents with their ``text`` cleaned and ``n_chars`` counted anew; all rows and columns stay.
 
-    Bytes of characters that a cut went through are dropped too.
+    Bytes of characters that a cut went through are dropped too. A string stays in the first document by ``order``.
     """
-    cleaned = remove_repeated_strings(docs, length, as_text=True).withColumn("text", F.when(F.col("text").isNotNull(), F.col("kept")))
+    cleaned = remove_repeated_strings(docs, length, as_text=True, order=order).withColumn("text", F.when(F.col("text").isNotNull(), F.col("kept")))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(docs.columns)

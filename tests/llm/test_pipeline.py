@@ -62,6 +62,18 @@ def test_passage_shared_with_a_leaking_document_stays_once(spark, corpus):
     assert {r["doc_id"]: passage in r["text"] for r in left} == {2: True, 3: False}
 
 
+def test_repeats_leave_documents_with_a_benchmark_item_too(spark, corpus):
+    folder, _ = corpus
+    rng = random.Random(13)
+    prose = lambda n: " ".join("".join(rng.choices("aeioulnrst", k=rng.randrange(2, 9))) for _ in range(n))
+    passage = prose(60)
+    rows = [(1, f"{prose(80)} {passage} {ITEM}"), (2, f"{prose(80)} {passage} {prose(80)}"), (3, f"{ITEM} {prose(80)}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = dict(corpus_pipeline.remove_repeated_passages(spark, docs, folder).collect())
+    assert {k: passage[5:-5] in t for k, t in texts.items()} == {1: False, 2: True, 3: False}
+    assert ITEM in texts[1] and ITEM[5:-5] not in texts[3]
+
+
 def test_stages_take_empty_tables_and_null_texts(spark, corpus):
     folder, _ = corpus
     docs = spark.createDataFrame([(None, None, "k"), (1, None, "k"), (2, "", "k")], "doc_id long, text string, key string")
