@@ -201,10 +201,9 @@ def latest_per_order(rows: DataFrame, order_keys: list[str], columns: list[str])
     across many partitions never lands in one task as a whole group. NULL
     sorts lowest inside the struct, as the tie rules require.
     """
-    ordering = [F.col(c) for c in order_keys] + [F.col(c) for c in columns if c not in order_keys]
-    names = order_keys + [c for c in columns if c not in order_keys]
-    best = F.max(F.struct(*[c.alias(n) for c, n in zip(ordering, names)])).alias("_best")
-    return rows.groupBy("order_id").agg(best).select(*[F.col(f"_best.{c}").alias(c) for c in columns])
+    names = order_keys + [c for c in columns if c not in order_keys and c != "order_id"]
+    best = F.max(F.struct(*names)).alias("_best")
+    return rows.groupBy("order_id").agg(best).select(*[F.col(c if c == "order_id" else f"_best.{c}").alias(c) for c in columns])
 
 
 def deduplicate_orders(orders: DataFrame) -> DataFrame:

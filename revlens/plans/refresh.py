@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 from ..functions.dates import month_text
 from ..operators.quality import latest_per_order
 from ..schema import ORDER_SCHEMA, ORDER_TABLE_COLUMNS
+from ..session import written
 from ..sources.feed import parse_feed, quarantine_rows, valid_rows
 from .versions import MonthVersions
 
@@ -80,22 +81,29 @@ class OrderTableState:
         return self.applied().agg(F.max("version")).first()[0] or 0
 
     def newer(self, orders: DataFrame) -> DataFrame:
-        """The latest row of each order that the table lacks or that beats the table's row."""
+        """The latest row of each order that the table lacks or that beats the table's row.
+
+        An empty table lacks all of them. The merge reduces them anyway, so they are given as they are.
+        """
         names = TIE_ORDER + [c for c in STORED_COLUMNS if c not in TIE_ORDER]
         stated = orders.select(*ORDER_TABLE_COLUMNS).withColumn("line_no", F.lit(0).cast("bigint"))
+        if self.months.is_new():
+            return stated
         latest = latest_per_order(stated, TIE_ORDER, STORED_COLUMNS)
         held = self.table().select("order_id", F.struct(*names).alias("_held"))
         beats = F.col("_held").isNull() | (F.struct(*names) > F.col("_held"))
-        return latest.join(held, "order_id", "left").filter(beats).select(*STORED_COLUMNS)
+        return written(latest.join(held, "order_id", "left").filter(beats).select(*STORED_COLUMNS))
 
     def add(self, rows: DataFrame) -> None:
         """Merge typed rows into the months they touch."""
         incoming = _with_month(rows)
         current = self.table()
-        ids = incoming.select("order_id").distinct()
-        moved = current.select("order_id", PARTITION).join(ids, "order_id", "left_semi").select(PARTITION)
+        months = incoming.select(PARTITION)
+        if not self.months.is_new():
+            ids = incoming.select("order_id").distinct()
+            months = months.union(current.select("order_id", PARTITION).join(ids, "order_id", "left_semi").select(PARTITION))
         # Touched months are partition keys: metadata for pruning, not data.
-        touched = [r[0] for r in incoming.select(PARTITION).union(moved).distinct().collect()]
+        touched = [r[0] for r in months.distinct().collect()]
         if not touched:
             return
         self.months.replace(_with_month(merge_candidates(current.filter(self.months.among(touched)), incoming)), touched)
@@ -104,14 +112,15 @@ class OrderTableState:
         done = self.applied().select("file_name", "loaded_at")
         return feed.select("file_name", "loaded_at").distinct().join(done, ["file_name", "loaded_at"], "left_anti")
 
-    def merge(self, feed: DataFrame, loads: DataFrame, run: int) -> None:
-        """Merge the feed lines of ``loads``; does not record them as applied."""
+    def merge(self, feed: DataFrame, loads: DataFrame, run: int, rows: DataFrame | None = None) -> None:
+        """Merge the feed lines of ``loads``, together with typed ``rows`` if given; does not record them as applied."""
         pending = feed.join(loads, ["file_name", "loaded_at"], "left_semi")
         # The parsed drop feeds the quarantine, the touched months and the merge;
         # it is sized by the drop, not the table, so it is kept for this run.
         parsed = parse_feed(pending).persist()
         quarantine_rows(parsed).write.mode("overwrite").parquet(f"{self.root}/quarantine/v={run}")
-        self.add(valid_rows(parsed).withColumn("line_no", F.col("line_no").cast("bigint")))
+        lines = valid_rows(parsed).withColumn("line_no", F.col("line_no").cast("bigint")).select(*STORED_COLUMNS)
+        self.add(lines if rows is None else rows.select(*STORED_COLUMNS).union(lines))
         parsed.unpersist()
 
     def record(self, loads: DataFrame, run: int) -> None:
@@ -123,15 +132,18 @@ class OrderTableState:
 def refresh_orders_from_feed(orders: DataFrame, feed: DataFrame, state_dir: str) -> DataFrame:
     """Apply every feed load not yet applied to the order table kept under ``state_dir``.
 
-    Rows of ``orders`` that are new or newer than the table's take part in every run. Returns
-    the current table (the order columns, one row per order_id).
+    Rows of ``orders`` that are new or newer than the table's take part in every run, in the same
+    merge as the feed, so each month is written once. Returns the current table (the order columns, one
+    row per order_id).
     """
     state = OrderTableState(orders.sparkSession, state_dir)
-    state.add(state.newer(orders))
+    newer = state.newer(orders)
     loads = state.pending_loads(feed).cache()
-    if not loads.isEmpty():
+    if loads.isEmpty():
+        state.add(newer)
+    else:
         run = state.last_run() + 1
-        state.merge(feed, loads, run)
+        state.merge(feed, loads, run, newer)
         state.record(loads, run)
     loads.unpersist()
     return state.table().select(*ORDER_TABLE_COLUMNS)

@@ -127,6 +127,13 @@ def test_refresh_is_idempotent_and_resumable(spark, sf001):
     assert expected.exceptAll(resumed).count() == 0 and resumed.exceptAll(expected).count() == 0
 
 
+def test_first_refresh_writes_the_table_once(spark, sf0001):
+    orders, drops = read_orders(spark, sf0001), read_feed(spark, sf0001)
+    state_dir = tempfile.mkdtemp(prefix="refresh-first-")
+    refresh.refresh_orders_from_feed(orders, drops, state_dir)
+    assert len([f for f in os.listdir(f"{state_dir}/table") if f.startswith("attempt=")]) == 1
+
+
 def test_refresh_moves_an_order_between_months(spark):
     from revlens.schema import ORDER_SCHEMA
 
