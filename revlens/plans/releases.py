@@ -25,13 +25,15 @@ class ReportReleases:
         self.spark, self.versions = spark, Versions(spark, root)
 
     def publish(self, orders: DataFrame) -> DataFrame:
-        """Writes every result over ``orders`` and then makes them current together; ``report, name, row_count``."""
-        rows = written(orders)  # several results read the rows, which may be costly to make
+        """Writes every result over ``orders`` and then makes them current together; ``report, name, row_count``.
+
+        Several results read the orders, so pass them stored if they are costly to make.
+        """
 
         def write(folder: str) -> DataFrame:
-            kept = rollup.keep_rollup(rows, f"{folder}/_work")
+            kept = rollup.keep_rollup(orders, f"{folder}/_work")
             counts = [
-                exports.write_all(self.spark, results(rows, kept), f"{folder}/{report}").select(
+                exports.write_all(self.spark, results(orders, kept), f"{folder}/{report}").select(
                     F.lit(report).alias("report"), "name", "row_count"
                 )
                 for report, results in REPORTS.items()
@@ -67,7 +69,7 @@ class ReportReleases:
 
 
 def publish_update(before: DataFrame, after: DataFrame, root: str) -> DataFrame:
-    """Publishes a release over the orders ``before``, then one over ``after``, and tells what changed in each result."""
+    """Publishes a release over the orders ``before``, then one over the stored orders ``after``; what changed in each result."""
     releases = ReportReleases(before.sparkSession, root)
-    releases.publish(before)
+    releases.publish(written(before))
     return releases.changes(releases.publish(after))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from revlens import jobs
 from revlens.operators import filters
 from revlens.operators.filters import SLICE_EXAMPLE
-from revlens.plans import clustered, exports
+from revlens.plans import clustered, exports, releases as report_releases
 from revlens.plans.releases import ReportReleases, publish_update
 from revlens.plans.versions import Versions
 from revlens.sources.tables import read_orders
@@ -70,6 +70,13 @@ def test_release_tells_what_changed(spark, sf0001, root):
     assert changes["catalog", "01_revenue_by_year"][1:] == (1, 1)
 
 
+def test_stored_orders_are_not_stored_again(spark, sf0001, root, monkeypatch):
+    orders, stored, write = read_orders(spark, sf0001), [], report_releases.written
+    monkeypatch.setattr(report_releases, "written", lambda df: stored.append(df) or write(df))
+    publish_update(orders.limit(100), orders, root)
+    assert len(stored) == 1
+
+
 def test_half_a_release_is_not_seen(spark, sf0001, root, monkeypatch):
     orders = read_orders(spark, sf0001)
     releases = ReportReleases(spark, root)
