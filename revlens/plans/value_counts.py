@@ -16,6 +16,7 @@ from ..functions.predicates import Filters, slice_condition
 from ..operators.explore import box_stats_of_counts, scaled_value
 from ..operators.filters import completed_orders
 from ..schema import MARGIN
+from ..session import written
 from .monthly_rollup import DIMENSIONS, order_changes
 from .versions import MonthVersions
 
@@ -75,6 +76,7 @@ def updated_box_stats(before: DataFrame, after: DataFrame, touched_ids: DataFram
 
     ``touched_ids`` names at least every order that differs between the two.
     """
+    before = written(before.select(*SOURCE_COLUMNS))  # read for the months, the counts and the changes
     counts = MarginCounts(before.sparkSession, root)
     counts.build(before)
     counts.apply(order_changes(before, after, touched_ids, SOURCE_COLUMNS))

@@ -12,7 +12,8 @@ from revlens import jobs
 from revlens.operators import explore
 from revlens.operators.filters import SLICE_EXAMPLE, slice_orders
 from revlens.plans.monthly_rollup import order_changes
-from revlens.plans.value_counts import SOURCE_COLUMNS, MarginCounts
+from revlens.plans.value_counts import SOURCE_COLUMNS, MarginCounts, updated_box_stats
+from revlens.session import written
 
 from .oracle import assert_same_rows
 
@@ -47,6 +48,19 @@ def test_counts_follow_changed_orders(spark, sf0001, root):
     assert [p.rsplit("/", 1)[1] for p in glob.glob(f"{latest}/month=*")] == ["month=2023-05"]
 
 
+def test_orders_before_the_change_are_computed_once(spark, sf0001, root):
+    orders = written(jobs.deduplicate_orders(spark, sf0001))
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def seen(_):
+        computed.add(1)
+        return True
+
+    updated_box_stats(orders.filter(seen("order_id")), orders, orders.limit(5), root).collect()
+    assert computed.value == orders.count()
+
+
 def test_job_equals_box_plots_of_the_merged_orders(spark, sf001):
     found = jobs.sliced_box_stats(spark, sf001)
     merged = jobs.refresh_orders_from_feed(spark, sf001)
