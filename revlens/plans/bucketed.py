@@ -14,14 +14,16 @@ from ..schema import ORDER_TABLE_COLUMNS
 from .refresh import STORED_COLUMNS, STORED_SCHEMA, TIE_ORDER
 from .versions import Versions
 
+#: Rows that a bucket should hold at most, as a merge sorts a bucket in one task.
+BUCKET_ROWS = 250_000
 _RANKED = TIE_ORDER + [c for c in STORED_COLUMNS if c not in TIE_ORDER]
 
 
 class BucketedOrders:
     """The newest statement of each order under ``root``, in ``buckets`` buckets.
 
-    A bucket should fit into a task: take the table's bytes by about 256 MB. Another number of
-    buckets is another table, so build it by merging the ``table`` of the old one.
+    A merge sorts each bucket in one task, see ``BUCKET_ROWS``. Another number of buckets is another
+    table, so build it by merging the ``table`` of the old one.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int):
@@ -48,7 +50,8 @@ class BucketedOrders:
         """The stored orders and ``incoming`` typed rows, reduced to the newest statement of each order."""
         rows = incoming if "line_no" in incoming.columns else incoming.withColumn("line_no", F.lit(0))
         rows = rows.withColumn("line_no", F.col("line_no").cast("bigint"))
-        new = latest_per_order(rows, TIE_ORDER, STORED_COLUMNS).select("order_id", F.struct(*_RANKED).alias("new"))
+        latest = latest_per_order(rows, TIE_ORDER, STORED_COLUMNS).repartition(self.buckets, "order_id")
+        new = latest.select("order_id", F.struct(*_RANKED).alias("new"))
         held = self.table().select("order_id", F.struct(*_RANKED).alias("held"))
         newest = F.when(F.col("held").isNull() | (F.col("new") > F.col("held")), F.col("new")).otherwise(F.col("held"))
         both = held.join(new, "order_id", "full").select(newest.alias("row"))
@@ -66,8 +69,23 @@ class BucketedOrders:
 
 
 def merge_into_buckets(orders: DataFrame, lines: DataFrame, root: str, buckets: int) -> DataFrame:
-    """Merges loaded orders, then typed feed lines; returns the current order table."""
-    table = BucketedOrders(orders.sparkSession, root, buckets)
+    """Merges loaded orders, then typed feed lines; returns the current order table.
+
+    It has ``buckets`` buckets at first. They are doubled as the orders grow, so that none holds much more than ``BUCKET_ROWS``.
+    """
+    spark = orders.sparkSession
+    layouts = Versions(spark, f"{root.rstrip('/')}/layouts")
+    layout = layouts.current()
+    held = spark.read.parquet(layout).first()[0] if layout else buckets
+    old = BucketedOrders(spark, root, held)
+    rows, buckets = max(orders.count(), old.table().count()), held
+    while rows > buckets * BUCKET_ROWS:
+        buckets *= 2
+    table = BucketedOrders(spark, root, buckets)
+    if buckets != held:
+        table.merge(old.table())
     table.merge(orders)
     table.merge(lines)
+    if buckets != held:
+        layouts.replace(lambda folder: spark.createDataFrame([(buckets,)], "buckets int").write.parquet(folder))
     return table.table().select(ORDER_TABLE_COLUMNS)

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from revlens import jobs
+from revlens.plans import bucketed
 from revlens.plans.bucketed import BucketedOrders
 from revlens.sources.tables import read_orders
 
@@ -55,6 +56,17 @@ def test_another_session_finds_the_buckets(spark, sf0001, root):
     assert "Bucketed: true" in table.merged(orders)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_buckets_double_as_orders_grow(spark, sf0001, root, monkeypatch):
+    orders = read_orders(spark, sf0001).dropDuplicates(["order_id"])
+    first, rest = orders.filter("order_id < 'ORD-10500'"), orders.filter("order_id >= 'ORD-10500'")
+    bucketed.merge_into_buckets(first, first.limit(0), root, 2)
+    monkeypatch.setattr(bucketed, "BUCKET_ROWS", orders.count() // 8 + 1)
+    both = bucketed.merge_into_buckets(rest, rest.limit(0), root, 2)
+    again = bucketed.merge_into_buckets(orders, orders.limit(0), root, 2)
+    assert rows(both) == rows(again) == rows(orders.select(both.columns))
+    assert rows(BucketedOrders(spark, root, 8).table().drop("line_no")) == rows(again)
+
+
 def test_empty_tables(spark, sf0001, root):
     none = read_orders(spark, sf0001).limit(0)
     table = BucketedOrders(spark, root, 2)
