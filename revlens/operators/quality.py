@@ -206,12 +206,33 @@ def latest_per_order(rows: DataFrame, order_keys: list[str], columns: list[str])
     return rows.groupBy("order_id").agg(best).select(*[F.col(c if c == "order_id" else f"_best.{c}").alias(c) for c in columns])
 
 
+#: Order ids are counted in so many shares.
+ID_SHARES = 65_536
+#: Rows that one task can sort in memory.
+SORTABLE_ROWS = 1_000_000
+
+
+def latest_per_stored_order(rows: DataFrame, order_keys: list[str], columns: list[str]) -> DataFrame:
+    """What :func:`latest_per_order` gives, for large ``rows`` that are cheap to read twice.
+
+    Spark sorts whole rows to combine them before a shuffle. A full input partition may not fit in memory then, and it
+    gains little, as few orders repeat within one. So rows are shuffled first and sorted in the smaller partitions after it.
+    Only shares of ids with more than ``SORTABLE_ROWS`` rows, as a very frequent id makes them, are combined before.
+    """
+    share = F.pmod(F.xxhash64("order_id"), F.lit(ID_SHARES)).alias("_share")
+    crowded = F.broadcast(rows.groupBy(share).count().filter(F.col("count") > SORTABLE_ROWS).select("_share"))
+    shared = rows.select("*", share)
+    usual = shared.join(crowded, "_share", "left_anti").drop("_share").repartition("order_id")
+    frequent = shared.join(crowded, "_share", "left_semi")
+    return latest_per_order(usual, order_keys, columns).union(latest_per_order(frequent, order_keys, columns))
+
+
 def deduplicate_orders(orders: DataFrame) -> DataFrame:
     """One current row per order_id: latest loaded_at, then greatest status, then greatest net revenue.
 
     Idempotent: running it on its own output changes nothing.
     """
-    return latest_per_order(orders, ["loaded_at", "status", "net_revenue"], ORDER_TABLE_COLUMNS)
+    return latest_per_stored_order(orders, ["loaded_at", "status", "net_revenue"], ORDER_TABLE_COLUMNS)
 
 
 _TIE_ORDER = ", ".join(

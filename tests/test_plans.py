@@ -37,6 +37,13 @@ def test_partial_aggregation_before_every_shuffle(spark, sf001):
     assert "partial_max" in plan_of(quality.deduplicate_orders(orders))
 
 
+def test_orders_are_shuffled_before_they_are_sorted(spark, sf001):
+    deduplicated = quality.deduplicate_orders(read_orders(spark, sf001))
+    deduplicated.write.format("noop").mode("overwrite").save()
+    usual = plan_of(deduplicated).split("Union")[1].split("REPARTITION_BY_COL")
+    assert "Sort [order_id" in usual[0] and "Sort [" not in usual[1].split("FileScan")[0]
+
+
 @pytest.mark.parametrize(
     "name",
     [n for n in dir(jobs) if not n.startswith("_") and n not in {

@@ -78,3 +78,12 @@ def test_money_check_flags_rows_that_overflow_their_columns(spark):
     ]
     got = {(r["order_id"], r["rule"]) for r in quality.financial_consistency_check(spark.createDataFrame(rows, ORDER_SCHEMA)).collect()}
     assert ("ORD-1", "gross") in got and ("ORD-2", "margin") in got
+
+
+@pytest.mark.parametrize("sortable", [0, 3, 1000])
+def test_frequent_order_ids_keep_their_latest_row(spark, monkeypatch, sortable):
+    monkeypatch.setattr(quality, "SORTABLE_ROWS", sortable)
+    ids = ["ORD-1"] * 6 + ["ORD-2", "ORD-2", "ORD-3", None, None]
+    rows = spark.createDataFrame([(k, i, None if i % 2 else "x") for i, k in enumerate(ids)], "order_id string, loaded_at int, status string")
+    found = quality.latest_per_stored_order(rows, ["loaded_at"], ["order_id", "loaded_at", "status"]).collect()
+    assert sorted(map(tuple, found), key=lambda r: r[1]) == [("ORD-1", 5, None), ("ORD-2", 7, None), ("ORD-3", 8, "x"), (None, 10, "x")]
