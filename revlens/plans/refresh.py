@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import month_text
-from ..operators.quality import latest_per_order
+from ..operators.quality import latest_per_stored_order
 from ..schema import ORDER_SCHEMA, ORDER_TABLE_COLUMNS
 from ..session import written
 from ..sources.feed import parse_feed, quarantine_rows, valid_rows
@@ -49,7 +49,7 @@ STORED_SCHEMA = T.StructType(
 def merge_candidates(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Reduce table rows and incoming typed rows to the newest row per order_id (line_no kept)."""
     both = current.select(*STORED_COLUMNS).unionByName(incoming.select(*STORED_COLUMNS))
-    return latest_per_order(both, TIE_ORDER, STORED_COLUMNS)
+    return latest_per_stored_order(both, TIE_ORDER, STORED_COLUMNS)
 
 
 def _with_month(rows: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ class OrderTableState:
         stated = orders.select(*ORDER_TABLE_COLUMNS).withColumn("line_no", F.lit(0).cast("bigint"))
         if self.months.is_new():
             return stated
-        latest = latest_per_order(stated, TIE_ORDER, STORED_COLUMNS)
+        latest = latest_per_stored_order(stated, TIE_ORDER, STORED_COLUMNS)
         held = self.table().select("order_id", F.struct(*names).alias("_held"))
         beats = F.col("_held").isNull() | (F.struct(*names) > F.col("_held"))
         return written(latest.join(held, "order_id", "left").filter(beats).select(*STORED_COLUMNS))
