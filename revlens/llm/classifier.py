@@ -141,7 +141,8 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def without_low_quality(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """The documents with a score of at least ``least``, all columns kept."""
-    measured = docs.select("doc_id", statistics_of("text").alias("statistics"))
+    # Kept first, so that no task needs one Python worker to measure and a second one to learn.
+    measured = checkpointed(docs.select("doc_id", statistics_of("text").alias("statistics")))
     model = fit(measured, labels)
 
     @F.pandas_udf("double")

@@ -7,7 +7,7 @@ import random
 import pytest
 
 import corpus_pipeline
-from revlens.llm import jobs
+from revlens.llm import classifier, jobs
 
 ITEM = "Which of the nine lanterns on the harbour wall was lit by the youngest keeper in the winter of the long frost?"
 CLEAN, COPY, LEAK, REPEAT, BAD = range(100), 200, 201, 202, range(300, 360)
@@ -87,3 +87,16 @@ def test_scores_agree_with_held_out_labels(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "quality").filter("quality IN (0, 1)")
     right = jobs.quality_scores(spark, sf001).filter("held_out").join(labels, "doc_id").selectExpr("avg(int(predicted = quality))")
     assert right.first()[0] > 0.97
+
+
+def test_learning_needs_one_python_worker_per_task(spark, corpus, monkeypatch):
+    plans, fit = [], classifier.fit
+
+    def noted(measured, labels):
+        plans.append(measured._jdf.queryExecution().executedPlan().toString())
+        return fit(measured, labels)
+
+    monkeypatch.setattr(classifier, "fit", noted)
+    docs = spark.read.parquet(f"{corpus[0]}/documents.parquet")
+    assert corpus_pipeline.keep_good_quality(spark, docs, corpus[0]).count() == docs.count() - len(BAD)
+    assert len(plans) == 1 and "Python" not in plans[0]
